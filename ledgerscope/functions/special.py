@@ -10,8 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ledgerscope.functions.shipping import ship_by_value
+
 ZETA_TERMS = 20
 
+ship_by_value(__name__)
+
 
 def hurwitz_zeta(s: Column, q: Column) -> Column:
     """Hurwitz zeta ``sum_{j>=0} (q + j)^-s`` for ``s > 1``, ``q > 0``.

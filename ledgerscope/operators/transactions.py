@@ -37,7 +37,8 @@ def stamp_weeks(raw: DataFrame) -> DataFrame:
 
 def user_transactions(stamped: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions *sent* by user accounts (type 0), any target. A semi-join, so a sender is never repeated."""
-    return stamped.join(user_accounts(accounts).withColumnRenamed("id", "sender_id"), "sender_id", "left_semi")
+    users = user_accounts(accounts).withColumnRenamed("id", "sender_id")
+    return stamped.join(users, "sender_id", "left_semi").select(*stamped.columns)
 
 
 def value_transfers(stamped: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ shared folder the cluster names in ``spark.checkpoint.dir``; nothing goes to a m
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,10 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared folder to name; a fresh local one serves the same purpose.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerscope-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
