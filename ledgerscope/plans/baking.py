@@ -9,10 +9,58 @@ from ledgerscope.operators import baking
 from ledgerscope.operators import transactions as tx
 from ledgerscope.operators.inequality import gini
 from ledgerscope.operators.reports import chronological, with_period_date
-from ledgerscope.plans.inputs import Ledger
+from ledgerscope.plans.inputs import USER_TRANSACTIONS_SQL, Ledger
 from ledgerscope.sources import storage
 from ledgerscope.sources.tables import write_table
 
+CYCLE_BAKING_STATS_SQL = """
+SELECT cycle, count(CASE WHEN blocks <> 0 THEN 1 END) AS blocks_count,
+       CAST(sum(CASE WHEN blocks <> 0 THEN blocks END) AS BIGINT) AS blocks_sum,
+       count(DISTINCT baker_id) AS bakers, count(CASE WHEN block_rewards <> 0 THEN 1 END) AS rewarded_rows
+FROM baker_cycle_export GROUP BY cycle
+"""
+
+LEVEL_TIMESTAMPS_SQL = """
+SELECT level, max(t) AS ts FROM
+  (SELECT level, sender_id, CASE WHEN regexp_full_match(trim(ts), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                                 THEN try_strptime(trim(ts), '%Y-%m-%d %H:%M:%S') END AS t FROM transaction_ops) r
+WHERE t IS NOT NULL AND sender_id IN (SELECT id FROM account_export WHERE account_type = 0)
+GROUP BY level
+"""
+
+CYCLE_TIMESTAMPS_SQL = f"""
+WITH lt AS ({LEVEL_TIMESTAMPS_SQL})
+SELECT c.cycle, c.first_level, c.last_level, c.total_bakers, CAST(floor(c.total_bakers / 3) AS BIGINT) AS nakamoto_index,
+       f.ts AS first_ts, l.ts AS last_ts
+FROM cycle_export c JOIN lt f ON f.level = c.first_level JOIN lt l ON l.level = c.last_level
+"""
+
+WEEKLY_NAKAMOTO_SQL = f"""
+SELECT CAST(isoyear(first_ts) * 100 + week(first_ts) AS INTEGER) AS period,
+       CAST(round(CAST(avg(nakamoto_index) AS DECIMAL(38,10)), 3) AS DOUBLE) AS avg_nakamoto_index
+FROM ({CYCLE_TIMESTAMPS_SQL}) c GROUP BY 1
+"""
+
+NAKAMOTO_REPORT_SERIES_SQL = f"""
+SELECT period, CAST(period // 100 AS INTEGER) AS year, CAST(period % 100 AS INTEGER) AS week,
+       CAST(make_date(CAST(period // 100 AS INTEGER), 1, 1) + 7 * CAST(period % 100 AS INTEGER) AS DATE) AS report_date,
+       avg_nakamoto_index
+FROM ({WEEKLY_NAKAMOTO_SQL}) n
+"""
+
+CYCLE_STAKE_GINI_SQL = """
+WITH s AS (SELECT cycle, CAST(staking_balance AS DOUBLE) AS x,
+                  row_number() OVER (PARTITION BY cycle ORDER BY staking_balance) AS i,
+                  count(*) OVER (PARTITION BY cycle) AS n
+           FROM baker_cycle_export WHERE staking_balance > 0)
+SELECT cycle, CAST(max(n) AS BIGINT) AS bakers, sum((2 * i - n - 1) * x) / (max(n) * sum(x)) AS gini
+FROM s GROUP BY cycle
+"""
+
+CYCLE_NAKAMOTO_INDEX_SQL = """
+SELECT *, CAST(floor(total_bakers / 3) AS BIGINT) AS nakamoto_index FROM cycle_export
+"""
+
 TIMED_CYCLE_COLUMNS = ["cycle", "first_level", "last_level", "total_bakers", "nakamoto_index", "first_ts", "last_ts"]
 
 

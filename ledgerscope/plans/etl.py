@@ -10,7 +10,7 @@ from ledgerscope.operators import accounts as acc
 from ledgerscope.operators import baking
 from ledgerscope.operators import transactions as tx
 from ledgerscope.operators.reports import split_legacy_key
-from ledgerscope.plans.inputs import Ledger
+from ledgerscope.plans.inputs import FEE_EDGES_SQL, STAMPED_SQL, USER_TRANSACTIONS_SQL, Ledger
 from ledgerscope.sources import storage
 from ledgerscope.sources.tables import (
     overwrite_periods,
@@ -24,6 +24,61 @@ from ledgerscope.sources.tables import (
 # Week range read by the range job by default (inclusive).
 RANGE_LO, RANGE_HI = 202101, 202113
 
+_ACCOUNT_SELECT = """
+SELECT id, trim(address) AS address, account_type, first_level, last_level, balance, counter, contracts_count,
+       token_balances_count, token_transfers_count, delegations_count, transactions_count, reveals_count,
+       delegate_id, delegation_level, staked, kind, creator_id, activation_level, frozen_deposit_limit,
+       frozen_deposit, blocks_count, proposals_count, double_baking_count, double_endorsing_count,
+       double_preendorsing_count, nonce_revelations_count
+FROM account_export
+"""
+
+EXPORT_BAKER_ACCOUNTS_SQL = _ACCOUNT_SELECT + "WHERE account_type = 1"
+
+EXPORT_NON_BAKER_ACCOUNTS_SQL = _ACCOUNT_SELECT + "WHERE account_type <> 1"
+
+IMPORT_TRANSACTION_OPS_SQL = """
+SELECT tx_id, target_id, amount, trim(entrypoint) AS entrypoint, level,
+       CASE WHEN regexp_full_match(trim(ts), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(trim(ts), '%Y-%m-%d %H:%M:%S') END AS ts,
+       sender_id, counter, baker_fee, storage_fee, allocation_fee, gas_limit, gas_used, initiator_id, nonce,
+       storage_id, token_transfers
+FROM transaction_ops
+"""
+
+CLEAN_BAKER_CYCLES_SQL = """
+SELECT id, cycle, baker_id, delegators_count, delegated_balance, staking_balance, active_stake, selected_stake,
+       blocks, endorsements, block_rewards, endorsement_rewards, block_fees, double_baking_rewards,
+       double_endorsing_rewards, double_preendorsing_rewards, revelation_rewards, expected_blocks
+FROM baker_cycle_export
+"""
+
+STAMP_TRANSACTION_WEEKS_SQL = STAMPED_SQL
+
+USER_TRANSACTIONS_WEEKLY_SQL = USER_TRANSACTIONS_SQL
+
+WEEKLY_FEE_EDGES_SQL = FEE_EDGES_SQL
+
+READ_WEEK_RANGE_SQL = f"SELECT * FROM ({STAMPED_SQL}) s WHERE period BETWEEN {RANGE_LO} AND {RANGE_HI}"
+
+LEGACY_PERIOD_KEYS_SQL = """
+WITH t AS (SELECT DISTINCT tx_id,
+             CASE WHEN regexp_full_match(trim(ts), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                  THEN try_strptime(trim(ts), '%Y-%m-%d %H:%M:%S') END AS t FROM transaction_ops),
+k AS (SELECT tx_id, CAST(isoyear(t) * 100 + week(t) AS INTEGER) AS period,
+             coalesce(CAST(year(t) AS VARCHAR) || CAST(week(t) AS VARCHAR), '0') AS legacy_key FROM t)
+SELECT tx_id, period, legacy_key,
+       CASE WHEN length(legacy_key) > 4 THEN CAST(substr(legacy_key, 1, 4) AS INTEGER) END AS legacy_year,
+       CASE WHEN length(legacy_key) > 4 THEN CAST(substr(legacy_key, 5) AS INTEGER) END AS legacy_week
+FROM k
+"""
+
+TRANSACTION_TIME_EXTENT_SQL = """
+SELECT min(t) AS min_ts, max(t) AS max_ts FROM
+  (SELECT CASE WHEN regexp_full_match(trim(ts), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+               THEN try_strptime(trim(ts), '%Y-%m-%d %H:%M:%S') END AS t FROM transaction_ops) r
+"""
+
 
 def _land(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     out = storage.fresh_path(spark, name)

@@ -13,11 +13,185 @@ from pyspark.sql import functions as F
 from ledgerscope.operators.graph import build, communities, components, structure
 from ledgerscope.operators.reports import chronological, compare_chains, share
 from ledgerscope.operators.accounts import BAKER
-from ledgerscope.plans.inputs import Ledger
+from ledgerscope.plans.inputs import FEE_EDGES_SQL, FEE_GRAPH_SQL, Ledger
 from ledgerscope.plans.outputs import done_periods, for_periods, resume_weekly
 from ledgerscope.sources import storage
 
 
+# ---- DuckDB statements of the weekly graph metrics, as functions of a collapsed edge table's SQL.
+
+PEER_GRAPH_SQL = """
+SELECT DISTINCT CAST(isoyear(ts) * 100 + week(ts) AS INTEGER) AS period, from_id AS src, to_id AS dst
+FROM (SELECT DISTINCT tx_hash, ts, from_id, to_id FROM peer_transfers) p
+WHERE to_id IS NOT NULL AND ts IS NOT NULL
+"""
+
+
+def degrees_sql(graph: str) -> str:
+    return f"""
+SELECT period, id, CAST(sum(i) AS BIGINT) AS in_deg, CAST(sum(o) AS BIGINT) AS out_deg,
+       CAST(sum(i) + sum(o) AS BIGINT) AS degree
+FROM (SELECT period, src AS id, 0 AS i, 1 AS o FROM ({graph}) g UNION ALL SELECT period, dst, 1, 0 FROM ({graph}) g)
+GROUP BY period, id
+"""
+
+
+def assortativity_sql(graph: str) -> str:
+    return f"""
+WITH g AS ({graph}), d AS ({degrees_sql(graph)}),
+e AS (SELECT g.period, CAST(s.out_deg AS HUGEINT) AS x, CAST(t.in_deg AS HUGEINT) AS y FROM g
+      JOIN d s ON s.period = g.period AND s.id = g.src JOIN d t ON t.period = g.period AND t.id = g.dst),
+m AS (SELECT period, CAST(count(*) AS HUGEINT) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(y * y) AS syy,
+             sum(x * y) AS sxy FROM e GROUP BY period)
+SELECT period, CASE WHEN n * sxx - sx * sx > 0 AND n * syy - sy * sy > 0
+                    THEN CAST(n * sxy - sx * sy AS DOUBLE) / sqrt(CAST(n * sxx - sx * sx AS DOUBLE) * CAST(n * syy - sy * sy AS DOUBLE))
+               END AS assortative_coeff
+FROM m
+"""
+
+
+def clustering_sql(graph: str, baseline: str = "observed") -> str:
+    if baseline == "observed":
+        p = "avg_cluster"
+        extra = ""
+    else:
+        p = "CASE WHEN n >= 2 THEN CAST(m AS DOUBLE) / (CAST(n AS DOUBLE) * (n - 1)) END"
+        extra = f", {p} AS density"
+    return f"""
+WITH g AS ({graph}),
+pairs AS (SELECT period, least(src, dst) AS a, greatest(src, dst) AS b, count(*) AS w FROM g WHERE src <> dst GROUP BY ALL),
+tri AS (SELECT p1.period, p1.a AS x, p1.b AS y, p2.b AS z, p1.w * p2.w * p3.w AS p FROM pairs p1
+        JOIN pairs p2 ON p1.period = p2.period AND p1.a = p2.a AND p1.b < p2.b
+        JOIN pairs p3 ON p3.period = p1.period AND p3.a = p1.b AND p3.b = p2.b),
+t AS (SELECT period, id, sum(p) AS t FROM (SELECT period, x AS id, p FROM tri UNION ALL SELECT period, y, p FROM tri
+                                          UNION ALL SELECT period, z, p FROM tri) GROUP BY ALL),
+st AS (SELECT period, id, sum(w) AS d, sum(CASE WHEN w = 2 THEN 1 ELSE 0 END) AS r
+       FROM (SELECT period, a AS id, w FROM pairs UNION ALL SELECT period, b, w FROM pairs) GROUP BY ALL),
+v AS (SELECT period, src AS id FROM g UNION SELECT period, dst FROM g),
+c AS (SELECT v.period, v.id, CASE WHEN t.t > 0 THEN t.t / (st.d * (st.d - 1) - 2 * st.r) ELSE 0 END AS c
+      FROM v LEFT JOIN st USING (period, id) LEFT JOIN t USING (period, id)),
+agg AS (SELECT period, avg(c) AS avg_cluster, count(*) AS n FROM c GROUP BY period),
+sz AS (SELECT period, sum(CASE WHEN src <> dst THEN 1 ELSE 0 END) AS m FROM g GROUP BY period),
+j AS (SELECT * FROM agg JOIN sz USING (period))
+SELECT period, avg_cluster{extra},
+       CASE WHEN n < 3 THEN 0.0 ELSE ({p}) * (1 - pow(1 - ({p}), n - 1) - (n - 1) * ({p}) * pow(1 - ({p}), n - 2)) END
+         AS avg_cluster_rand
+FROM j
+"""
+
+
+def core_sql(graph: str) -> str:
+    return f"""
+WITH g AS ({graph}),
+pairs AS (SELECT DISTINCT period, least(src, dst) AS a, greatest(src, dst) AS b FROM g WHERE src <> dst),
+v AS (SELECT period, src AS id FROM g UNION SELECT period, dst FROM g),
+k AS (SELECT period, id, count(*) AS degree FROM (SELECT period, a AS id FROM pairs UNION ALL SELECT period, b FROM pairs) GROUP BY ALL),
+u AS (SELECT v.period, v.id, coalesce(k.degree, 0) AS degree FROM v LEFT JOIN k USING (period, id)),
+h AS (SELECT period, degree, count(*) AS cnt FROM u GROUP BY ALL),
+hs AS (SELECT *, sum(cnt) OVER (PARTITION BY period ORDER BY degree DESC) AS n_ge FROM h),
+sizes AS (SELECT period, CAST(greatest(max(least(degree, n_ge)), 1) AS BIGINT) AS core_count,
+                 CAST(sum(cnt) AS BIGINT) AS network_size FROM hs GROUP BY period)
+"""
+
+
+WEEKLY_COLLAPSED_EDGES_SQL = f"SELECT period, src, dst, count(*) AS n_tx FROM ({FEE_EDGES_SQL}) e GROUP BY ALL"
+
+WEEKLY_VERTEX_DEGREES_SQL = degrees_sql(FEE_GRAPH_SQL)
+
+WEEKLY_DEGREE_HISTOGRAM_SQL = f"""
+SELECT period, degree, count(*) AS vertices FROM ({WEEKLY_VERTEX_DEGREES_SQL}) d GROUP BY ALL
+"""
+
+WEEKLY_GRAPH_SIZE_SQL = f"""
+SELECT period, count(*) AS vertices, CAST(sum(out_deg) AS BIGINT) AS edges, avg(degree) AS avg_degree
+FROM ({WEEKLY_VERTEX_DEGREES_SQL}) d GROUP BY period
+"""
+
+WEEKLY_DEGREE_ASSORTATIVITY_SQL = assortativity_sql(FEE_GRAPH_SQL)
+
+WEEKLY_CLUSTERING_SQL = clustering_sql(FEE_GRAPH_SQL)
+
+WEEKLY_CLUSTERING_DENSITY_BASELINE_SQL = clustering_sql(FEE_GRAPH_SQL, baseline="density")
+
+WEEKLY_CORE_PERIPHERY_SQL = core_sql(FEE_GRAPH_SQL) + "SELECT period, core_count, network_size FROM sizes"
+
+CORE_SHARE_SERIES_SQL = core_sql(FEE_GRAPH_SQL) + """
+SELECT period, core_count, network_size, CAST(core_count AS DOUBLE) / network_size AS core_share FROM sizes
+"""
+
+WEEKLY_CORE_MEMBERSHIP_SQL = core_sql(FEE_GRAPH_SQL) + """
+SELECT u.period, u.id,
+       row_number() OVER (PARTITION BY u.period ORDER BY u.degree DESC, u.id) <= s.core_count AS is_core
+FROM u JOIN sizes s USING (period)
+"""
+
+# Components by transitive closure: the component of v is the least id among vertices that reach v and that v
+# reaches, v included.
+WEEKLY_SCC_MEMBERSHIP_SQL = f"""
+WITH RECURSIVE g AS (SELECT * FROM ({FEE_GRAPH_SQL}) f WHERE src <> dst),
+reach(period, s, t) AS (SELECT period, src, dst FROM g
+                        UNION SELECT r.period, r.s, g.dst FROM reach r JOIN g ON g.period = r.period AND g.src = r.t),
+v AS (SELECT period, src AS id FROM ({FEE_GRAPH_SQL}) f UNION SELECT period, dst FROM ({FEE_GRAPH_SQL}) f),
+mutual AS (SELECT a.period, a.s AS id, min(a.t) AS m FROM reach a
+           JOIN reach b ON b.period = a.period AND b.s = a.t AND b.t = a.s GROUP BY ALL)
+SELECT v.period, v.id, least(v.id, coalesce(mutual.m, v.id)) AS component FROM v LEFT JOIN mutual USING (period, id)
+"""
+
+WEEKLY_LARGEST_SCC_SQL = f"""
+SELECT period, CAST(max(size) AS BIGINT) AS max_count, CAST(sum(size) AS BIGINT) AS total_vertices
+FROM (SELECT period, component, count(*) AS size FROM ({WEEKLY_SCC_MEMBERSHIP_SQL}) c GROUP BY ALL) GROUP BY period
+"""
+
+
+def _label_rounds_sql(graph: str, rounds: int) -> str:
+    parts = [f"g AS ({graph})", "l0 AS (SELECT period, id, id AS label FROM (SELECT period, src AS id FROM g UNION SELECT period, dst FROM g))"]
+    for k in range(1, rounds + 1):
+        parts.append(f"""v{k} AS (SELECT period, id, label, count(*) AS n FROM (
+                 SELECT g.period, g.dst AS id, l.label FROM g JOIN l{k - 1} l ON l.period = g.period AND l.id = g.src
+                 UNION ALL SELECT g.period, g.src, l.label FROM g JOIN l{k - 1} l ON l.period = g.period AND l.id = g.dst)
+               GROUP BY ALL)""")
+        parts.append(f"""l{k} AS (SELECT period, id, label FROM (SELECT *, row_number() OVER (PARTITION BY period, id ORDER BY n DESC, label) AS rk
+                                                     FROM v{k}) WHERE rk = 1)""")
+    return "WITH " + ",\n".join(parts)
+
+
+WEEKLY_ENTITY_LABELS_SQL = _label_rounds_sql(FEE_GRAPH_SQL, 5) + "\nSELECT period, id, label FROM l5"
+
+WEEKLY_ENTITIES_SQL = _label_rounds_sql(FEE_GRAPH_SQL, 5) + """,
+counted AS (SELECT * FROM l5 WHERE id IN (SELECT id FROM account_export WHERE account_type IS NOT NULL AND account_type <> 1)),
+sizes AS (SELECT period, label, count(*) AS size FROM counted GROUP BY ALL)
+SELECT period, CAST(max(size) AS BIGINT) AS max_count_entity, sum(size) / count(*) AS avg_address_per_entity,
+       CAST(count(*) AS BIGINT) AS total_labels, CAST(sum(size) AS BIGINT) AS total_vertices
+FROM sizes GROUP BY period
+"""
+
+SCC_SHARE_SERIES_SQL = f"""
+SELECT s.period, CASE WHEN s.total_vertices <> 0 THEN 100.0 * s.max_count / s.total_vertices END AS scc_share,
+       CASE WHEN e.total_vertices <> 0 THEN 100.0 * e.max_count_entity / e.total_vertices END AS entity_share
+FROM ({WEEKLY_LARGEST_SCC_SQL}) s JOIN ({WEEKLY_ENTITIES_SQL}) e USING (period)
+"""
+
+WEEKLY_NETWORK_SUMMARY_SQL = f"""
+SELECT s.period, s.total_vertices, z.edges, s.max_count, e.total_labels, a.assortative_coeff, c.avg_cluster, k.core_count
+FROM ({WEEKLY_LARGEST_SCC_SQL}) s
+JOIN ({WEEKLY_GRAPH_SIZE_SQL}) z USING (period)
+LEFT JOIN ({WEEKLY_ENTITIES_SQL}) e USING (period)
+JOIN ({WEEKLY_DEGREE_ASSORTATIVITY_SQL}) a USING (period)
+JOIN ({WEEKLY_CLUSTERING_SQL}) c USING (period)
+JOIN ({WEEKLY_CORE_PERIPHERY_SQL}) k USING (period)
+"""
+
+COMPARE_CHAINS_ASSORTATIVITY_SQL = f"""
+SELECT 'ledger' AS chain, * FROM ({WEEKLY_DEGREE_ASSORTATIVITY_SQL}) a
+UNION ALL SELECT 'peer', * FROM ({assortativity_sql(PEER_GRAPH_SQL)}) b
+"""
+
+COMPARE_CHAINS_CLUSTERING_SQL = f"""
+SELECT 'ledger' AS chain, period, avg_cluster FROM ({WEEKLY_CLUSTERING_SQL}) a
+UNION ALL SELECT 'peer', period, avg_cluster FROM ({clustering_sql(PEER_GRAPH_SQL)}) b
+"""
+
+
 def counted_accounts(led: Ledger) -> DataFrame:
     """Ids of accounts of a known type other than baker (the vertices entity summaries count)."""
     return led.accounts().where(F.col("account_type").isNotNull() & (F.col("account_type") != BAKER)).select("id")

@@ -57,3 +57,49 @@ class Ledger:
             .select(period_of("ts").alias("period"), F.col("from_id").alias("src"), F.col("to_id").alias("dst"))
             .distinct()
         )
+
+
+# DuckDB statements of the shared inputs, over the exported tables registered as views under their names.
+# Query checks compose them as common table expressions.
+
+STAMPED_SQL = """
+SELECT DISTINCT tx_id, sender_id, target_id, amount, baker_fee, level, t AS ts,
+       CAST(isoyear(t) AS INTEGER) AS year_no, CAST(week(t) AS INTEGER) AS week_no,
+       CAST(isoyear(t) * 100 + week(t) AS INTEGER) AS period
+FROM (SELECT *, CASE WHEN regexp_full_match(trim(ts), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                     THEN try_strptime(trim(ts), '%Y-%m-%d %H:%M:%S') END AS t
+      FROM transaction_ops) p
+WHERE t IS NOT NULL
+"""
+
+USER_TRANSACTIONS_SQL = f"""
+SELECT s.* FROM ({STAMPED_SQL}) s
+WHERE s.sender_id IN (SELECT id FROM account_export WHERE account_type = 0)
+"""
+
+FEE_EDGES_SQL = f"""
+SELECT period, sender_id AS src, target_id AS dst FROM ({USER_TRANSACTIONS_SQL}) u
+WHERE baker_fee <> 0 AND target_id IS NOT NULL
+"""
+
+FEE_GRAPH_SQL = f"SELECT DISTINCT period, src, dst FROM ({FEE_EDGES_SQL}) e"
+
+VALUE_TRANSFERS_SQL = f"""
+SELECT period, tx_id, sender_id AS src, target_id AS dst, CAST(amount AS HUGEINT) AS amount
+FROM ({STAMPED_SQL}) s WHERE target_id IS NOT NULL AND amount IS NOT NULL AND amount <> 0
+"""
+
+# Positive cumulative balances per observed week: running sums per account, carried forward with an as-of join.
+NODE_WEALTH_SQL = f"""
+WITH transfers AS ({VALUE_TRANSFERS_SQL}),
+periods AS (SELECT DISTINCT period FROM transfers),
+legs AS (SELECT period, src AS id, amount AS debit, 0 AS credit FROM transfers
+         UNION ALL SELECT period, dst AS id, 0, amount FROM transfers),
+weekly AS (SELECT id, period, sum(debit) AS debit, sum(credit) AS credit FROM legs GROUP BY id, period),
+running AS (SELECT id, period, sum(debit) OVER w AS debit, sum(credit) OVER w AS credit FROM weekly
+            WINDOW w AS (PARTITION BY id ORDER BY period)),
+grid AS (SELECT p.period, a.id FROM periods p
+         JOIN (SELECT id, min(period) AS first_period FROM weekly GROUP BY id) a ON a.first_period <= p.period)
+SELECT g.period, g.id, r.debit, r.credit, r.credit - r.debit AS balance
+FROM grid g ASOF JOIN running r ON g.id = r.id AND g.period >= r.period
+"""

@@ -16,6 +16,17 @@ from ledgerscope.streaming import feeds
 WATCHED_ACCOUNT = 5001
 WATCHED_TYPES = ("transaction",)
 
+WATCH_CONTRACT_OPERATIONS_SQL = """
+SELECT DISTINCT * FROM operation_feed
+WHERE op_type = 'transaction'
+  AND (sender_address = (SELECT trim(address) FROM account_export WHERE id = 5001)
+       OR target_address = (SELECT trim(address) FROM account_export WHERE id = 5001))
+"""
+
+CHAIN_HEAD_SQL = """
+SELECT level, block_hash, ts FROM head_feed ORDER BY level DESC, received_at DESC, block_hash DESC LIMIT 1
+"""
+
 
 def watched_addresses(led: Ledger, ids: Iterable[int]) -> DataFrame:
     """Trimmed addresses of the given account ids, as a small static table."""
