@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from ledgerscope.functions.shipping import ship_by_value
 
@@ -37,7 +38,7 @@ def hurwitz_zeta(s: Column, q: Column) -> Column:
     return total + tail
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def erfc(x: pd.Series) -> pd.Series:
     """Complementary error function, evaluated in Arrow batches with double precision."""
     values = x.to_numpy(dtype="float64", na_value=np.nan)

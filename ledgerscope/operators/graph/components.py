@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.graph.build import graph_vertices
-from ledgerscope.operators.graph.iterate import DEFAULT_MAX_ROUNDS, check_round, materialize
+from ledgerscope.operators.graph.iterate import DEFAULT_MAX_ROUNDS, check_round, materialize, materialize_counting
+
+# Trimming passes per phase: each drops edges from vertices without in-edges and into vertices without
+# out-edges. Such vertices are components of their own, and removing them keeps their labels from masking
+# the components downstream and upstream of them.
+TRIM_PASSES = 3
 
 
 def _propagate(edges: DataFrame, labels: DataFrame, max_rounds: int, rounds: list[int]) -> DataFrame:
@@ -39,13 +44,39 @@ def _propagate(edges: DataFrame, labels: DataFrame, max_rounds: int, rounds: lis
             F.least("b", "mb").alias("b"),
             ((F.col("mf") < F.col("f")) | (F.col("mb") < F.col("b"))).alias("changed"),
         )
-        updated = materialize(updated)
+        updated, changed = materialize_counting(updated, F.col("changed"))
         frontier = updated.where(F.col("changed"))
         labels = updated.select("period", "id", "f", "b")
-        if frontier.isEmpty():
+        if changed == 0:
             return labels
 
 
+def _trim_once(edges: DataFrame) -> DataFrame:
+    """Drop edges that leave a vertex with no in-edge or enter a vertex with no out-edge."""
+    ends = F.explode(
+        F.array(
+            F.struct(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")),
+            F.struct(F.col("dst").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o")),
+        )
+    )
+    flags = edges.select("period", ends.alias("e")).groupBy("period", F.col("e.id").alias("id")).agg(
+        F.max("e.i").alias("has_in"), F.max("e.o").alias("has_out")
+    )
+    src_ok = flags.where(F.col("has_in") == 1).select("period", F.col("id").alias("src"))
+    dst_ok = flags.where(F.col("has_out") == 1).select("period", F.col("id").alias("dst"))
+    return edges.join(src_ok, ["period", "src"], "left_semi").join(dst_ok, ["period", "dst"], "left_semi")
+
+
+def _trim(edges: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """Up to ``TRIM_PASSES`` trimming passes, each written once; stops early when a pass removes nothing."""
+    for _ in range(TRIM_PASSES):
+        trimmed, remaining = materialize_counting(_trim_once(edges), F.lit(True))
+        if remaining == size:
+            return trimmed, remaining
+        edges, size = trimmed, remaining
+    return edges, size
+
+
 def strong_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """Per week and vertex, ``component`` = smallest id of its strongly connected component.
 
@@ -53,10 +84,15 @@ def strong_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) ->
     nothing. Raises :class:`RoundCapReached` if propagation needs more than ``max_rounds`` rounds in total.
     """
     vertices = graph_vertices(edges)
-    live = materialize(edges.where(F.col("src") != F.col("dst")).select("period", "src", "dst").distinct())
+    live, size = materialize_counting(
+        edges.where(F.col("src") != F.col("dst")).select("period", "src", "dst").distinct(), F.lit(True)
+    )
     found: list[DataFrame] = []
     rounds = [0]
-    while not live.isEmpty():
+    while True:
+        live, size = _trim(live, size)
+        if size == 0:
+            break
         start = graph_vertices(live).select("period", "id", F.col("id").alias("f"), F.col("id").alias("b"))
         labels = _propagate(live, start, max_rounds, rounds)
         found.append(
@@ -67,11 +103,12 @@ def strong_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) ->
         open_ = labels.where(F.col("f") != F.col("b"))
         src_side = open_.select("period", F.col("id").alias("src"), F.col("f").alias("sf"), F.col("b").alias("sb"))
         dst_side = open_.select("period", F.col("id").alias("dst"), F.col("f").alias("df"), F.col("b").alias("db"))
-        live = materialize(
+        live, size = materialize_counting(
             live.join(src_side, ["period", "src"])
             .join(dst_side, ["period", "dst"])
             .where((F.col("sf") == F.col("df")) & (F.col("sb") == F.col("db")))
-            .select("period", "src", "dst")
+            .select("period", "src", "dst"),
+            F.lit(True),
         )
     if not found:
         return vertices.select("period", "id", F.col("id").alias("component"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from ledgerscope.sources.storage import shared_dir
+from ledgerscope.sources.storage import fresh_path
 
 # Rounds after which an iterative job stops with an error instead of looping forever.
 DEFAULT_MAX_ROUNDS = 10_000
@@ -15,15 +16,30 @@ class RoundCapReached(RuntimeError):
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+    """Write ``df`` as a table in the shared checkpoint folder and continue from that table.
 
-    Each round of an iterative job reads only the previous round's checkpoint, so plans stay short and a lost
-    executor recomputes at most one round.
+    Each round of an iterative job reads only the previous round's table, so plans stay short and a lost
+    executor recomputes at most one round. Writing a table computes the round once; a reliable RDD checkpoint
+    would compute it twice (once for the action, once more to save it).
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "round")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def check_round(rounds: int, max_rounds: int, what: str) -> None:
     if rounds > max_rounds:
         raise RoundCapReached(f"{what} did not converge within {max_rounds} rounds")
+
+
+def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also returning how many rows satisfy ``condition``.
+
+    The count is observed while the table is written, so it costs no extra pass over the data.
+    """
+    observation = Observation()
+    spark = df.sparkSession
+    path = fresh_path(spark, "round")
+    df.observe(observation, F.count_if(condition).alias("n")).write.parquet(path)
+    return spark.read.parquet(path), int(observation.get["n"])
