@@ -124,30 +124,85 @@ def _zeta(s: np.ndarray, q: float, terms: int = 20) -> np.ndarray:
     return head + m ** (1 - s) / (s - 1) + m ** (-s) / 2 + s * m ** (-s - 1) / 12 - s * (s + 1) * (s + 2) * m ** (-s - 3) / 720
 
 
-def _erfc(z: np.ndarray) -> np.ndarray:
-    """Complementary error function with fractional error below 1.2e-7 (Chebyshev fit)."""
-    a = np.abs(z)
-    t = 1.0 / (1.0 + 0.5 * a)
-    poly = -a * a - 1.26551223 + t * (1.00002368 + t * (0.37409196 + t * (0.09678418 + t * (-0.18628806 + t * (
-        0.27886807 + t * (-1.13520398 + t * (1.48851587 + t * (-0.82215223 + t * 0.17087277))))))))
-    ans = t * np.exp(poly)
-    return np.where(z >= 0, ans, 2.0 - ans)
-
+def _log_upper_normal(z: np.ndarray) -> np.ndarray:
+    """log P(Z > z) for a standard normal, without underflow far in the tail.
 
-def _refine(loglik, lo: np.ndarray, hi: np.ndarray, points: int = 11, levels: int = 7) -> tuple[np.ndarray, float]:
-    """Deterministic bounded grid search: evaluate a grid, shrink the box around the best point, repeat."""
+    Uses the Chebyshev fit ``erfc(x) = t * exp(poly(x))`` (fractional error below 1.2e-7), whose logarithm
+    ``log t + poly`` stays finite for any ``x``.
+    """
+    x = np.abs(z) / math.sqrt(2.0)
+    t = 1.0 / (1.0 + 0.5 * x)
+    poly = -x * x - 1.26551223 + t * (1.00002368 + t * (0.37409196 + t * (0.09678418 + t * (-0.18628806 + t * (
+        0.27886807 + t * (-1.13520398 + t * (1.48851587 + t * (-0.82215223 + t * 0.17087277))))))))
+    log_erfc = np.log(t) + poly
+    return np.where(z >= 0, math.log(0.5) + log_erfc, np.log1p(-0.5 * np.exp(log_erfc)))
+
+
+def _polish(loglik, start: np.ndarray, lo: np.ndarray, hi: np.ndarray, iterations: int = 400) -> tuple[np.ndarray, float]:
+    """Nelder-Mead ascent from ``start`` inside the box ``[lo, hi]`` (outside counts as -inf)."""
+
+    def f(p: np.ndarray) -> float:
+        if np.any(p < lo) or np.any(p > hi):
+            return np.inf
+        v = float(loglik(p[None, :])[0])
+        return -v if np.isfinite(v) else np.inf
+
+    dim = len(start)
+    simplex = [start.astype("float64")]
+    for i in range(dim):
+        step = np.zeros(dim)
+        step[i] = 0.05 * (hi[i] - lo[i])
+        vertex = start + step
+        if np.any(vertex > hi):
+            vertex = start - step
+        simplex.append(vertex)
+    values = [f(p) for p in simplex]
+    for _ in range(iterations):
+        order = np.argsort(values)
+        simplex = [simplex[i] for i in order]
+        values = [values[i] for i in order]
+        if abs(values[-1] - values[0]) < 1e-12:
+            break
+        centre = np.mean(simplex[:-1], axis=0)
+        worst = simplex[-1]
+        reflected = centre + (centre - worst)
+        fr = f(reflected)
+        if fr < values[0]:
+            expanded = centre + 2.0 * (centre - worst)
+            fe = f(expanded)
+            simplex[-1], values[-1] = (expanded, fe) if fe < fr else (reflected, fr)
+        elif fr < values[-2]:
+            simplex[-1], values[-1] = reflected, fr
+        else:
+            contracted = centre + 0.5 * (worst - centre)
+            fc = f(contracted)
+            if fc < values[-1]:
+                simplex[-1], values[-1] = contracted, fc
+            else:
+                best = simplex[0]
+                simplex = [best] + [best + 0.5 * (p - best) for p in simplex[1:]]
+                values = [values[0]] + [f(p) for p in simplex[1:]]
+    k = int(np.argmin(values))
+    return simplex[k], -values[k]
+
+
+def _refine(loglik, lo: np.ndarray, hi: np.ndarray, points: int = 11, levels: int = 5) -> tuple[np.ndarray, float]:
+    """Deterministic bounded search: a grid that shrinks around its best point, then a simplex polish."""
     best, best_ll = None, -np.inf
-    lo, hi = lo.astype("float64"), hi.astype("float64")
+    box_lo, box_hi = lo.astype("float64"), hi.astype("float64")
     for _ in range(levels):
-        axes = [np.linspace(lo[i], hi[i], points) for i in range(len(lo))]
+        axes = [np.linspace(box_lo[i], box_hi[i], points) for i in range(len(lo))]
         grid = np.stack([g.ravel() for g in np.meshgrid(*axes, indexing="ij")], axis=1)
         ll = loglik(grid)
         ll = np.where(np.isfinite(ll), ll, -np.inf)
         k = int(np.argmax(ll))
         if ll[k] > best_ll:
             best, best_ll = grid[k], float(ll[k])
-        step = (hi - lo) / (points - 1)
-        lo, hi = np.maximum(lo, best - 2 * step), np.minimum(hi, best + 2 * step)
+        step = (box_hi - box_lo) / (points - 1)
+        box_lo, box_hi = np.maximum(box_lo, best - 2 * step), np.minimum(box_hi, best + 2 * step)
+    polished, polished_ll = _polish(loglik, best, lo.astype("float64"), hi.astype("float64"))
+    if polished_ll > best_ll:
+        return polished, polished_ll
     return best, best_ll
 
 
@@ -169,16 +224,21 @@ def _truncated_loglik(x: np.ndarray, c: np.ndarray, xmin: float, params: np.ndar
 
 
 def _lognormal_logpmf(x: np.ndarray, xmin: float, mu: np.ndarray, sigma: np.ndarray) -> np.ndarray:
-    """Log mass of a lognormal discretised to ``[x - 1/2, x + 1/2)`` and renormalised above ``xmin - 1/2``."""
-    root2 = math.sqrt(2.0)
-
-    def upper(v):
-        return 0.5 * _erfc((np.log(v)[None, :] - mu[:, None]) / (sigma[:, None] * root2))
+    """Log mass of a lognormal discretised to ``[x - 1/2, x + 1/2)`` and renormalised above ``xmin - 1/2``.
 
-    hi_q, lo_q = upper(x + 0.5), upper(x - 0.5)
-    norm = upper(np.array([xmin - 0.5]))
-    mass = np.maximum(lo_q - hi_q, 1e-300)
-    return np.log(mass) - np.log(np.maximum(norm, 1e-300))
+    Rows are parameter pairs, columns the values ``x``. Masses are differences of normal tail probabilities
+    taken in log space, on the side of the distribution where they are small, so no term underflows.
+    """
+    za = (np.log(x - 0.5)[None, :] - mu[:, None]) / sigma[:, None]
+    zb = (np.log(x + 0.5)[None, :] - mu[:, None]) / sigma[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        upper_a, upper_b = _log_upper_normal(za), _log_upper_normal(zb)
+        upper = upper_a + np.log1p(-np.exp(upper_b - upper_a))
+        lower_a, lower_b = _log_upper_normal(-za), _log_upper_normal(-zb)
+        lower = lower_b + np.log1p(-np.exp(lower_a - lower_b))
+        log_mass = np.where(zb <= 0, lower, upper)
+    z_min = (math.log(xmin - 0.5) - mu) / sigma
+    return log_mass - _log_upper_normal(z_min)[:, None]
 
 
 def _power_law_logpmf(x: np.ndarray, alpha: float, xmin: float) -> np.ndarray:
