@@ -80,3 +80,23 @@ def period_week(period: Column | str) -> Column:
 def period_report_date(period: Column | str) -> Column:
     """1 January of the period's year plus 7 x week days (the report date; not the week's Monday)."""
     return F.date_add(F.make_date(period_year(period), F.lit(1), F.lit(1)), period_week(period) * 7)
+
+
+def with_week(df, ts: str = "ts", year_mode: str = "iso"):
+    """Add ``year_no``, ``week_no`` and ``period`` from the timestamp column ``ts``.
+
+    ``year_mode="iso"`` pairs the ISO week with its ISO week-based year (2021-01-01 is week 53 of 2020).
+    ``year_mode="calendar"`` pairs it with the calendar year instead, as older weekly tables did (2021-01-01
+    becomes week 53 of 2021 and 2019-12-30 week 1 of 2019); such keys are not in time order at year ends.
+    """
+    if year_mode == "iso":
+        year = iso_year(ts)
+    elif year_mode == "calendar":
+        year = F.year(_col(ts)).cast("int")
+    else:
+        raise ValueError(f"unknown year mode {year_mode!r}")
+    return (
+        df.withColumn("year_no", year)
+        .withColumn("week_no", iso_week(ts))
+        .withColumn("period", (F.col("year_no") * 100 + F.col("week_no")).cast("int"))
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.inequality import gini
@@ -25,26 +25,29 @@ def period_index(periods: DataFrame) -> DataFrame:
     )
 
 
-def carry_forward(active: DataFrame, keys: Sequence[str], periods: DataFrame) -> DataFrame:
+def carry_forward(
+    active: DataFrame, keys: Sequence[str], periods: DataFrame, keep: Column | None = None
+) -> DataFrame:
     """Stretch per-key state over every observed period from the key's first active period on.
 
     ``active`` holds one row per key and period in which the key changed, with its state as of that period.
     The result holds one row per key and observed period ``P`` at or after its first change, with the state of
-    the latest change at or before ``P``.
+    the latest change at or before ``P``. ``periods`` supplies the observed weeks; pass the weekly aggregate
+    that ``active`` was built from, so the plan reuses its shuffle instead of re-reading the input. ``keep``
+    drops states before they are stretched (for example non-positive balances), which saves the expansion.
     """
     keys = list(keys)
-    index = period_index(periods)
-    idx = F.broadcast(index)
+    # One index DataFrame serves both joins, so Spark builds and broadcasts it once.
+    index = F.broadcast(period_index(periods))
     following = Window.partitionBy(*keys).orderBy("period")
     values = [c for c in active.columns if c not in keys and c != "period"]
-    stretched = (
-        active.join(idx, "period")
-        .withColumn("last_idx", F.coalesce(F.lead("idx").over(following), F.col("n_periods")) - 1)
-        .select(*keys, *values, F.explode(F.sequence("idx", "last_idx")).alias("idx"))
-    )
-    return stretched.join(F.broadcast(index.select("idx", "period")), "idx").select(
-        "period", *keys, *values
+    spans = active.join(index, "period").withColumn(
+        "last_idx", F.coalesce(F.lead("idx").over(following), F.col("n_periods")) - 1
     )
+    if keep is not None:
+        spans = spans.where(keep)
+    stretched = spans.select(*keys, *values, F.explode(F.sequence("idx", "last_idx")).alias("idx"))
+    return stretched.join(index, "idx").select("period", *keys, *values)
 
 
 def _legs(transfers: DataFrame) -> DataFrame:
@@ -72,18 +75,40 @@ def account_balances(transfers: DataFrame) -> DataFrame:
     cumulative = weekly.select(
         "period", "id", F.sum("debit").over(running).alias("debit"), F.sum("credit").over(running).alias("credit")
     )
-    carried = carry_forward(cumulative, ["id"], transfers.select("period"))
+    carried = carry_forward(cumulative, ["id"], weekly)
     return carried.withColumn("balance", (F.col("credit") - F.col("debit")).cast(MONEY))
 
 
 def node_wealth(balances: DataFrame) -> DataFrame:
-    """Accounts with a positive cumulative balance, per week."""
+    """Accounts with a positive cumulative balance, per week, from :func:`account_balances` rows."""
     return balances.where(F.col("balance") > 0).select("period", "id", "balance")
 
 
+def positive_balances(transfers: DataFrame) -> DataFrame:
+    """Per week, accounts whose cumulative net balance is positive, with that balance.
+
+    Equals ``node_wealth(account_balances(transfers))`` but carries one signed sum instead of debit and
+    credit, and stretches only positive spans over idle weeks.
+    """
+    signed = F.col("amount").cast(MONEY)
+    legs = transfers.select(
+        "period",
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("id"), (-signed).alias("delta")),
+                F.struct(F.col("dst").alias("id"), signed.alias("delta")),
+            )
+        ).alias("leg"),
+    ).select("period", "leg.id", "leg.delta")
+    weekly = legs.groupBy("period", "id").agg(F.sum("delta").alias("delta"))
+    running = Window.partitionBy("id").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = weekly.select("period", "id", F.sum("delta").over(running).cast(MONEY).alias("balance"))
+    return carry_forward(cumulative, ["id"], weekly, keep=F.col("balance") > 0)
+
+
 def wealth_gini(transfers: DataFrame) -> DataFrame:
     """Per week, Gini of accounts' positive cumulative balances."""
-    return gini(node_wealth(account_balances(transfers)), "balance")
+    return gini(positive_balances(transfers), "balance")
 
 
 def active_wallet_gini(transfers: DataFrame) -> DataFrame:
@@ -97,7 +122,7 @@ def cumulative_pair_flows(transfers: DataFrame) -> DataFrame:
     weekly = transfers.groupBy("period", "src", "dst").agg(F.sum(F.col("amount").cast(MONEY)).alias("amount"))
     running = Window.partitionBy("src", "dst").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = weekly.select("period", "src", "dst", F.sum("amount").over(running).alias("amount"))
-    return carry_forward(cumulative, ["src", "dst"], transfers.select("period"))
+    return carry_forward(cumulative, ["src", "dst"], weekly)
 
 
 def normalize_balances(wealth: DataFrame, value: str = "balance") -> DataFrame:

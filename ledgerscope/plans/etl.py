@@ -139,18 +139,21 @@ def read_week_range(spark: SparkSession, root: str, lo: int = RANGE_LO, hi: int
     return read_periods(spark, out, lo, hi).select(*stamped.columns)
 
 
-def refresh_fee_edges(spark: SparkSession, stored: str, earlier_raw: DataFrame, batch_raw: DataFrame,
+def refresh_fee_edges(spark: SparkSession, stored: str, history: DataFrame, batch_raw: DataFrame,
                       accounts: DataFrame) -> DataFrame:
-    """Merge a batch of exported transactions into the stored weekly fee-edge table at ``stored``.
+    """Merge a batch of exported transactions into the weekly fee-edge table stored at ``stored``.
 
-    Only weeks the batch touches are rebuilt, from the earlier rows of those weeks plus the batch (a
-    transaction in both counts once); other weeks' folders are left untouched. Equals a full rebuild.
+    ``history`` is the week-stamped transaction table of earlier loads (written by
+    :func:`stamp_transaction_weeks`, one folder per week). Only the weeks the batch touches are rebuilt, from
+    their stamped history plus the batch, a transaction present in both counting once; the semi-join with the
+    small table of touched weeks lets Spark read only those weeks' folders, and other weeks' stored edges are
+    left untouched. The result equals a full rebuild.
     """
-    batch_weeks = tx.stamp_weeks(batch_raw).select("period").distinct()
-    touched = F.broadcast(batch_weeks)
-    combined = earlier_raw.unionByName(batch_raw)
-    stamped = tx.stamp_weeks(combined).join(touched, "period", "left_semi")
-    edges = tx.fee_edges(tx.user_transactions(stamped, accounts))
+    batch = tx.stamp_weeks(batch_raw)
+    touched = F.broadcast(batch.select("period").distinct())
+    earlier = history.select(*tx.STAMPED_COLUMNS).join(touched, "period", "left_semi")
+    merged = earlier.unionByName(batch).dropDuplicates(["tx_id"])
+    edges = tx.fee_edges(tx.user_transactions(merged, accounts))
     overwrite_periods(edges, stored)
     return spark.read.parquet(stored).select("period", "src", "dst")
 

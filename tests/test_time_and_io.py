@@ -32,6 +32,15 @@ def test_year_end_periods_and_legacy_keys(spark):
     assert split == [(2018, 1), (2021, 53), (None, None)]
 
 
+def test_calendar_year_mode(spark):
+    days = ["2018-12-31", "2019-12-30", "2021-01-01", "2022-01-01"]
+    df = spark.createDataFrame([(d + " 12:00:00",) for d in days], "s string").select(tf.parse_timestamp("s").alias("ts"))
+    iso = [r.period for r in tf.with_week(df).collect()]
+    calendar = [r.period for r in tf.with_week(df, year_mode="calendar").collect()]
+    assert iso == [201901, 202001, 202053, 202152]
+    assert calendar == [201801, 201901, 202153, 202252]
+
+
 def test_report_dates(spark):
     df = spark.createDataFrame([(202053,), (201826,)], "period int")
     got = reports.with_period_date(df).collect()
