@@ -33,14 +33,18 @@ def degree_counts(values: DataFrame, column: str = "degree") -> DataFrame:
 
 
 def power_law_fit(values: DataFrame, column: str = "degree") -> DataFrame:
+    """Per week power-law fit of a column of values; see :func:`power_law_fit_counts`."""
+    return power_law_fit_counts(degree_counts(values, column))
+
+
+def power_law_fit_counts(hist: DataFrame) -> DataFrame:
     """Per week: ``alpha, xmin, ks, n_tail`` of the discrete power law chosen by least KS distance.
 
     Every distinct value except the largest is a candidate ``xmin``; ``alpha = 1 + n / sum ln(x / (xmin -
     1/2))`` over the tail ``x >= xmin``. ``ks`` is the largest gap, over distinct tail values, between the
     tail's share below ``x`` and ``1 - zeta(alpha, x) / zeta(alpha, xmin)``. Weeks with fewer than two
-    distinct values get nulls.
+    distinct values get nulls. ``hist`` holds ``period, x, c`` as made by :func:`degree_counts`.
     """
-    hist = degree_counts(values, column)
     down = Window.partitionBy("period").orderBy(F.desc("x")).rowsBetween(Window.unboundedPreceding, 0)
     hist = (
         hist.withColumn("n_ge", F.sum("c").over(down))
@@ -77,21 +81,20 @@ def power_law_fit(values: DataFrame, column: str = "degree") -> DataFrame:
     )
 
 
-def tail_histogram(values: DataFrame, fit: DataFrame, column: str = "degree") -> DataFrame:
+def tail_histogram(hist: DataFrame, fit: DataFrame) -> DataFrame:
     """The histogram rows of each week's fitted tail, with that week's ``alpha`` and ``xmin``."""
-    hist = degree_counts(values, column)
     return hist.join(
         F.broadcast(fit.where(F.col("alpha").isNotNull()).select("period", "alpha", "xmin")), "period"
     ).where(F.col("x") >= F.col("xmin"))
 
 
-def compare_exponential(values: DataFrame, fit: DataFrame, column: str = "degree") -> DataFrame:
+def compare_exponential(hist: DataFrame, fit: DataFrame) -> DataFrame:
     """Normalised log-likelihood ratio of the power law against an exponential on the same tail.
 
     ``lambda = ln(1 + 1/(mean - xmin))``; per tail value ``l = ln p_pl - ln p_exp``; ``r = R / (s sqrt n)``
     and ``p = erfc(|R| / (s sqrt(2n)))`` with ``R = sum l`` and ``s`` the population deviation of ``l``.
     """
-    tail = tail_histogram(values, fit, column)
+    tail = tail_histogram(hist, fit)
     week = Window.partitionBy("period")
     tail = tail.withColumn("n", F.sum("c").over(week)).withColumn("mean", F.sum(F.col("c") * F.col("x")).over(week) / F.col("n"))
     lam = F.log(F.lit(1.0) + F.lit(1.0) / (F.col("mean") - F.col("xmin")))
@@ -138,7 +141,7 @@ def _log_upper_normal(z: np.ndarray) -> np.ndarray:
     return np.where(z >= 0, math.log(0.5) + log_erfc, np.log1p(-0.5 * np.exp(log_erfc)))
 
 
-def _polish(loglik, start: np.ndarray, lo: np.ndarray, hi: np.ndarray, iterations: int = 400) -> tuple[np.ndarray, float]:
+def _polish(loglik, start: np.ndarray, lo: np.ndarray, hi: np.ndarray, iterations: int = 200) -> tuple[np.ndarray, float]:
     """Nelder-Mead ascent from ``start`` inside the box ``[lo, hi]`` (outside counts as -inf)."""
 
     def f(p: np.ndarray) -> float:
@@ -279,16 +282,16 @@ def fit_lognormal_tail(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"period": [pdf["period"].iloc[0]], "r": [r], "p": [p], "mu": [mu], "sigma": [sigma]})
 
 
-def compare_truncated(values: DataFrame, fit: DataFrame, column: str = "degree") -> DataFrame:
+def compare_truncated(hist: DataFrame, fit: DataFrame) -> DataFrame:
     """Per week: raw ``r = LL_powerlaw - LL_truncated`` and ``p = erfc(sqrt|r|)`` (chi-square, 1 d.f.)."""
-    tail = tail_histogram(values, fit, column).select("period", "x", "c", "alpha", "xmin")
+    tail = tail_histogram(hist, fit).select("period", "x", "c", "alpha", "xmin")
     schema = "period int, r double, p double, trunc_alpha double, trunc_lambda double"
     return fit.select("period").join(tail.groupBy("period").applyInPandas(fit_truncated_tail, schema), "period", "left")
 
 
-def compare_lognormal(values: DataFrame, fit: DataFrame, column: str = "degree") -> DataFrame:
+def compare_lognormal(hist: DataFrame, fit: DataFrame) -> DataFrame:
     """Per week: raw ``r = LL_powerlaw - LL_lognormal`` and Vuong ``p``."""
-    tail = tail_histogram(values, fit, column).select("period", "x", "c", "alpha", "xmin")
+    tail = tail_histogram(hist, fit).select("period", "x", "c", "alpha", "xmin")
     schema = "period int, r double, p double, mu double, sigma double"
     return fit.select("period").join(tail.groupBy("period").applyInPandas(fit_lognormal_tail, schema), "period", "left")
 

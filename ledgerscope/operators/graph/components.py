@@ -25,7 +25,12 @@ TRIM_PASSES = 3
 
 
 def _propagate(edges: DataFrame, labels: DataFrame, max_rounds: int, rounds: list[int]) -> DataFrame:
-    """Min-label propagation of ``f`` along and ``b`` against edge direction, sending only changed labels."""
+    """Min-label propagation of ``f`` along and ``b`` against edge direction, to a fixed point.
+
+    Edge messages are sent only from vertices whose labels changed in the previous round. Each round also
+    jumps pointers: a vertex's label is the id of a vertex that reaches it (or that it reaches), whose own
+    label is then valid for it too, so chains converge in about log(length) rounds instead of length.
+    """
     frontier = labels
     while True:
         rounds[0] += 1
@@ -37,12 +42,15 @@ def _propagate(edges: DataFrame, labels: DataFrame, max_rounds: int, rounds: lis
             "period", F.col("src").alias("id"), F.lit(None).cast("bigint").alias("mf"), F.col("b").alias("mb")
         )
         best = forward.unionByName(backward).groupBy("period", "id").agg(F.min("mf").alias("mf"), F.min("mb").alias("mb"))
-        updated = labels.join(best, ["period", "id"], "left").select(
+        via_f = labels.select("period", F.col("id").alias("f"), F.col("f").alias("jf"))
+        via_b = labels.select("period", F.col("id").alias("b"), F.col("b").alias("jb"))
+        jumped = labels.join(via_f, ["period", "f"], "left").join(via_b, ["period", "b"], "left")
+        updated = jumped.join(best, ["period", "id"], "left").select(
             "period",
             "id",
-            F.least("f", "mf").alias("f"),
-            F.least("b", "mb").alias("b"),
-            ((F.col("mf") < F.col("f")) | (F.col("mb") < F.col("b"))).alias("changed"),
+            F.least("f", "mf", "jf").alias("f"),
+            F.least("b", "mb", "jb").alias("b"),
+            ((F.least("mf", "jf") < F.col("f")) | (F.least("mb", "jb") < F.col("b"))).alias("changed"),
         )
         updated, changed = materialize_counting(updated, F.col("changed"))
         frontier = updated.where(F.col("changed"))
@@ -83,10 +91,10 @@ def strong_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) ->
     Vertices are all endpoints of ``edges``; a vertex on no cycle is its own component and a self-loop joins
     nothing. Raises :class:`RoundCapReached` if propagation needs more than ``max_rounds`` rounds in total.
     """
-    vertices = graph_vertices(edges)
-    live, size = materialize_counting(
-        edges.where(F.col("src") != F.col("dst")).select("period", "src", "dst").distinct(), F.lit(True)
-    )
+    not_loop = F.col("src") != F.col("dst")
+    collapsed, size = materialize_counting(edges.select("period", "src", "dst").distinct(), not_loop)
+    vertices = graph_vertices(collapsed)
+    live = collapsed.where(not_loop)
     found: list[DataFrame] = []
     rounds = [0]
     while True:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerscope.sources.storage import fresh_path
+from ledgerscope.sources.storage import materialize as storage_materialize
 
 # Rounds after which an iterative job stops with an error instead of looping forever.
 DEFAULT_MAX_ROUNDS = 10_000
@@ -22,10 +23,7 @@ def materialize(df: DataFrame) -> DataFrame:
     executor recomputes at most one round. Writing a table computes the round once; a reliable RDD checkpoint
     would compute it twice (once for the action, once more to save it).
     """
-    spark = df.sparkSession
-    path = fresh_path(spark, "round")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return storage_materialize(df, "round")
 
 
 def check_round(rounds: int, max_rounds: int, what: str) -> None:

@@ -301,7 +301,7 @@ def weekly_core_periphery(spark: SparkSession, root: str) -> DataFrame:
 def weekly_network_summary(spark: SparkSession, root: str) -> DataFrame:
     """Size and structure metrics of each week's fee graph side by side."""
     led = Ledger(spark, root)
-    edges = led.fee_graph()
+    edges = led.fee_graph_table()
     scc = compute_largest_scc(edges)
     size = structure.graph_size(edges).select("period", "edges")
     entities = compute_entities(led, edges).select("period", "total_labels")
@@ -318,7 +318,7 @@ def weekly_network_summary(spark: SparkSession, root: str) -> DataFrame:
 def scc_share_series(spark: SparkSession, root: str) -> DataFrame:
     """Largest component and largest entity as percentages of their tables' vertex counts, per week."""
     led = Ledger(spark, root)
-    edges = led.fee_graph()
+    edges = led.fee_graph_table()
     scc = compute_largest_scc(edges)
     ent = compute_entities(led, edges)
     joined = scc.join(ent.select("period", "max_count_entity", F.col("total_vertices").alias("entity_vertices")), "period")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.time import period_of
 from ledgerscope.operators import transactions as tx
+from ledgerscope.sources.storage import materialize
 from ledgerscope.sources.tables import read_table
 
 
@@ -45,6 +46,14 @@ class Ledger:
         """Collapsed fee graph: distinct ``period, src, dst``."""
         return self.fee_edges().distinct()
 
+    def fee_graph_table(self) -> DataFrame:
+        """The collapsed fee graph written once as a table, for jobs that feed it to several metrics."""
+        return materialize(self.fee_graph(), "fee_graph")
+
+    def transfers_table(self) -> DataFrame:
+        """Value transfers written once as a table, for jobs that use them several times."""
+        return materialize(self.transfers(), "transfers")
+
     def value_graph(self) -> DataFrame:
         """Collapsed value graph: distinct ``period, src, dst`` of value transfers."""
         return self.transfers().select("period", "src", "dst").distinct()

@@ -69,3 +69,23 @@ def test_distance_wealth_and_bands(spark, sf0001):
         assert approx[d].n == r.n and abs(approx[d].mean - r.mean) < 1e-12
         lo_ok = vals[int(0.015 * (len(vals) - 1))] <= approx[d].p2_5 <= vals[-(1 + int(0.015 * (len(vals) - 1)))]
         assert lo_ok
+
+
+def test_wealth_by_distance_and_normalised_values(spark, sf0001):
+    from ledgerscope.plans import wealth
+
+    dw = distances.compute_distance_wealth(spark, sf0001).collect()
+    norm = {(r.period, r.id): r.norm_balance for r in wealth.normalized_weekly_wealth(spark, sf0001).collect()}
+    assert dw and all(norm[(r.period, r.id)] == r.norm_balance for r in dw)
+    groups = {}
+    for r in dw:
+        groups.setdefault((r.period, r.distance), []).append(r.norm_balance)
+    want = {}
+    for key, vals in groups.items():
+        present = [v for v in vals if v is not None]
+        want[key] = (sum(present) / len(present) if present else None, len(vals))
+    got = {(r.period, r.distance): (r.avg_norm_balance, r.accounts) for r in distances.weekly_wealth_by_distance(spark, sf0001).collect()}
+    assert got.keys() == want.keys()
+    for key, (mean, n) in want.items():
+        assert got[key][1] == n
+        assert (mean is None and got[key][0] is None) or abs(got[key][0] - mean) < 1e-12

@@ -59,7 +59,7 @@ def test_exponential_comparison_direct(spark):
     df = frame(spark, weeks)
     fit = dist.power_law_fit(df)
     fits = {r.period: r for r in fit.collect()}
-    got = {r.period: r for r in dist.compare_exponential(df, fit).collect()}
+    got = {r.period: r for r in dist.compare_exponential(dist.degree_counts(df), fit).collect()}
     for p, vs in weeks.items():
         f = fits[p]
         tail = np.array([v for v in vs if v >= f.xmin], dtype=float)
@@ -77,8 +77,9 @@ def test_truncated_and_lognormal_fits(spark):
     lognormal = np.maximum(1, np.round(rng.lognormal(2.0, 0.6, 3000))).astype(int)
     df = frame(spark, {1: heavy, 2: lognormal})
     fit = dist.power_law_fit(df)
-    tr = {r.period: r for r in dist.compare_truncated(df, fit).collect()}
-    ln = {r.period: r for r in dist.compare_lognormal(df, fit).collect()}
+    hist = dist.degree_counts(df)
+    tr = {r.period: r for r in dist.compare_truncated(hist, fit).collect()}
+    ln = {r.period: r for r in dist.compare_lognormal(hist, fit).collect()}
     # The truncated model nests the power law, so it fits at least as well.
     assert tr[1].r <= 1e-6 and tr[2].r <= 1e-6 and 0 <= tr[1].p <= 1
     # A lognormal sample is better described by the lognormal.
