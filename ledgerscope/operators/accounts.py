@@ -40,7 +40,7 @@ def known_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def account_vertices(accounts: DataFrame) -> DataFrame:
-    """Vertex table ``id, balance`` of non-baker accounts (stored balance, for reference only)."""
+    """Vertex table ``id, balance`` of non-baker accounts (the stored balance, shown for information)."""
     return non_baker_accounts(accounts).select("id", "balance")
 
 
