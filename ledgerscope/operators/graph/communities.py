@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.graph.build import graph_vertices
 from ledgerscope.operators.graph.iterate import materialize
 
 
@@ -17,16 +16,20 @@ def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
     label. A vertex takes its most voted label, ties to the smallest. Vote counts and the choice are
     aggregates with map-side partials, so a hub's votes never gather in one task before they are combined.
     """
-    live = materialize(edges.select("period", "src", "dst").distinct())
-    labels = graph_vertices(live).select("period", "id", F.col("id").alias("label"))
-    for _ in range(rounds):
-        to_dst = live.join(labels.select("period", F.col("id").alias("src"), "label"), ["period", "src"]).select(
-            "period", F.col("dst").alias("id"), "label"
+    collapsed = edges.select("period", "src", "dst").distinct()
+    # Each edge once per direction: a vote travels from ``voter`` to ``id``.
+    both_ways = materialize(
+        collapsed.select("period", F.col("src").alias("voter"), F.col("dst").alias("id")).unionByName(
+            collapsed.select("period", F.col("dst").alias("voter"), F.col("src").alias("id"))
         )
-        to_src = live.join(labels.select("period", F.col("id").alias("dst"), "label"), ["period", "dst"]).select(
-            "period", F.col("src").alias("id"), "label"
+    )
+    labels = both_ways.select("period", "id").distinct().withColumn("label", F.col("id"))
+    for _ in range(rounds):
+        votes = (
+            both_ways.join(labels.select("period", F.col("id").alias("voter"), "label"), ["period", "voter"])
+            .groupBy("period", "id", "label")
+            .agg(F.count(F.lit(1)).alias("n"))
         )
-        votes = to_dst.unionByName(to_src).groupBy("period", "id", "label").agg(F.count(F.lit(1)).alias("n"))
         labels = materialize(
             votes.groupBy("period", "id").agg(
                 F.min_by("label", F.struct((-F.col("n")).alias("neg_votes"), F.col("label"))).alias("label")

@@ -27,7 +27,9 @@ TRIM_PASSES = 3
 def _propagate(edges: DataFrame, labels: DataFrame, max_rounds: int, rounds: list[int]) -> DataFrame:
     """Min-label propagation of ``f`` along and ``b`` against edge direction, to a fixed point.
 
-    Edge messages are sent only from vertices whose labels changed in the previous round. Each round also
+    ``edges`` holds each edge once per direction (``sender, receiver, forward``): ``f`` travels along forward
+    rows and ``b`` along the reversed ones, so one join sends both. Edge messages are sent only from vertices
+    whose labels changed in the previous round. Each round also
     jumps pointers: a vertex's label is the id of a vertex that reaches it (or that it reaches), whose own
     label is then valid for it too, so chains converge in about log(length) rounds instead of length.
     """
@@ -35,13 +37,17 @@ def _propagate(edges: DataFrame, labels: DataFrame, max_rounds: int, rounds: lis
     while True:
         rounds[0] += 1
         check_round(rounds[0], max_rounds, "strongly connected components")
-        forward = edges.join(frontier.select("period", F.col("id").alias("src"), "f"), ["period", "src"]).select(
-            "period", F.col("dst").alias("id"), F.col("f").alias("mf"), F.lit(None).cast("bigint").alias("mb")
+        sent = edges.join(frontier.select("period", F.col("id").alias("sender"), "f", "b"), ["period", "sender"])
+        best = (
+            sent.select(
+                "period",
+                F.col("receiver").alias("id"),
+                F.when(F.col("forward"), F.col("f")).alias("mf"),
+                F.when(~F.col("forward"), F.col("b")).alias("mb"),
+            )
+            .groupBy("period", "id")
+            .agg(F.min("mf").alias("mf"), F.min("mb").alias("mb"))
         )
-        backward = edges.join(frontier.select("period", F.col("id").alias("dst"), "b"), ["period", "dst"]).select(
-            "period", F.col("src").alias("id"), F.lit(None).cast("bigint").alias("mf"), F.col("b").alias("mb")
-        )
-        best = forward.unionByName(backward).groupBy("period", "id").agg(F.min("mf").alias("mf"), F.min("mb").alias("mb"))
         via_f = labels.select("period", F.col("id").alias("f"), F.col("f").alias("jf"))
         via_b = labels.select("period", F.col("id").alias("b"), F.col("b").alias("jb"))
         jumped = labels.join(via_f, ["period", "f"], "left").join(via_b, ["period", "b"], "left")
@@ -102,7 +108,13 @@ def strong_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) ->
         if size == 0:
             break
         start = graph_vertices(live).select("period", "id", F.col("id").alias("f"), F.col("id").alias("b"))
-        labels = _propagate(live, start, max_rounds, rounds)
+        both_ways = materialize(
+            live.select("period", F.col("src").alias("sender"), F.col("dst").alias("receiver"), F.lit(True).alias("forward"))
+            .unionByName(
+                live.select("period", F.col("dst").alias("sender"), F.col("src").alias("receiver"), F.lit(False).alias("forward"))
+            )
+        )
+        labels = _propagate(both_ways, start, max_rounds, rounds)
         found.append(
             materialize(labels.where((F.col("f") == F.col("b")) & (F.col("f") != F.col("id"))).select(
                 "period", "id", F.col("f").alias("component")
