@@ -21,6 +21,9 @@ from ledgerscope.functions.special import erfc, hurwitz_zeta
 # Candidates whose KS distances differ by less than this count as equally good; the smaller xmin wins.
 KS_TOLERANCE = 1e-9
 
+# Distinct tail values per slice of the KS evaluation of one week.
+TAIL_SLICE = 256
+
 # Exact terms of the truncated power law's normalising sum before the integral takes over.
 HEAD_TERMS = 200
 
@@ -58,8 +61,16 @@ def power_law_fit_counts(hist: DataFrame) -> DataFrame:
         (F.lit(1.0) + F.col("n_ge") / (F.col("l_ge") - F.col("n_ge") * F.log(F.col("x") - 0.5))).alias("alpha"),
     )
     cand = cand.withColumn("z_min", hurwitz_zeta(F.col("alpha"), F.col("xmin")))
-    tail = hist.select("period", "x", F.col("n_ge").alias("n_ge_x"))
-    gaps = cand.join(tail, "period").where(F.col("x") >= F.col("xmin"))
+    # A week with D distinct values needs D^2 / 2 gap evaluations (at most about twice its edges, since the
+    # distinct degrees sum to at most 2E). Tail values are hashed into slices of about TAIL_SLICE values and
+    # candidates are repeated per slice, so a large week is spread over many tasks instead of one.
+    slices = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(TAIL_SLICE))).cast("int")
+    per_week = hist.groupBy("period").agg(F.count(F.lit(1)).alias("d")).select("period", slices.alias("slices"))
+    tail = hist.join(per_week, "period").select(
+        "period", "x", F.col("n_ge").alias("n_ge_x"), F.pmod(F.xxhash64("x"), F.col("slices")).cast("int").alias("slice")
+    )
+    cand = cand.join(per_week, "period").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    gaps = cand.join(tail, ["period", "slice"]).where(F.col("x") >= F.col("xmin"))
     empirical = (F.col("n") - F.col("n_ge_x")) / F.col("n")
     model = F.lit(1.0) - hurwitz_zeta(F.col("alpha"), F.col("x")) / F.col("z_min")
     ks = (

@@ -124,3 +124,14 @@ def test_screen_and_summary(spark):
     s = dist.alpha_summary(fits).collect()[0]
     assert (s.min_alpha, s.max_alpha) == (1.0, 10.0)
     assert s.p10 == pytest.approx(1.9) and s.p30 == pytest.approx(3.7) and s.median == pytest.approx(5.5)
+
+
+def test_sliced_evaluation_equals_single_slice(spark, monkeypatch):
+    rng = np.random.default_rng(17)
+    # Over 256 distinct values in one week, so the gap evaluation is split into several slices.
+    values = list(range(1, 700)) + list(rng.zipf(1.8, 3000))
+    df = frame(spark, {1: [v for v in values if v < 10_000], 2: [1, 2, 2, 3, 7]})
+    sliced = sorted(tuple(r) for r in dist.power_law_fit(df).collect())
+    monkeypatch.setattr(dist, "TAIL_SLICE", 1_000_000)
+    single = sorted(tuple(r) for r in dist.power_law_fit(df).collect())
+    assert sliced == single
