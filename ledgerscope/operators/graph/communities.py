@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.graph.iterate import materialize
+from ledgerscope.sources.storage import remove_written
 
 
 def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
@@ -24,6 +25,7 @@ def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
         )
     )
     labels = both_ways.select("period", "id").distinct().withColumn("label", F.col("id"))
+    previous = None
     for _ in range(rounds):
         votes = (
             both_ways.join(labels.select("period", F.col("id").alias("voter"), "label"), ["period", "voter"])
@@ -35,6 +37,9 @@ def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
                 F.min_by("label", F.struct((-F.col("n")).alias("neg_votes"), F.col("label"))).alias("label")
             )
         )
+        remove_written(previous)
+        previous = labels
+    remove_written(both_ways)
     return labels
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.operators.graph.build import graph_vertices
 from ledgerscope.operators.graph.iterate import DEFAULT_MAX_ROUNDS, check_round, materialize, materialize_counting
+from ledgerscope.sources.storage import remove_written
 
 # Trimming passes per phase: each drops edges from vertices without in-edges and into vertices without
 # out-edges. Such vertices are components of their own, and removing them keeps their labels from masking
@@ -34,6 +35,7 @@ def _propagate(edges: DataFrame, labels: DataFrame, max_rounds: int, rounds: lis
     label is then valid for it too, so chains converge in about log(length) rounds instead of length.
     """
     frontier = labels
+    previous = None
     while True:
         rounds[0] += 1
         check_round(rounds[0], max_rounds, "strongly connected components")
@@ -59,10 +61,12 @@ def _propagate(edges: DataFrame, labels: DataFrame, max_rounds: int, rounds: lis
             ((F.least("mf", "jf") < F.col("f")) | (F.least("mb", "jb") < F.col("b"))).alias("changed"),
         )
         updated, changed = materialize_counting(updated, F.col("changed"))
+        remove_written(previous)
+        previous = updated
         frontier = updated.where(F.col("changed"))
         labels = updated.select("period", "id", "f", "b")
         if changed == 0:
-            return labels
+            return updated
 
 
 def _trim_once(edges: DataFrame) -> DataFrame:
@@ -83,8 +87,11 @@ def _trim_once(edges: DataFrame) -> DataFrame:
 
 def _trim(edges: DataFrame, size: int) -> tuple[DataFrame, int]:
     """Up to ``TRIM_PASSES`` trimming passes, each written once; stops early when a pass removes nothing."""
+    made = None
     for _ in range(TRIM_PASSES):
         trimmed, remaining = materialize_counting(_trim_once(edges), F.lit(True))
+        remove_written(made)
+        made = trimmed
         if remaining == size:
             return trimmed, remaining
         edges, size = trimmed, remaining
@@ -104,8 +111,11 @@ def strong_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) ->
     found: list[DataFrame] = []
     rounds = [0]
     while True:
+        phase_input = live
         live, size = _trim(live, size)
+        remove_written(phase_input)
         if size == 0:
+            remove_written(live)
             break
         start = graph_vertices(live).select("period", "id", F.col("id").alias("f"), F.col("id").alias("b"))
         both_ways = materialize(
@@ -114,7 +124,8 @@ def strong_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) ->
                 live.select("period", F.col("dst").alias("sender"), F.col("src").alias("receiver"), F.lit(False).alias("forward"))
             )
         )
-        labels = _propagate(both_ways, start, max_rounds, rounds)
+        final = _propagate(both_ways, start, max_rounds, rounds)
+        labels = final.select("period", "id", "f", "b")
         found.append(
             materialize(labels.where((F.col("f") == F.col("b")) & (F.col("f") != F.col("id"))).select(
                 "period", "id", F.col("f").alias("component")
@@ -123,13 +134,16 @@ def strong_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) ->
         open_ = labels.where(F.col("f") != F.col("b"))
         src_side = open_.select("period", F.col("id").alias("src"), F.col("f").alias("sf"), F.col("b").alias("sb"))
         dst_side = open_.select("period", F.col("id").alias("dst"), F.col("f").alias("df"), F.col("b").alias("db"))
+        trimmed = live
         live, size = materialize_counting(
-            live.join(src_side, ["period", "src"])
+            trimmed.join(src_side, ["period", "src"])
             .join(dst_side, ["period", "dst"])
             .where((F.col("sf") == F.col("df")) & (F.col("sb") == F.col("db")))
             .select("period", "src", "dst"),
             F.lit(True),
         )
+        for used in (final, both_ways, trimmed):
+            remove_written(used)
     if not found:
         return vertices.select("period", "id", F.col("id").alias("component"))
     merged = reduce(DataFrame.unionByName, found)

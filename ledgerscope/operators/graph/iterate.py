@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerscope.sources.storage import fresh_path
+from ledgerscope.sources.storage import fresh_path, written
 from ledgerscope.sources.storage import materialize as storage_materialize
 
 # Rounds after which an iterative job stops with an error instead of looping forever.
@@ -40,4 +40,4 @@ def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, i
     spark = df.sparkSession
     path = fresh_path(spark, "round")
     df.observe(observation, F.count_if(condition).alias("n")).write.parquet(path)
-    return spark.read.parquet(path), int(observation.get["n"])
+    return written(spark, path), int(observation.get["n"])

@@ -43,4 +43,23 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return written(spark, path)
+
+
+def written(spark: SparkSession, path: str) -> DataFrame:
+    """Read back a table this job just wrote, remembering where it lives so :func:`remove_written` can
+    delete it once it is superseded."""
+    table = spark.read.parquet(path)
+    table._written_path = path
+    return table
+
+
+def remove_written(table: DataFrame) -> None:
+    """Delete a table made by :func:`materialize` in this run; anything else is left alone."""
+    path = getattr(table, "_written_path", None)
+    if path is None:
+        return
+    spark = table.sparkSession
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
