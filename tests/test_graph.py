@@ -98,3 +98,21 @@ def test_sample_is_deterministic(spark, worked):
     a = rows(build.sample_edges(big))
     b = rows(build.sample_edges(big.repartition(7)))
     assert a == b and 300 < len(a) < 500
+
+
+def test_small_helpers(spark, worked):
+    from ledgerscope.operators import accounts, reports
+
+    vertices = spark.createDataFrame([(7, 1), (7, 6), (7, 9), (8, 1)], "period int, id bigint")
+    kept = sorted((r.period, r.id) for r in build.drop_isolated(vertices, worked).collect())
+    assert kept == [(7, 1), (7, 6)]
+    bakers = spark.createDataFrame([(1,), (1,), (2,)], "id bigint")
+    others = spark.createDataFrame([(2,), (3,)], "id bigint")
+    assert sorted(r.id for r in accounts.all_account_ids(bakers, others).collect()) == [1, 2, 2, 3]
+    a = spark.createDataFrame([(1, 0.5), (2, 0.7)], "period int, x double")
+    b = spark.createDataFrame([(2, 9)], "period int, y int")
+    assert [tuple(r) for r in reports.align_metrics(a, b).collect()] == [(2, 0.7, 9)]
+    stacked = reports.compare_chains({"ledger": a, "peer": a.where("period = 1")})
+    assert sorted(tuple(r) for r in stacked.collect()) == [("ledger", 1, 0.5), ("ledger", 2, 0.7), ("peer", 1, 0.5)]
+    shares = spark.createDataFrame([(3, 4), (1, 0)], "p long, w long").select(reports.share("p", "w", 100.0).alias("s"))
+    assert [r.s for r in shares.collect()] == [75.0, None]
