@@ -22,25 +22,45 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, pattern: str
     return reader.parquet(folder)
 
 
-def watch_operations(feed: DataFrame, watched: DataFrame, types: Iterable[str]) -> DataFrame:
+def watch_operations(
+    feed: DataFrame, watched: DataFrame, types: Iterable[str], redelivery_within: str | None = None
+) -> DataFrame:
     """Operations of the chosen types whose sender or target is a watched address, one row per ``op_id``.
 
     ``watched`` is a small static table with an ``address`` column. Each operation is split into its two
-    address legs and semi-joined with it, so the match is an equi-join, and a repeated ``op_id`` is dropped
-    by streaming de-duplication (its state holds only the ids of matching operations).
+    address legs and semi-joined with it, so the match is an equi-join. A repeated ``op_id`` is dropped by
+    streaming de-duplication, whose state holds the ids of matching operations only. By default that state is
+    kept forever, which is exact for any redelivery delay; with ``redelivery_within`` (for example
+    ``"6 hours"``) ids are forgotten once the watermark on ``received_at`` passes them, which bounds the state
+    but is exact only for redeliveries that arrive within that delay.
     """
     typed = feed.where(F.col("op_type").isin(list(types)))
     legs = typed.withColumn("address", F.explode(F.array("sender_address", "target_address")))
     matched = legs.join(watched.select("address").distinct(), "address", "left_semi").drop("address")
-    return matched.dropDuplicates(["op_id"])
+    if redelivery_within is None:
+        return matched.dropDuplicates(["op_id"])
+    # Watermarks need an instant; read the arrival wall clock as UTC, independent of the session time zone.
+    arrival = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at))")
+    return (
+        matched.withColumn("arrival", arrival)
+        .withWatermark("arrival", redelivery_within)
+        .dropDuplicatesWithinWatermark(["op_id"])
+        .drop("arrival")
+    )
 
 
 def start_watch(
-    feed: DataFrame, watched: DataFrame, types: Iterable[str], output: str, checkpoint: str, once: bool = True
+    feed: DataFrame,
+    watched: DataFrame,
+    types: Iterable[str],
+    output: str,
+    checkpoint: str,
+    once: bool = True,
+    redelivery_within: str | None = None,
 ) -> StreamingQuery:
     """Append watched operations to the Parquet table ``output``; exactly once through ``checkpoint``."""
     writer = (
-        watch_operations(feed, watched, types)
+        watch_operations(feed, watched, types, redelivery_within)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)

@@ -80,3 +80,23 @@ def test_reorganised_level_takes_latest_arrival(spark):
     )
     got = feeds.chain_head(df).collect()
     assert got[0].level == 10 and got[0].block_hash == "late"
+
+
+def test_watch_with_bounded_state(spark, sf001, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    land_in_two(f"{sf001}/operation_feed.parquet", landing, "operation_feed")()
+    pq.write_table(pq.read_table(f"{sf001}/operation_feed.parquet").slice(0, 100), landing / "operation_feed-0.parquet")
+    accounts = spark.read.parquet(f"{sf001}/account_export.parquet")
+    watched = accounts.where("id = 5001").select(F.trim("address").alias("address"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = feeds.read_feed(spark, str(landing), OPERATION_FEED_SCHEMA)
+    feeds.start_watch(stream, watched, ["transaction"], out, ck, redelivery_within="3650 days").awaitTermination()
+    got = spark.read.schema(OPERATION_FEED_SCHEMA).parquet(out)
+    address = watched.first().address
+    batch = (
+        spark.read.parquet(f"{sf001}/operation_feed.parquet")
+        .where((F.col("op_type") == "transaction") & ((F.col("sender_address") == address) | (F.col("target_address") == address)))
+        .distinct()
+    )
+    assert got.count() > 0 and rows(got) == rows(batch)
