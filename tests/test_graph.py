@@ -116,3 +116,8 @@ def test_small_helpers(spark, worked):
     assert sorted(tuple(r) for r in stacked.collect()) == [("ledger", 1, 0.5), ("ledger", 2, 0.7), ("peer", 1, 0.5)]
     shares = spark.createDataFrame([(3, 4), (1, 0)], "p long, w long").select(reports.share("p", "w", 100.0).alias("s"))
     assert [r.s for r in shares.collect()] == [75.0, None]
+
+
+def test_reachable_accounts(spark):
+    d = spark.createDataFrame([(1, 1, 0), (1, 2, None), (1, 3, 4)], "period int, id bigint, distance int")
+    assert sorted(r.id for r in paths.reachable_accounts(d).collect()) == [1, 3]
