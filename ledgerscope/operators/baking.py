@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.time import period_of
+from ledgerscope.operators.inequality import value_bucket
 from ledgerscope.sources.schemas import BAKER_CYCLE_COLUMNS
 
 
@@ -31,6 +34,48 @@ def nakamoto_index(total_bakers) -> "F.Column":
     return F.floor(col / 3).cast("bigint")
 
 
+def stake_nakamoto(rows: DataFrame, value: str = "staking_balance", by: Sequence[str] = ("cycle",), parts: int = 3) -> DataFrame:
+    """Per group: the fewest holders whose combined ``value`` exceeds ``1/parts`` of the group's total.
+
+    The stake-weighted Nakamoto coefficient (with ``parts = 3``, the bakers that together could stall
+    consensus). Returns ``*by, bakers, total_stake, stake_nakamoto`` over positive values only.
+
+    Exact and without ordering a whole group in one task. Holders sorted by value, largest first, are counted
+    while the stake strictly ahead of them is at most ``total / parts``. For a run of ``c`` equal values ``x``
+    with ``G`` ahead of the run, that is ``min(c, (total - parts*G) div (parts*x) + 1)`` holders (none when
+    ``parts*G > total``). ``G`` is the sum of larger log-scale buckets (a small per-group table) plus the sum
+    of larger values inside the own bucket (a window over one bucket). Sums are exact integers.
+    """
+    by = list(by)
+    x = F.col(value).cast("decimal(38,0)")
+    hist = (
+        rows.where(F.col(value) > 0)
+        .groupBy(*by, x.alias("x"))
+        .agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("w", F.col("x") * F.col("c"))
+        .withColumn("bucket", value_bucket(F.col("x").cast("double")))
+    )
+    larger_inside = Window.partitionBy(*by, "bucket").orderBy(F.desc("x")).rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("ahead_inside", F.coalesce(F.sum("w").over(larger_inside), F.lit(0)))
+    per_bucket = hist.groupBy(*by, "bucket").agg(F.sum("w").alias("bw"))
+    larger_buckets = Window.partitionBy(*by).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(
+        *by,
+        "bucket",
+        F.coalesce(F.sum("bw").over(larger_buckets), F.lit(0)).alias("ahead_buckets"),
+        F.sum("bw").over(Window.partitionBy(*by)).alias("total"),
+    )
+    slack = F.col("total") - F.lit(parts) * (F.col("ahead_buckets") + F.col("ahead_inside"))
+    step = F.lit(parts) * F.col("x")
+    ranked = hist.join(per_bucket, [*by, "bucket"]).select(*by, "c", "total", slack.alias("slack"), step.alias("step"))
+    counted = F.when(F.col("slack") >= 0, F.least(F.col("c"), F.expr("slack div step") + 1)).otherwise(F.lit(0))
+    return ranked.groupBy(*by).agg(
+        F.sum("c").cast("bigint").alias("bakers"),
+        F.first("total").cast("decimal(38,0)").alias("total_stake"),
+        F.sum(counted).cast("bigint").alias("stake_nakamoto"),
+    )
+
+
 def with_nakamoto_index(cycles: DataFrame) -> DataFrame:
     return cycles.withColumn("nakamoto_index", nakamoto_index("total_bakers"))
 

@@ -63,3 +63,10 @@ def entity_summary(labels: DataFrame, vertices: DataFrame | None = None) -> Data
         "total_labels",
         "total_vertices",
     )
+
+
+def entity_size_distribution(labels: DataFrame) -> DataFrame:
+    """Per week and entity size: ``entities`` with that many addresses. Both counts are aggregates with
+    map-side partials, so a giant entity costs one row per task, not one task."""
+    sizes = labels.groupBy("period", "label").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
+    return sizes.groupBy("period", "size").agg(F.count(F.lit(1)).cast("bigint").alias("entities"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscope.functions.time import period_of
 from ledgerscope.operators import baking
 from ledgerscope.operators import transactions as tx
 from ledgerscope.operators.inequality import gini
@@ -61,6 +62,28 @@ CYCLE_NAKAMOTO_INDEX_SQL = """
 SELECT *, CAST(floor(total_bakers / 3) AS BIGINT) AS nakamoto_index FROM cycle_export
 """
 
+# Stake-weighted Nakamoto coefficient by its definition: bakers ordered by stake, largest first, counted while
+# the stake strictly ahead of them is at most a third of the cycle's total.
+CYCLE_STAKE_NAKAMOTO_SQL = """
+WITH s AS (SELECT cycle, CAST(staking_balance AS HUGEINT) AS x FROM baker_cycle_export WHERE staking_balance > 0),
+r AS (SELECT cycle, x, sum(x) OVER (PARTITION BY cycle) AS total,
+             coalesce(sum(x) OVER (PARTITION BY cycle ORDER BY x DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ahead
+      FROM s),
+k AS (SELECT cycle, count(*) AS bakers, max(total) AS total_stake,
+             count(CASE WHEN 3 * ahead <= total THEN 1 END) AS stake_nakamoto FROM r GROUP BY cycle)
+SELECT k.cycle, CAST(k.bakers AS BIGINT) AS bakers, CAST(k.total_stake AS DECIMAL(38,0)) AS total_stake,
+       CAST(k.stake_nakamoto AS BIGINT) AS stake_nakamoto, CAST(floor(c.total_bakers / 3) AS BIGINT) AS nakamoto_index
+FROM k LEFT JOIN cycle_export c USING (cycle)
+"""
+
+WEEKLY_STAKE_NAKAMOTO_SQL = f"""
+SELECT CAST(isoyear(t.first_ts) * 100 + week(t.first_ts) AS INTEGER) AS period, CAST(count(*) AS BIGINT) AS cycles,
+       CAST(round(CAST(avg(k.stake_nakamoto) AS DECIMAL(38,10)), 3) AS DOUBLE) AS avg_stake_nakamoto,
+       CAST(round(CAST(avg(t.nakamoto_index) AS DECIMAL(38,10)), 3) AS DOUBLE) AS avg_nakamoto_index
+FROM ({CYCLE_TIMESTAMPS_SQL}) t LEFT JOIN ({CYCLE_STAKE_NAKAMOTO_SQL}) k USING (cycle)
+GROUP BY 1
+"""
+
 TIMED_CYCLE_COLUMNS = ["cycle", "first_level", "last_level", "total_bakers", "nakamoto_index", "first_ts", "last_ts"]
 
 
@@ -110,3 +133,31 @@ def cycle_stake_gini(spark: SparkSession, root: str) -> DataFrame:
     """Per cycle, Gini of bakers' positive staking balances."""
     rows = Ledger(spark, root).table("baker_cycle_export").select("cycle", "staking_balance")
     return gini(rows, "staking_balance", by=["cycle"], count_name="bakers")
+
+
+def cycle_stake_nakamoto(spark: SparkSession, root: str) -> DataFrame:
+    """Per cycle, the stake-weighted Nakamoto coefficient beside the head-count index.
+
+    ``stake_nakamoto`` is the fewest bakers holding more than a third of the cycle's positive staking balance;
+    ``nakamoto_index`` is a third of the cycle's baker count, which ignores how stake is spread.
+    """
+    led = Ledger(spark, root)
+    stake = baking.stake_nakamoto(led.table("baker_cycle_export").select("cycle", "staking_balance"))
+    head_count = baking.with_nakamoto_index(led.table("cycle_export")).select("cycle", "nakamoto_index")
+    return stake.join(head_count, "cycle", "left")
+
+
+def weekly_stake_nakamoto(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, cycles starting in it and their mean stake-weighted and head-count Nakamoto indexes (3 decimals)."""
+    led = Ledger(spark, root)
+    stake = baking.stake_nakamoto(led.table("baker_cycle_export").select("cycle", "staking_balance"))
+    timed = compute_cycle_timestamps(spark, root).select("cycle", "first_ts", "nakamoto_index")
+    return (
+        timed.join(stake.select("cycle", "stake_nakamoto"), "cycle", "left")
+        .groupBy(period_of("first_ts").alias("period"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("cycles"),
+            F.round(F.avg("stake_nakamoto"), 3).alias("avg_stake_nakamoto"),
+            F.round(F.avg("nakamoto_index"), 3).alias("avg_nakamoto_index"),
+        )
+    )

@@ -165,6 +165,11 @@ SELECT period, CAST(max(size) AS BIGINT) AS max_count_entity, sum(size) / count(
 FROM sizes GROUP BY period
 """
 
+ENTITY_SIZE_DISTRIBUTION_SQL = _label_rounds_sql(FEE_GRAPH_SQL, 5) + """,
+sizes AS (SELECT period, label, count(*) AS size FROM l5 GROUP BY ALL)
+SELECT period, CAST(size AS BIGINT) AS size, CAST(count(*) AS BIGINT) AS entities FROM sizes GROUP BY ALL
+"""
+
 SCC_SHARE_SERIES_SQL = f"""
 SELECT s.period, CASE WHEN s.total_vertices <> 0 THEN 100.0 * s.max_count / s.total_vertices END AS scc_share,
        CASE WHEN e.total_vertices <> 0 THEN 100.0 * e.max_count_entity / e.total_vertices END AS entity_share
@@ -241,6 +246,11 @@ def weekly_entity_labels(spark: SparkSession, root: str) -> DataFrame:
     return communities.label_propagation(Ledger(spark, root).fee_graph(), rounds=5)
 
 
+def entity_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, how many entities (label-propagation communities of the fee graph) have each size."""
+    return communities.entity_size_distribution(weekly_entity_labels(spark, root))
+
+
 def compute_entities(led: Ledger, edges: DataFrame) -> DataFrame:
     labels = communities.label_propagation(edges, rounds=5)
     counted = labels.join(counted_accounts(led), "id", "left_semi").select("period", "id")

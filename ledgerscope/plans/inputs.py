@@ -58,6 +58,25 @@ class Ledger:
         """Collapsed value graph: distinct ``period, src, dst`` of value transfers."""
         return self.transfers().select("period", "src", "dst").distinct()
 
+    def peer_transfers(self) -> DataFrame:
+        """Successful value transfers of the peer chain ``period, tx_id, src, dst, amount`` (wei), a repeated
+        hash once. Copies of a hash are identical rows, so filtering before de-duplicating keeps the result and
+        shuffles fewer rows."""
+        peer = self.table("peer_transfers").where(
+            (F.col("status") == 1)
+            & F.col("to_id").isNotNull()
+            & F.col("ts").isNotNull()
+            & F.col("value_wei").isNotNull()
+            & (F.col("value_wei") != 0)
+        )
+        return peer.select("tx_hash", "ts", "from_id", "to_id", "value_wei").dropDuplicates(["tx_hash"]).select(
+            period_of("ts").alias("period"),
+            F.col("tx_hash").alias("tx_id"),
+            F.col("from_id").alias("src"),
+            F.col("to_id").alias("dst"),
+            F.col("value_wei").alias("amount"),
+        )
+
     def peer_graph(self) -> DataFrame:
         """Collapsed weekly transfer graph of the peer chain: any status and value, a repeated hash once."""
         peer = self.table("peer_transfers").select("tx_hash", "ts", "from_id", "to_id").dropDuplicates(["tx_hash"])
@@ -98,9 +117,22 @@ SELECT period, tx_id, sender_id AS src, target_id AS dst, CAST(amount AS HUGEINT
 FROM ({STAMPED_SQL}) s WHERE target_id IS NOT NULL AND amount IS NOT NULL AND amount <> 0
 """
 
+PEER_VALUE_TRANSFERS_SQL = """
+SELECT CAST(isoyear(ts) * 100 + week(ts) AS INTEGER) AS period, tx_hash AS tx_id, from_id AS src, to_id AS dst,
+       CAST(value_wei AS HUGEINT) AS amount
+FROM (SELECT DISTINCT tx_hash, ts, from_id, to_id, value_wei, status FROM peer_transfers) p
+WHERE status = 1 AND to_id IS NOT NULL AND ts IS NOT NULL AND value_wei IS NOT NULL AND value_wei <> 0
+"""
+
+
+def node_wealth_sql(transfers_sql: str) -> str:
+    """Per observed week and account seen so far: cumulative debit, credit and balance of the given transfers."""
+    return NODE_WEALTH_TEMPLATE.replace("{transfers}", transfers_sql)
+
+
 # Positive cumulative balances per observed week: running sums per account, carried forward with an as-of join.
-NODE_WEALTH_SQL = f"""
-WITH transfers AS ({VALUE_TRANSFERS_SQL}),
+NODE_WEALTH_TEMPLATE = """
+WITH transfers AS ({transfers}),
 periods AS (SELECT DISTINCT period FROM transfers),
 legs AS (SELECT period, src AS id, amount AS debit, 0 AS credit FROM transfers
          UNION ALL SELECT period, dst AS id, 0, amount FROM transfers),
@@ -112,3 +144,5 @@ grid AS (SELECT p.period, a.id FROM periods p
 SELECT g.period, g.id, r.debit, r.credit, r.credit - r.debit AS balance
 FROM grid g ASOF JOIN running r ON g.id = r.id AND g.period >= r.period
 """
+
+NODE_WEALTH_SQL = node_wealth_sql(VALUE_TRANSFERS_SQL)

@@ -98,3 +98,18 @@ def test_odd_tables_run(spark, data_dir):
     assert g and all(0 <= r.gini < 1 for r in g)
     size = graphs.weekly_graph_size(spark, odd).collect()
     assert all(abs(r.avg_degree - 2 * r.edges / r.vertices) < 1e-9 for r in size)
+
+
+def test_odd_tables_match_statements(spark, data_dir):
+    """Stake concentration and peer wealth over the copy with nulls and repeats equal their statements."""
+    from ledgerscope.plans import baking, wealth
+    from tests.conftest import duck, duck_rows, rows
+
+    odd = data_dir.rstrip("/") + "/odd"
+    con = duck(odd)
+    for query, sql in [
+        (baking.cycle_stake_nakamoto, baking.CYCLE_STAKE_NAKAMOTO_SQL),
+        (baking.weekly_stake_nakamoto, baking.WEEKLY_STAKE_NAKAMOTO_SQL),
+        (wealth.peer_weekly_wealth_gini, wealth.PEER_WEEKLY_WEALTH_GINI_SQL),
+    ]:
+        assert rows(query(spark, odd)) == duck_rows(con, sql)
