@@ -1,7 +1,11 @@
 """Distances to active bakers against a plain-Python breadth-first search."""
 
+import math
+import random
 from collections import defaultdict, deque
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerscope.plans import distances
@@ -89,3 +93,45 @@ def test_wealth_by_distance_and_normalised_values(spark, sf0001):
     for key, (mean, n) in want.items():
         assert got[key][1] == n
         assert (mean is None and got[key][0] is None) or abs(got[key][0] - mean) < 1e-12
+
+
+def direct_percentile(vals, p):
+    vals = sorted(vals)
+    pos = p * (len(vals) - 1)
+    lo, hi = math.floor(pos), math.ceil(pos)
+    return vals[lo] + (pos - lo) * (vals[hi] - vals[lo])
+
+
+def test_exact_percentiles_match_direct_interpolation(spark):
+    from ledgerscope.operators.reports import exact_percentiles
+
+    rng = random.Random(3)
+    groups = {
+        1: [0.5],
+        2: [0.0, 0.0, 0.0, 1.0],
+        3: [-2.5, -1e-9, 0.0, 3.0, 3.0, 3.0, 7.25, None],
+        4: [rng.lognormvariate(0, 3) for _ in range(500)] + [1.0] * 40,
+        5: [rng.random() for _ in range(1000)],
+    }
+    data = [(g, v) for g, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(data, "g INT, v DOUBLE")
+    probs = [0.0, 0.025, 0.5, 0.975, 1.0]
+    got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in exact_percentiles(df, ["g"], "v", probs).collect()}
+    spark_q = {
+        r.g: list(r.q)
+        for r in df.groupBy("g").agg(F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()
+    }
+    for g, vals in groups.items():
+        present = [v for v in vals if v is not None]
+        for i, p in enumerate(probs):
+            want = direct_percentile(present, p)
+            assert got[g][i] == pytest.approx(want, rel=1e-12, abs=1e-15)
+            assert got[g][i] == pytest.approx(spark_q[g][i], rel=1e-12, abs=1e-15)
+
+
+def test_distance_band_percentiles_are_exact(spark, sf0001):
+    rows = distances.compute_distance_wealth(spark, sf0001).collect()
+    for r in distances.wealth_by_distance_bands(spark, sf0001).collect():
+        vals = [x.norm_balance for x in rows if x.distance == r.distance and x.norm_balance is not None]
+        assert r.p2_5 == pytest.approx(direct_percentile(vals, 0.025), abs=1e-12)
+        assert r.p97_5 == pytest.approx(direct_percentile(vals, 0.975), abs=1e-12)
