@@ -200,8 +200,8 @@ def encode(text: Column, tokenizer: Tokenizer) -> Column:
 
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = shared()
-        for batch in batches:
-            yield pd.Series([ids for texts in portions(batch) for ids in own.encode(texts)], dtype=object)
+        for texts in portions(t for batch in batches for t in batch):  # results needn't keep the batches
+            yield pd.Series(own.encode(texts), dtype=object)
 
     return F.pandas_udf(compute, "array<int>")(text)
 

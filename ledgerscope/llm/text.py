@@ -17,7 +17,7 @@ class WordCache:
     full it starts anew, which bounds memory and changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], limit: int = 150_000):
         self.compute, self.limit, self.known = compute, limit, {}
 
     def join_all(self, texts: list[list[bytes]]) -> list[bytes]:
@@ -31,7 +31,7 @@ class WordCache:
         return [b"".join([known[w] for w in tokens]) for tokens in texts]
 
 
-def portions(texts: Iterable[str | None], chars: int = 1_000_000) -> Iterator[list[str | None]]:
+def portions(texts: Iterable[str | None], chars: int = 400_000) -> Iterator[list[str | None]]:
     """Runs of texts, in order, that end when they reach ``chars`` characters, to bound what is held at once."""
     run, size = [], 0
     for text in texts:
