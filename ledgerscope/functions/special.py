@@ -18,22 +18,24 @@ ZETA_TERMS = 20
 ship_by_value(__name__)
 
 
-def hurwitz_zeta(s: Column, q: Column) -> Column:
-    """Hurwitz zeta ``sum_{j>=0} (q + j)^-s`` for ``s > 1``, ``q > 0``.
+def scaled_zeta(s: Column, q: Column, at: Column) -> Column:
+    """Hurwitz zeta times ``at^s``: ``sum_{j>=0} ((q + j) / at)^-s`` for ``s > 1``, ``q > 0``.
+
+    With ``at`` near ``q`` the leading term is near 1, so steep exponents don't underflow.
 
     Twenty explicit terms, then the Euler-Maclaurin tail at ``M = q + 20`` (integral, half term and two
     derivative corrections); the error is far below 1e-10 for the exponents and cut-offs of degree fits.
     """
     total = None
     for j in range(ZETA_TERMS):
-        term = F.pow(q + F.lit(float(j)), -s)
+        term = F.pow((q + F.lit(float(j))) / at, -s)
         total = term if total is None else total + term
     m = q + F.lit(float(ZETA_TERMS))
-    tail = (
-        F.pow(m, F.lit(1.0) - s) / (s - F.lit(1.0))
-        + F.pow(m, -s) / F.lit(2.0)
-        + s * F.pow(m, -s - F.lit(1.0)) / F.lit(12.0)
-        - s * (s + F.lit(1.0)) * (s + F.lit(2.0)) * F.pow(m, -s - F.lit(3.0)) / F.lit(720.0)
+    tail = F.pow(m / at, -s) * (
+        m / (s - F.lit(1.0))
+        + F.lit(0.5)
+        + s / (F.lit(12.0) * m)
+        - s * (s + F.lit(1.0)) * (s + F.lit(2.0)) / (F.lit(720.0) * m * m * m)
     )
     return total + tail
 

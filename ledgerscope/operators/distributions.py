@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.shipping import ship_by_value
-from ledgerscope.functions.special import erfc, hurwitz_zeta
+from ledgerscope.functions.special import erfc, scaled_zeta
 
 # Candidates whose KS distances differ by less than this count as equally good; the smaller xmin wins.
 KS_TOLERANCE = 1e-9
@@ -27,6 +27,9 @@ TAIL_SLICE = 256
 # Exact terms of the truncated power law's normalising sum before the integral takes over.
 HEAD_TERMS = 200
 
+# A search settles in a few hundred steps; one that needs this many never will, and is an error.
+SEARCH_STEPS = 100_000
+
 ship_by_value(__name__)
 
 
@@ -60,7 +63,7 @@ def power_law_fit_counts(hist: DataFrame) -> DataFrame:
         F.col("n_ge").alias("n"),
         (F.lit(1.0) + F.col("n_ge") / (F.col("l_ge") - F.col("n_ge") * F.log(F.col("x") - 0.5))).alias("alpha"),
     )
-    cand = cand.withColumn("z_min", hurwitz_zeta(F.col("alpha"), F.col("xmin")))
+    cand = cand.withColumn("z_min", scaled_zeta(F.col("alpha"), F.col("xmin"), F.col("xmin")))
     # A week with D distinct values needs D^2 / 2 gap evaluations (at most about twice its edges, since the
     # distinct degrees sum to at most 2E). Tail values are hashed into slices of about TAIL_SLICE values and
     # candidates are repeated per slice, so a large week is spread over many tasks instead of one.
@@ -72,7 +75,7 @@ def power_law_fit_counts(hist: DataFrame) -> DataFrame:
     cand = cand.join(per_week, "period").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     gaps = cand.join(tail, ["period", "slice"]).where(F.col("x") >= F.col("xmin"))
     empirical = (F.col("n") - F.col("n_ge_x")) / F.col("n")
-    model = F.lit(1.0) - hurwitz_zeta(F.col("alpha"), F.col("x")) / F.col("z_min")
+    model = F.lit(1.0) - scaled_zeta(F.col("alpha"), F.col("x"), F.col("xmin")) / F.col("z_min")
     ks = (
         gaps.withColumn("gap", F.abs(empirical - model))
         .groupBy("period", "xmin", "alpha", "n")
@@ -109,7 +112,7 @@ def compare_exponential(hist: DataFrame, fit: DataFrame) -> DataFrame:
     week = Window.partitionBy("period")
     tail = tail.withColumn("n", F.sum("c").over(week)).withColumn("mean", F.sum(F.col("c") * F.col("x")).over(week) / F.col("n"))
     lam = F.log(F.lit(1.0) + F.lit(1.0) / (F.col("mean") - F.col("xmin")))
-    ln_pl = -F.col("alpha") * F.log("x") - F.log(hurwitz_zeta(F.col("alpha"), F.col("xmin")))
+    ln_pl = -F.col("alpha") * F.log(F.col("x") / F.col("xmin")) - F.log(scaled_zeta(F.col("alpha"), F.col("xmin"), F.col("xmin")))
     ln_exp = F.log(F.lit(1.0) - F.exp(-F.col("lam"))) - F.col("lam") * (F.col("x") - F.col("xmin"))
     pointwise = tail.where(F.col("mean") > F.col("xmin")).withColumn("lam", lam).withColumn("l", ln_pl - ln_exp)
     pointwise = pointwise.withColumn("l_mean", F.sum(F.col("c") * F.col("l")).over(week) / F.col("n"))
@@ -131,11 +134,11 @@ def compare_exponential(hist: DataFrame, fit: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- numerical fits of one week's tail
 
 
-def _zeta(s: np.ndarray, q: float, terms: int = 20) -> np.ndarray:
-    j = np.arange(terms, dtype="float64")
-    head = np.power(q + j[None, :], -s[:, None]).sum(axis=1)
+def _scaled_zeta(s: float, q: float, terms: int = 20) -> float:
+    """Hurwitz zeta times ``q^s``, which doesn't underflow."""
+    head = float(np.power(1 + np.arange(terms) / q, -s).sum())
     m = q + terms
-    return head + m ** (1 - s) / (s - 1) + m ** (-s) / 2 + s * m ** (-s - 1) / 12 - s * (s + 1) * (s + 2) * m ** (-s - 3) / 720
+    return head + (m / q) ** -s * (m / (s - 1) + 0.5 + s / (12 * m) - s * (s + 1) * (s + 2) / (720 * m**3))
 
 
 def _log_upper_normal(z: np.ndarray) -> np.ndarray:
@@ -152,8 +155,11 @@ def _log_upper_normal(z: np.ndarray) -> np.ndarray:
     return np.where(z >= 0, math.log(0.5) + log_erfc, np.log1p(-0.5 * np.exp(log_erfc)))
 
 
-def _polish(loglik, start: np.ndarray, lo: np.ndarray, hi: np.ndarray, iterations: int = 200) -> tuple[np.ndarray, float]:
-    """Nelder-Mead ascent from ``start`` inside the box ``[lo, hi]`` (outside counts as -inf)."""
+def _polish(loglik, start: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, float]:
+    """Nelder-Mead ascent from ``start`` inside the box ``[lo, hi]`` (outside counts as -inf).
+
+    Runs until the simplex has shrunk to a point or its values agree; raises if it never does.
+    """
 
     def f(p: np.ndarray) -> float:
         if np.any(p < lo) or np.any(p > hi):
@@ -171,11 +177,12 @@ def _polish(loglik, start: np.ndarray, lo: np.ndarray, hi: np.ndarray, iteration
             vertex = start - step
         simplex.append(vertex)
     values = [f(p) for p in simplex]
-    for _ in range(iterations):
+    for _ in range(SEARCH_STEPS):
         order = np.argsort(values)
         simplex = [simplex[i] for i in order]
         values = [values[i] for i in order]
-        if abs(values[-1] - values[0]) < 1e-12:
+        spread = np.ptp(np.array(simplex), axis=0) / (hi - lo)
+        if spread.max() < 1e-10 or values[-1] - values[0] <= 1e-14 * abs(values[0]):
             break
         centre = np.mean(simplex[:-1], axis=0)
         worst = simplex[-1]
@@ -196,6 +203,8 @@ def _polish(loglik, start: np.ndarray, lo: np.ndarray, hi: np.ndarray, iteration
                 best = simplex[0]
                 simplex = [best] + [best + 0.5 * (p - best) for p in simplex[1:]]
                 values = [values[0]] + [f(p) for p in simplex[1:]]
+    else:
+        raise ArithmeticError(f"the search for the likeliest parameters did not settle in {SEARCH_STEPS} steps")
     k = int(np.argmin(values))
     return simplex[k], -values[k]
 
@@ -228,13 +237,14 @@ def _truncated_loglik(x: np.ndarray, c: np.ndarray, xmin: float, params: np.ndar
     """
     alpha, lam = params[:, 0], np.power(10.0, params[:, 1])
     span = np.arange(xmin, xmin + HEAD_TERMS)
-    head = np.exp(-alpha[:, None] * np.log(span)[None, :] - lam[:, None] * span[None, :]).sum(axis=1)
+    # All terms are taken relative to the one at xmin, so that steep tails don't underflow.
+    head = np.exp(-alpha[:, None] * np.log(span / xmin)[None, :] - lam[:, None] * (span - xmin)[None, :]).sum(axis=1)
     start = math.log(xmin + HEAD_TERMS - 0.5)
     t = np.linspace(start, start + 40.0, 241)
-    f = np.exp(t[None, :] * (1.0 - alpha[:, None]) - lam[:, None] * np.exp(t)[None, :])
+    f = np.exp(t[None, :] - alpha[:, None] * (t - math.log(xmin))[None, :] - lam[:, None] * (np.exp(t) - xmin)[None, :])
     tail = ((f[:, 1:] + f[:, :-1]) * 0.5 * (t[1] - t[0])).sum(axis=1)
     z = head + tail
-    return -alpha * (c * np.log(x)).sum() - lam * (c * x).sum() - c.sum() * np.log(z)
+    return -alpha * (c * np.log(x / xmin)).sum() - lam * (c * (x - xmin)).sum() - c.sum() * np.log(z)
 
 
 def _lognormal_logpmf(x: np.ndarray, xmin: float, mu: np.ndarray, sigma: np.ndarray) -> np.ndarray:
@@ -256,7 +266,7 @@ def _lognormal_logpmf(x: np.ndarray, xmin: float, mu: np.ndarray, sigma: np.ndar
 
 
 def _power_law_logpmf(x: np.ndarray, alpha: float, xmin: float) -> np.ndarray:
-    return -alpha * np.log(x) - np.log(_zeta(np.array([alpha]), xmin)[0])
+    return -alpha * np.log(x / xmin) - math.log(_scaled_zeta(alpha, xmin))
 
 
 def fit_truncated_tail(pdf: pd.DataFrame) -> pd.DataFrame:

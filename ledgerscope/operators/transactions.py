@@ -32,7 +32,8 @@ def stamp_weeks(raw: DataFrame) -> DataFrame:
         .withColumn("week_no", iso_week("ts"))
         .withColumn("period", (F.col("year_no") * 100 + F.col("week_no")).cast("int"))
     )
-    return stamped.dropDuplicates(["tx_id"]).select(*STAMPED_COLUMNS)
+    # Copies are identical, so whole rows are compared: filters on any column then move below the shuffle.
+    return stamped.select(*STAMPED_COLUMNS).distinct()
 
 
 def user_transactions(stamped: DataFrame, accounts: DataFrame) -> DataFrame:

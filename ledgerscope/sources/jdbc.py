@@ -39,5 +39,7 @@ def read_jdbc(
     cols = []
     for f in ACCOUNT_SCHEMA.fields:
         source = lowered.get(f.name.lower()) or lowered.get(f.name.replace("_", "").lower())
-        cols.append((F.col(source) if source else F.lit(None)).cast(f.dataType).alias(f.name))
+        if source is None:
+            raise ValueError(f"table {table} has no column {f.name}")
+        cols.append(F.col(source).cast(f.dataType).alias(f.name))
     return trim_text(df.select(cols))

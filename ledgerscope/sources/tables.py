@@ -27,7 +27,7 @@ def trim_text(df: DataFrame) -> DataFrame:
     """Trim leading and trailing white space from every string column; other columns pass through."""
     return df.select(
         [
-            F.trim(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+            F.trim(F.col(f.name), F.lit(" \t\n\r\x0b\f")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
             for f in df.schema.fields
         ]
     )
@@ -95,16 +95,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, by: str = "period", fmt: str = "parquet") -> None:
     """Overwrite a table as one folder per value of ``by``.
 
-    Rows are clustered by the partition column first so each task writes few folders; at scale this is a
-    shuffle on a low-cardinality key, which AQE splits when one week is large.
+    Rows are clustered by the partition column first, so each task writes few folders; the rebalance hint lets
+    adaptive execution split a large week over several tasks and files.
     """
-    (df.repartition(by).write.mode("overwrite").format(fmt).partitionBy(by).save(path))
+    (df.hint("rebalance", F.col(by)).write.mode("overwrite").format(fmt).partitionBy(by).save(path))
 
 
 def overwrite_periods(df: DataFrame, path: str, by: str = "period", fmt: str = "parquet") -> None:
     """Replace only the weeks present in ``df``; other weeks' folders stay untouched."""
     (
-        df.repartition(by)
+        df.hint("rebalance", F.col(by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format(fmt)
@@ -127,7 +127,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def read_if_exists(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """The table at ``path``, or an empty table of ``schema`` when nothing was written there yet."""
     if table_exists(spark, path):
-        return spark.read.format(fmt).load(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     return spark.createDataFrame([], schema)
 
 

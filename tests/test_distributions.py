@@ -135,3 +135,27 @@ def test_sliced_evaluation_equals_single_slice(spark, monkeypatch):
     monkeypatch.setattr(dist, "TAIL_SLICE", 1_000_000)
     single = sorted(tuple(r) for r in dist.power_law_fit(df).collect())
     assert sliced == single
+
+
+def test_steep_tail_does_not_underflow(spark):
+    """Two large, close top values give exponents whose plain zeta values are below the smallest double."""
+    values = [1, 1, 2, 3, 200, 201]
+    hist = dist.degree_counts(frame(spark, {1: values, 2: [1, 1, 2, 3000, 3001]}))
+    fit = dist.power_law_fit_counts(hist)
+    got = {r.period: r for r in fit.collect()}
+
+    def alpha(xmin):
+        tail = [v for v in values if v >= xmin]
+        return 1 + len(tail) / sum(math.log(v / (xmin - 0.5)) for v in tail)
+
+    def mass(x, a, xmin):
+        last = x + 199_999.5
+        return math.fsum(((x + j) / xmin) ** -a for j in range(200_000)) + (last / xmin) ** -a * last / (a - 1)
+
+    gap = {}
+    for xmin in (1, 2, 3, 200):
+        a, tail = alpha(xmin), [v for v in values if v >= xmin]
+        gap[xmin] = max(abs(sum(t < x for t in tail) / len(tail) - 1 + mass(x, a, xmin) / mass(xmin, a, xmin)) for x in tail)
+    best = min(gap, key=gap.get)
+    assert got[1].xmin == best and got[1].ks == pytest.approx(gap[best], abs=1e-6) and got[1].alpha == pytest.approx(alpha(best))
+    assert got[2].alpha is not None and dist.compare_exponential(hist, fit).count() == 2
