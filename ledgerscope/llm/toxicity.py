@@ -135,24 +135,28 @@ class _Bags:
 
 def _train(bags: _Bags, toxic: np.ndarray, dims: int, steps: int, rate: float, decay: float,
            seed: int) -> tuple[np.ndarray, float]:
-    """Embeddings and softmax by Adam on the log loss, both labels weighing the same."""
+    """Embeddings and softmax by Adam on the log loss, both labels weighing the same.
+
+    The softmax's bias stays on the clean side, so that a text without evidence is clean.
+    """
     rng = np.random.default_rng(seed)
     softmax = np.stack([-np.ones(dims), np.ones(dims)], axis=1) + rng.normal(0, 0.1, (dims, 2))
-    params = [np.zeros((BUCKETS, dims), np.float32), softmax.astype(np.float32), np.zeros(2, np.float32)]
+    params = [np.zeros((BUCKETS, dims), np.float32), softmax.astype(np.float32)]
+    bias = np.array([1, -1], np.float32)
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     weight = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     for step in range(1, steps + 1):
-        table, softmax, bias = params
+        table, softmax = params
         average = bags.average(table)
         logits = average @ softmax + bias
         p = 1 / (1 + np.exp(np.clip(logits[:, 0] - logits[:, 1], -30, 30)))
         error = (weight * (p - toxic)).astype(np.float32)
         error = np.stack([-error, error], axis=1)
-        for i, g in enumerate([bags.gradient(error @ softmax.T) + decay * table, average.T @ error, error.sum(axis=0)]):
+        for i, g in enumerate([bags.gradient(error @ softmax.T) + decay * table, average.T @ error]):
             first[i] += 0.1 * (g - first[i])
             second[i] += 0.02 * (g * g - second[i])
             params[i] = params[i] - rate * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.98**step)) + 1e-7)
-    table, softmax, bias = params
+    table, softmax = params
     return table @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0])
 
 
@@ -185,7 +189,7 @@ def fit_texts(texts: list[str | None], toxic: np.ndarray, dims: int = 4, steps:
         table, bias = _train(_Bags([b for b, _ in bags], common), np.array([t for _, t in bags]), dims, steps, rate,
                              decay, seed + round_)
     model = ToxicityModel(table.astype(np.float32), bias, 0.0)
-    return ToxicityModel(model.table, bias, _cut(np.array([model.worst(t) for t in texts]), toxic))
+    return ToxicityModel(model.table, bias, max(bias + 0.5, _cut(np.array([model.worst(t) for t in texts]), toxic)))
 
 
 def _cut(worst: np.ndarray, toxic: np.ndarray) -> float:
