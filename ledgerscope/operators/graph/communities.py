@@ -10,7 +10,7 @@ from ledgerscope.sources.storage import remove_written
 
 
 def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
-    """Synchronous label propagation for exactly ``rounds`` rounds; ``period, id, label``.
+    """Synchronous label propagation for exactly ``rounds`` rounds (at least one); ``period, id, label``.
 
     Labels start as vertex ids. Each collapsed edge ``u -> v`` gives ``v`` a vote for ``u``'s label and ``u``
     a vote for ``v``'s label, so a reciprocal pair votes twice and a self-loop gives two votes for the own
@@ -24,14 +24,13 @@ def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
             collapsed.select("period", F.col("dst").alias("voter"), F.col("src").alias("id"))
         )
     )
-    labels = both_ways.select("period", "id").distinct().withColumn("label", F.col("id"))
     previous = None
     for _ in range(rounds):
-        votes = (
-            both_ways.join(labels.select("period", F.col("id").alias("voter"), "label"), ["period", "voter"])
-            .groupBy("period", "id", "label")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
+        if previous is None:  # every voter's label is still its own id
+            heard = both_ways.withColumnRenamed("voter", "label")
+        else:
+            heard = both_ways.join(labels.select("period", F.col("id").alias("voter"), "label"), ["period", "voter"])
+        votes = heard.groupBy("period", "id", "label").agg(F.count(F.lit(1)).alias("n"))
         labels = materialize(
             votes.groupBy("period", "id").agg(
                 F.min_by("label", F.struct((-F.col("n")).alias("neg_votes"), F.col("label"))).alias("label")

@@ -50,23 +50,33 @@ def _pearson(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: C
 
 
 def degree_assortativity(edges: DataFrame) -> DataFrame:
-    """Per week, Pearson correlation over collapsed edges of out-degree(src) with in-degree(dst)."""
-    degs = degrees(edges)
-    x = degs.select("period", F.col("id").alias("src"), F.col("out_deg").alias("x"))
-    y = degs.select("period", F.col("id").alias("dst"), F.col("in_deg").alias("y"))
+    """Per week, Pearson correlation over collapsed edges of out-degree(src) with in-degree(dst).
+
+    A vertex with out-degree ``x`` is the source of ``x`` edges, so sums of ``x`` over edges are sums of ``x * x``
+    over vertices, and likewise for ``y``. Only the mixed sum needs edges: out-degrees are added up per target,
+    with map-side partials, so no row of a much-used target is joined.
+    """
     big = "decimal(20,0)"
-    pairs = edges.join(x, ["period", "src"]).join(y, ["period", "dst"]).select(
-        "period", F.col("x").cast(big).alias("x"), F.col("y").cast(big).alias("y")
+    c = F.col
+    degs = degrees(edges)
+    x = degs.where("out_deg > 0").select("period", c("id").alias("src"), c("out_deg").alias("x"))
+    heard = (
+        edges.join(x, ["period", "src"]).groupBy("period", c("dst").alias("id")).agg(F.sum("x").alias("sources_out"))
     )
-    sums = pairs.groupBy("period").agg(
-        F.count(F.lit(1)).cast(big).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+    vertices = degs.join(heard, ["period", "id"], "left").select(
+        "period",
+        c("out_deg").cast(big).alias("x"),
+        c("in_deg").cast(big).alias("y"),
+        F.coalesce("sources_out", F.lit(0)).cast(big).alias("sources_out"),
+    )
+    sums = vertices.groupBy("period").agg(
+        F.sum("x").cast(big).alias("n"),
+        F.sum(c("x") * c("x")).cast(big).alias("sx"),
+        F.sum(c("y") * c("y")).cast(big).alias("sy"),
+        F.sum((c("x") * c("x")).cast(big) * c("x")).alias("sxx"),
+        F.sum((c("y") * c("y")).cast(big) * c("y")).alias("syy"),
+        F.sum(c("sources_out") * c("y")).alias("sxy"),
     )
-    c = F.col
     return sums.select("period", _pearson(c("n"), c("sx"), c("sy"), c("sxx"), c("syy"), c("sxy")).alias("assortative_coeff"))
 
 

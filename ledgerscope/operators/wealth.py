@@ -17,16 +17,30 @@ from ledgerscope.operators.inequality import gini
 MONEY = "decimal(38,0)"
 
 
-def period_index(periods: DataFrame) -> DataFrame:
-    """Distinct observed periods numbered ``idx = 0..n-1`` in numeric order, with ``n_periods`` on each row."""
+def period_index(periods: DataFrame, done: DataFrame | None = None) -> DataFrame:
+    """Distinct observed periods in numeric order, with ``idx``, the number of wanted periods before each, and
+    ``n_periods``, the number of all wanted ones. Periods in ``done`` aren't ``wanted``; without it all are, and
+    ``idx`` numbers them from 0."""
     distinct = periods.select("period").where(F.col("period").isNotNull()).distinct()
-    return distinct.withColumn("idx", F.row_number().over(Window.orderBy("period")) - 1).withColumn(
-        "n_periods", F.count(F.lit(1)).over(Window.partitionBy())
+    if done is None:
+        marked = distinct.withColumn("wanted", F.lit(1))
+    else:
+        finished = F.broadcast(done.select("period").distinct().withColumn("finished", F.lit(1)))
+        marked = distinct.join(finished, "period", "left").select(
+            "period", F.when(F.col("finished").isNull(), 1).otherwise(0).alias("wanted")
+        )
+    up_to = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    return marked.withColumn("idx", (F.sum("wanted").over(up_to) - F.col("wanted")).cast("int")).withColumn(
+        "n_periods", F.sum("wanted").over(Window.partitionBy()).cast("int")
     )
 
 
 def carry_forward(
-    active: DataFrame, keys: Sequence[str], periods: DataFrame, keep: Column | None = None
+    active: DataFrame,
+    keys: Sequence[str],
+    periods: DataFrame,
+    keep: Column | None = None,
+    done: DataFrame | None = None,
 ) -> DataFrame:
     """Stretch per-key state over every observed period from the key's first active period on.
 
@@ -35,19 +49,19 @@ def carry_forward(
     the latest change at or before ``P``. ``periods`` supplies the observed weeks; pass the weekly aggregate
     that ``active`` was built from, so the plan reuses its shuffle instead of re-reading the input. ``keep``
     drops states before they are stretched (for example non-positive balances), which saves the expansion.
+    Weeks in ``done`` get no rows, and states are stretched over the other weeks alone; their changes still count.
     """
     keys = list(keys)
-    # One index DataFrame serves both joins, so Spark builds and broadcasts it once.
-    index = F.broadcast(period_index(periods))
+    index = F.broadcast(period_index(periods, done))
     following = Window.partitionBy(*keys).orderBy("period")
     values = [c for c in active.columns if c not in keys and c != "period"]
     spans = active.join(index, "period").withColumn(
         "last_idx", F.coalesce(F.lead("idx").over(following), F.col("n_periods")) - 1
-    )
+    ).where("last_idx >= idx")
     if keep is not None:
         spans = spans.where(keep)
     stretched = spans.select(*keys, *values, F.explode(F.sequence("idx", "last_idx")).alias("idx"))
-    return stretched.join(index, "idx").select("period", *keys, *values)
+    return stretched.join(index.where("wanted = 1"), "idx").select("period", *keys, *values)
 
 
 def _legs(transfers: DataFrame) -> DataFrame:
@@ -84,11 +98,11 @@ def node_wealth(balances: DataFrame) -> DataFrame:
     return balances.where(F.col("balance") > 0).select("period", "id", "balance")
 
 
-def positive_balances(transfers: DataFrame) -> DataFrame:
+def positive_balances(transfers: DataFrame, done: DataFrame | None = None) -> DataFrame:
     """Per week, accounts whose cumulative net balance is positive, with that balance.
 
     Equals ``node_wealth(account_balances(transfers))`` but carries one signed sum instead of debit and
-    credit, and stretches only positive spans over idle weeks.
+    credit, and stretches only positive spans over idle weeks. Weeks in ``done`` are left out.
     """
     signed = F.col("amount").cast(MONEY)
     legs = transfers.select(
@@ -103,12 +117,12 @@ def positive_balances(transfers: DataFrame) -> DataFrame:
     weekly = legs.groupBy("period", "id").agg(F.sum("delta").alias("delta"))
     running = Window.partitionBy("id").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = weekly.select("period", "id", F.sum("delta").over(running).cast(MONEY).alias("balance"))
-    return carry_forward(cumulative, ["id"], weekly, keep=F.col("balance") > 0)
+    return carry_forward(cumulative, ["id"], weekly, keep=F.col("balance") > 0, done=done)
 
 
-def wealth_gini(transfers: DataFrame) -> DataFrame:
-    """Per week, Gini of accounts' positive cumulative balances."""
-    return gini(positive_balances(transfers), "balance")
+def wealth_gini(transfers: DataFrame, done: DataFrame | None = None) -> DataFrame:
+    """Per week that isn't in ``done``, Gini of accounts' positive cumulative balances."""
+    return gini(positive_balances(transfers, done), "balance")
 
 
 def active_wallet_gini(transfers: DataFrame) -> DataFrame:
@@ -117,12 +131,13 @@ def active_wallet_gini(transfers: DataFrame) -> DataFrame:
     return gini(nets, "net")
 
 
-def cumulative_pair_flows(transfers: DataFrame) -> DataFrame:
-    """Per observed week and ordered pair seen so far, total amount sent up to and including that week."""
+def cumulative_pair_flows(transfers: DataFrame, done: DataFrame | None = None) -> DataFrame:
+    """Per observed week and ordered pair seen so far, total amount sent up to and including that week. Weeks in
+    ``done`` are left out."""
     weekly = transfers.groupBy("period", "src", "dst").agg(F.sum(F.col("amount").cast(MONEY)).alias("amount"))
     running = Window.partitionBy("src", "dst").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = weekly.select("period", "src", "dst", F.sum("amount").over(running).alias("amount"))
-    return carry_forward(cumulative, ["src", "dst"], weekly)
+    return carry_forward(cumulative, ["src", "dst"], weekly, done=done)
 
 
 def normalize_balances(wealth: DataFrame, value: str = "balance") -> DataFrame:

@@ -105,9 +105,9 @@ def compute_cycle_timestamps(spark: SparkSession, root: str) -> DataFrame:
     return baking.cycle_boundaries(cycles, times).select(*TIMED_CYCLE_COLUMNS)
 
 
-def cycle_timestamps(spark: SparkSession, root: str) -> DataFrame:
+def cycle_timestamps(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Overwrites the timed-cycle stage table and returns it."""
-    out = storage.fresh_path(spark, "timed_cycles")
+    out = output or storage.fresh_path(spark, "timed_cycles")
     write_table(compute_cycle_timestamps(spark, root), out)
     return spark.read.parquet(out)
 
@@ -116,9 +116,9 @@ def compute_weekly_nakamoto(spark: SparkSession, root: str) -> DataFrame:
     return baking.weekly_nakamoto(compute_cycle_timestamps(spark, root))
 
 
-def weekly_nakamoto(spark: SparkSession, root: str) -> DataFrame:
+def weekly_nakamoto(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Overwrites the curated weekly Nakamoto table and returns it."""
-    out = storage.fresh_path(spark, "weekly_nakamoto")
+    out = output or storage.fresh_path(spark, "weekly_nakamoto")
     write_table(compute_weekly_nakamoto(spark, root), out)
     return spark.read.parquet(out)
 

@@ -13,10 +13,10 @@ from ledgerscope.operators.reports import split_legacy_key
 from ledgerscope.plans.inputs import FEE_EDGES_SQL, STAMPED_SQL, USER_TRANSACTIONS_SQL, Ledger
 from ledgerscope.sources import storage
 from ledgerscope.sources.tables import (
+    find_table,
     overwrite_periods,
     read_periods,
     read_transaction_export,
-    table_path,
     write_partitioned,
     write_table,
 )
@@ -80,55 +80,58 @@ SELECT min(t) AS min_ts, max(t) AS max_ts FROM
 """
 
 
-def _land(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    out = storage.fresh_path(spark, name)
+# Landing jobs overwrite the table at ``output``. Without one they write to a new folder below the shared folder.
+
+
+def _land(spark: SparkSession, df: DataFrame, name: str, output: str | None) -> DataFrame:
+    out = output or storage.fresh_path(spark, name)
     write_table(df, out)
     return spark.read.parquet(out)
 
 
-def _land_weekly(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    out = storage.fresh_path(spark, name)
+def _land_weekly(spark: SparkSession, df: DataFrame, name: str, output: str | None) -> DataFrame:
+    out = output or storage.fresh_path(spark, name)
     write_partitioned(df, out)
     return spark.read.parquet(out).select(*df.columns)
 
 
-def export_baker_accounts(spark: SparkSession, root: str) -> DataFrame:
+def export_baker_accounts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Baker accounts with the 27 kept columns, text trimmed; overwrites the baker table."""
-    return _land(spark, acc.baker_accounts(Ledger(spark, root).accounts()), "bakers")
+    return _land(spark, acc.baker_accounts(Ledger(spark, root).accounts()), "bakers", output)
 
 
-def export_non_baker_accounts(spark: SparkSession, root: str) -> DataFrame:
+def export_non_baker_accounts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Accounts of a known type other than baker; overwrites the non-baker table."""
-    return _land(spark, acc.non_baker_accounts(Ledger(spark, root).accounts()), "non_bakers")
+    return _land(spark, acc.non_baker_accounts(Ledger(spark, root).accounts()), "non_bakers", output)
 
 
-def import_transaction_ops(spark: SparkSession, root: str) -> DataFrame:
+def import_transaction_ops(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The transaction export named by position, ts parsed, entrypoint trimmed; overwrites the raw table."""
-    raw = read_transaction_export(spark, table_path(root, "transaction_ops"))
-    return _land(spark, tx.land_transactions(raw), "raw_transactions")
+    raw = read_transaction_export(spark, *find_table(spark, root, "transaction_ops"))
+    return _land(spark, tx.land_transactions(raw), "raw_transactions", output)
 
 
-def clean_baker_cycles(spark: SparkSession, root: str) -> DataFrame:
-    return _land(spark, baking.clean_baker_cycles(Ledger(spark, root).table("baker_cycle_export")), "baker_cycles")
+def clean_baker_cycles(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return _land(spark, baking.clean_baker_cycles(Ledger(spark, root).table("baker_cycle_export")), "baker_cycles", output)
 
 
-def cycle_nakamoto_index(spark: SparkSession, root: str) -> DataFrame:
-    return _land(spark, baking.with_nakamoto_index(Ledger(spark, root).table("cycle_export")), "cycles")
+def cycle_nakamoto_index(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return _land(spark, baking.with_nakamoto_index(Ledger(spark, root).table("cycle_export")), "cycles", output)
 
 
-def stamp_transaction_weeks(spark: SparkSession, root: str) -> DataFrame:
+def stamp_transaction_weeks(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Distinct transactions stamped with ISO year, week and period; one folder per week."""
-    return _land_weekly(spark, Ledger(spark, root).stamped(), "stamped_transactions")
+    return _land_weekly(spark, Ledger(spark, root).stamped(), "stamped_transactions", output)
 
 
-def user_transactions_weekly(spark: SparkSession, root: str) -> DataFrame:
+def user_transactions_weekly(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Week-stamped transactions sent by users; one folder per week."""
-    return _land_weekly(spark, Ledger(spark, root).user_transactions(), "user_transactions")
+    return _land_weekly(spark, Ledger(spark, root).user_transactions(), "user_transactions", output)
 
 
-def weekly_fee_edges(spark: SparkSession, root: str) -> DataFrame:
+def weekly_fee_edges(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Fee-graph edges, one row per transaction; one folder per week."""
-    return _land_weekly(spark, Ledger(spark, root).fee_edges(), "fee_edges")
+    return _land_weekly(spark, Ledger(spark, root).fee_edges(), "fee_edges", output)
 
 
 def read_week_range(spark: SparkSession, root: str, lo: int = RANGE_LO, hi: int = RANGE_HI) -> DataFrame:
@@ -139,22 +142,23 @@ def read_week_range(spark: SparkSession, root: str, lo: int = RANGE_LO, hi: int
     return read_periods(spark, out, lo, hi).select(*stamped.columns)
 
 
-def refresh_fee_edges(spark: SparkSession, stored: str, history: DataFrame, batch_raw: DataFrame,
+def refresh_fee_edges(spark: SparkSession, stored: str, history: str, batch_raw: DataFrame,
                       accounts: DataFrame) -> DataFrame:
     """Merge a batch of exported transactions into the weekly fee-edge table stored at ``stored``.
 
-    ``history`` is the week-stamped transaction table of earlier loads (written by
-    :func:`stamp_transaction_weeks`, one folder per week). Only the weeks the batch touches are rebuilt, from
-    their stamped history plus the batch, a transaction present in both counting once; the semi-join with the
-    small table of touched weeks lets Spark read only those weeks' folders, and other weeks' stored edges are
-    left untouched. The result equals a full rebuild.
+    ``history`` is the path of the week-stamped transaction table of earlier loads (written by
+    :func:`stamp_transaction_weeks`, one folder per week); the batch is added to it. Only the weeks the batch
+    touches are rebuilt in both tables, a transaction present in history and batch counting once; the semi-join
+    with the small table of touched weeks lets Spark read only those weeks' folders. The result equals a full
+    rebuild, and a batch that was interrupted, or is loaded again, can simply be run again.
     """
     batch = tx.stamp_weeks(batch_raw)
     touched = F.broadcast(batch.select("period").distinct())
-    earlier = history.select(*tx.STAMPED_COLUMNS).join(touched, "period", "left_semi")
-    merged = earlier.unionByName(batch).dropDuplicates(["tx_id"])
-    edges = tx.fee_edges(tx.user_transactions(merged, accounts))
-    overwrite_periods(edges, stored)
+    earlier = spark.read.parquet(history).select(*tx.STAMPED_COLUMNS).join(touched, "period", "left_semi")
+    merged = storage.materialize(earlier.unionByName(batch).dropDuplicates(["tx_id"]), "touched_weeks")
+    overwrite_periods(merged, history)
+    overwrite_periods(tx.fee_edges(tx.user_transactions(merged, accounts)), stored)
+    storage.remove_written(merged)
     return spark.read.parquet(stored).select("period", "src", "dst")
 
 

@@ -11,9 +11,10 @@ from ledgerscope.sources.tables import append_table, overwrite_periods, table_ex
 
 
 def done_periods(spark: SparkSession, output: str) -> DataFrame:
-    """Weeks already present in ``output`` (none when the table does not exist yet)."""
+    """Weeks already present in ``output``: none when the table does not exist yet, or when its first write was
+    interrupted and left no data files."""
     if table_exists(spark, output):
-        return spark.read.parquet(output).select("period").distinct()
+        return spark.read.schema("period int").parquet(output).distinct()
     return spark.createDataFrame([], "period int")
 
 

@@ -17,10 +17,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Path and format of an exported table: ``<name>.csv`` where there is no ``<name>.parquet`` beside it."""
+    as_csv = f"{root.rstrip('/')}/{name}.csv"
+    if not table_exists(spark, table_path(root, name)) and table_exists(spark, as_csv):
+        return as_csv, "csv"
+    return table_path(root, name), "parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read an exported Parquet table with its declared schema (no inference pass)."""
+    """Read an exported Parquet or CSV table with its declared schema (no inference pass). CSV exports have a
+    header, but for the transaction export."""
     schema = schema or SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    path, fmt = find_table(spark, root, name)
+    if fmt == "csv":
+        return read_csv(spark, path, schema, header=name != "transaction_ops")
+    return spark.read.schema(schema).parquet(path)
 
 
 def trim_text(df: DataFrame) -> DataFrame:
