@@ -1,9 +1,9 @@
 """Conversations from quoting: which message answers which, without the quoted text.
 
 A reply quotes passages of the message it answers behind ``>`` marks, and what that one quoted behind more of them.
-Normalised passages are hashed, so a quoted passage joins the message that wrote it first, however it was wrapped or
-spaced. A message answers the one whose passages it quotes at the lowest level, and chains of answers make
-conversations.
+Normalised passages are hashed, so a quoted passage joins the message that wrote it, however it was wrapped or spaced.
+Many messages may have written a common passage; the last one before the reply is meant. A message answers the one
+whose passages it quotes at the lowest level, and chains of answers make conversations.
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import settled
 
 _QUOTE = re.compile(r"[ \t]*((?:>[ \t]?)+)")
 _INTRODUCTION = re.compile(r"\b(wrote|writes|schrieb|a écrit|escribió)\b.*:\s*$", re.IGNORECASE)
+#: Messages in a stretch of time that one task searches for the writers of a common passage.
+SLICE_MESSAGES = 50_000
 PARSED = "own string, own_passages array<long>, quoted array<struct<level:int,passage:long>>"
 
 
@@ -64,24 +66,45 @@ def _parsed(text: Column) -> Column:
     return F.pandas_udf(compute, PARSED)(text)
 
 
+def _sources(known: DataFrame) -> DataFrame:
+    """``message_id``, ``level`` and ``writer`` of each quoted passage that an earlier message wrote.
+
+    ``writer`` is ``sent`` and ``message_id`` of the last one before. Messages are cut into slices of time, so that no
+    passage, however common, is searched in one task: the writer is found in the message's own slice or else carried
+    over from the slices before, of which each passage has one row.
+    """
+    slices = 1 + known.count() // SLICE_MESSAGES
+    placed = settled(known.select(F.struct("sent", "message_id").alias("at"), "own_passages", "quoted")
+                     .repartitionByRange(slices, "at").withColumn("slice", F.spark_partition_id()))
+    nobody = F.lit(None).cast("struct<sent:long,message_id:long>")
+    wrote = placed.select("slice", "at", F.lit(None).cast("int").alias("level"), F.explode("own_passages").alias("passage"),
+                          F.col("at").alias("writer"))
+    asks = placed.select("slice", "at", F.explode("quoted").alias("q")).select("slice", "at", "q.*", nobody.alias("writer"))
+    events = wrote.distinct().unionByName(asks.distinct())
+    # A message comes after its own questions, so it never answers itself.
+    so_far = Window.partitionBy("passage", "slice").orderBy("at", F.col("level").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    near = events.withColumn("near", F.max("writer").over(so_far)).where("level IS NOT NULL")
+    before = Window.partitionBy("passage").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (events.groupBy("passage", "slice").agg(F.max("writer").alias("last"))
+               .select("passage", "slice", F.max("last").over(before).alias("carried")))
+    return (near.join(carried, ["passage", "slice"])
+            .select(F.col("at.message_id").alias("message_id"), "level", F.coalesce("near", "carried").alias("writer"))
+            .where("writer IS NOT NULL"))
+
+
 def conversations(messages: DataFrame) -> DataFrame:
     """``message_id``, ``parent_id``, ``conversation_id``, ``depth``, ``path`` and ``text`` of every message.
 
     ``messages`` has ``message_id`` and ``sent`` (longs) and ``text``. ``conversation_id`` is the id of the first
     message of the chain, ``path`` the ids from there, so ordering by both puts answers below what they answer;
-    ``text`` is free of quotations. A passage belongs to the earliest message that wrote it. Only earlier messages are
-    answered, so there are no circles. Messages that quote nothing known start a conversation; so do messages without
+    ``text`` is free of quotations. A quoted passage belongs to the last earlier message that wrote it. Only earlier
+    messages are answered, so there are no circles. Messages that quote nothing known start a conversation; so do messages without
     ``sent``, and those without an id have a null one. Repeated rows stay repeated.
     """
     parsed = settled(messages.select("message_id", "sent", _parsed(F.col("text")).alias("p")).select("message_id", "sent", "p.*"))
     known = parsed.where("message_id IS NOT NULL AND sent IS NOT NULL")
-    writers = settled(
-        known.select(F.explode("own_passages").alias("passage"), F.struct("sent", "message_id").alias("writer"))
-        .groupBy("passage").agg(F.min("writer").alias("writer"))
-    )
     links = (
-        known.select("message_id", "sent", F.explode("quoted").alias("q")).select("message_id", "sent", "q.*")
-        .join(writers, "passage").where(F.col("writer") < F.struct("sent", "message_id"))
+        _sources(known)
         .groupBy("message_id", "writer").agg(F.min("level").alias("level"), F.count("*").alias("n"))
         .groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "n", "writer")).alias("best"))
         .select("message_id", F.col("best.writer.message_id").alias("parent_id"))

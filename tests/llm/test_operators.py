@@ -135,6 +135,15 @@ def test_conversation_from_nested_quotes(spark):
     assert [got[i].text for i in (2, 3, 4, 5)] == ["I agree.", "Me too.", "", ""]
 
 
+def test_common_passage_belongs_to_the_last_writer_before(spark, monkeypatch):
+    """Made-up threads in which every message but the first says the same."""
+    monkeypatch.setattr(quotes, "SLICE_MESSAGES", 7)
+    rows = [(10 * c + t, 10 * c + t, "Hello." if not t else "Thanks.\n\n> " + ("Hello." if t == 1 else "Thanks."))
+            for c in range(12) for t in range(4)]
+    got = quotes.conversations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
+    assert {r.message_id: r.path for r in got} == {10 * c + t: [10 * c + i for i in range(t + 1)] for c in range(12) for t in range(4)}
+
+
 def test_main_text_without_its_surroundings():
     trees = extraction.learn(pages=250)
     page = ("<title>x</title><nav><ul><li><a href=1>Home</a></ul></nav><div class='cookie-notice'>We use cookies.</div><article><h1>A &amp; B</h1>"
