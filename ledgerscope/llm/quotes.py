@@ -93,10 +93,11 @@ def _sources(known: DataFrame) -> DataFrame:
 
 
 def conversations(messages: DataFrame) -> DataFrame:
-    """``message_id``, ``parent_id``, ``conversation_id``, ``depth``, ``path`` and ``text`` of every message.
+    """``message_id``, ``parent_id``, ``conversation_id``, ``depth`` and ``text`` of every message.
 
     ``messages`` has ``message_id`` and ``sent`` (longs) and ``text``. ``conversation_id`` is the id of the first
-    message of the chain, ``path`` the ids from there, so ordering by both puts answers below what they answer;
+    message of the chain and ``depth`` the number of answers from there, so ordering by both puts answers below what
+    they answer, and a row stays small however long its conversation is.
     ``text`` is free of quotations. A quoted passage belongs to the last earlier message that wrote it. Only earlier
     messages are answered, so there are no circles. Messages that quote nothing known start a conversation; so do messages without
     ``sent``, and those without an id have a null one. Repeated rows stay repeated.
@@ -110,18 +111,19 @@ def conversations(messages: DataFrame) -> DataFrame:
         .select("message_id", F.col("best.writer.message_id").alias("parent_id"))
     )
     links = settled(links)
-    # Chains of answers: each round joins a chain to the one above it, which doubles its length.
-    chains = links.select("message_id", F.col("parent_id").alias("top"), F.array("parent_id").alias("above"))
+    # Chains of answers: each round joins a chain to the one above it, which doubles its length. Whole ones rest.
+    chains = links.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"), F.lit(False).alias("whole"))
     while True:
-        upper = chains.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("above").alias("more"))
-        joined = settled(chains.join(upper, "top", "left"))
-        chains = joined.select("message_id", F.coalesce("next", "top").alias("top"),
-                               F.when(F.col("next").isNull(), F.col("above")).otherwise(F.concat("more", "above")).alias("above"))
-        if joined.where("next IS NOT NULL").isEmpty():
+        upper = chains.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"),
+                              F.col("whole").alias("ends"))
+        grown = settled(chains.where("NOT whole").join(upper, "top", "left").select(
+            "message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("ends", F.lit(True)).alias("whole")))
+        chains = chains.where("whole").unionByName(grown)
+        if grown.where("NOT whole").isEmpty():
             break
-    above = F.coalesce("above", F.array().cast("array<long>"))
     return (
         parsed.join(links, "message_id", "left").join(chains, "message_id", "left")
-        .select("message_id", "parent_id", F.coalesce("top", "message_id").alias("conversation_id"), F.size(above).alias("depth"),
-                F.concat(above, F.array("message_id")).alias("path"), F.col("own").alias("text"))
+        .select("message_id", "parent_id", F.coalesce("top", "message_id").alias("conversation_id"),
+                F.coalesce("depth", F.lit(0)).alias("depth"), F.col("own").alias("text"))
     )

@@ -131,7 +131,8 @@ def test_conversation_from_nested_quotes(spark):
     rows = [(1, 1, "First thought.\n\nSecond thought."), (2, 2, "I agree.\n\nAnn wrote:\n> second   THOUGHT."),
             (3, 3, "Me too.\n> I agree.\n>> Second thought."), (4, 4, None), (5, 5, "> never written")]
     got = {r.message_id: r for r in quotes.conversations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()}
-    assert [got[i].path for i in range(1, 6)] == [[1], [1, 2], [1, 2, 3], [4], [5]]
+    assert [(got[i].conversation_id, got[i].parent_id, got[i].depth) for i in range(1, 6)] == [
+        (1, None, 0), (1, 1, 1), (1, 2, 2), (4, None, 0), (5, None, 0)]
     assert [got[i].text for i in (2, 3, 4, 5)] == ["I agree.", "Me too.", "", ""]
 
 
@@ -139,9 +140,12 @@ def test_common_passage_belongs_to_the_last_writer_before(spark, monkeypatch):
     """Made-up threads in which every message but the first says the same."""
     monkeypatch.setattr(quotes, "SLICE_MESSAGES", 7)
     rows = [(10 * c + t, 10 * c + t, "Hello." if not t else "Thanks.\n\n> " + ("Hello." if t == 1 else "Thanks."))
-            for c in range(12) for t in range(4)]
+            for c in range(12) for t in range(4 + c % 6)]
     got = quotes.conversations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
-    assert {r.message_id: r.path for r in got} == {10 * c + t: [10 * c + i for i in range(t + 1)] for c in range(12) for t in range(4)}
+    assert len(got) == len(rows)
+    for r in got:
+        start, turn = r.message_id // 10 * 10, r.message_id % 10
+        assert (r.conversation_id, r.depth, r.parent_id) == (start, turn, r.message_id - 1 if turn else None)
 
 
 def test_main_text_without_its_surroundings():
