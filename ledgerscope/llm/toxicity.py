@@ -1,11 +1,11 @@
 """Toxicity from subword-bag embeddings averaged into a linear softmax.
 
-A passage of a few words is the average of the embeddings of its character n-grams, so misspelt and inflected
-words share most of their vector with the words seen in training; a linear softmax turns the average into a
-chance of being toxic. Embeddings and softmax are trained together in NumPy.
+A word is the average of the embeddings of its character n-grams, so misspelt and inflected words share most of their
+vector with the words seen in training; a linear softmax turns the average into a chance of being toxic. Embeddings
+and softmax are trained together in NumPy.
 
-Labels belong to whole documents while a few words make one toxic, so a document is as toxic as its worst
-passage, in training as in scoring, and long texts don't dilute an insult.
+Labels belong to whole documents while a few words make one toxic, so a document is as toxic as its worst few words, in
+training as in scoring, and long texts don't dilute an insult.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from .text import words
 
 #: The score at which a document counts as toxic.
 CUT = 0.7
-PASSAGE_WORDS = 12
+#: How many of its worst words, each counted once, a document is judged by.
+WORST_WORDS = 3
 #: Labelled documents used for fitting, at most, half of them toxic; longer ones are left to scoring alone.
 MAX_LABELLED = 3_000
 MAX_FIT_CHARS = 20_000
@@ -31,7 +32,9 @@ MAX_FIT_CHARS = 20_000
 BUCKETS = 1 << 18
 GRAM_BYTES = (4, 5, 6)
 _LEAST_DOCUMENTS = 4  # n-grams in fewer labelled documents say nothing
-_LEAST_GRAMS = 60  # what a very short passage is averaged over
+_LEAST_GRAMS = 10  # what a very short word is averaged over
+_PICKED_WORDS = 8  # words of a document that a round trains on
+_FALSE_ALARM = 3.0  # what a clean document above the cut weighs against a toxic one below it
 _SPACE = 32
 _MARKS = bytes(33 if i < 48 or 58 <= i < 65 or 91 <= i < 97 or 123 <= i < 128 else i for i in range(256))
 _MARKS = _MARKS[:_SPACE] + b" " + _MARKS[_SPACE + 1 :]
@@ -40,29 +43,24 @@ _PRIMES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1,
 
 @dataclass
 class Subwords:
-    """A text's n-gram buckets: for each n-gram length, the bucket and whether one is at that byte.
+    """N-gram buckets of a text's different words: for each n-gram length, the bucket and whether one is at that byte.
 
-    An n-gram lies in one word; its first and last byte may be the word's border. A word that repeats its
-    predecessor is left out, so that one word alone can't fill a passage.
+    An n-gram lies in one word; its first and last byte may be the word's border.
     """
 
     buckets: list[np.ndarray]
     valid: list[np.ndarray]
-    passages: np.ndarray  # first and last byte (exclusive) of each; they overlap by half
+    borders: np.ndarray  # the space before each word, and the one after the last
 
     @classmethod
     def of(cls, text: str | None) -> Subwords:
-        tokens = words(text)
-        tokens = [w for w, before in zip(tokens, [b"", *tokens], strict=False) if w != before]
+        tokens = list(dict.fromkeys(words(text)))
         plain = b" ".join(tokens).decode("utf-8", "replace").lower().encode("utf-8", "replace")
         raw = np.frombuffer(b" " + plain.translate(_MARKS) + b" " * max(GRAM_BYTES), np.uint8)
         inside = raw > _SPACE + 1
         letters = np.where(inside, raw, _SPACE).astype(np.uint32)
         size = len(raw) - max(GRAM_BYTES)
-        spaces = np.flatnonzero(raw[: size + 1] == _SPACE)
-        starts = spaces[:-1][:: PASSAGE_WORDS // 2] if len(spaces) > 1 else spaces[:1]
-        ends = spaces[np.minimum(np.arange(len(starts)) * (PASSAGE_WORDS // 2) + PASSAGE_WORDS, len(spaces) - 1)]
-        whole = 1 if len(starts) < 2 else len(starts) - (ends[-2] == ends[-1])  # the last may lie in the one before
+        borders = np.flatnonzero(raw[: size + 1] == _SPACE)
         buckets, valid = [], []
         hashed = letters[:size] * _PRIMES[0] + letters[1 : size + 1] * _PRIMES[1]
         fits = inside[1 : size + 1]
@@ -72,28 +70,28 @@ class Subwords:
                 buckets.append((hashed ^ (hashed >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(14))
                 valid.append(fits)
             fits = fits & inside[n - 1 : size + n - 1]
-        return cls(buckets, valid, np.stack([starts, ends], axis=1)[:whole])
+        return cls(buckets, valid, borders)
 
     def odds(self, table: np.ndarray) -> np.ndarray:
-        """The average of ``table`` over each passage's n-grams."""
+        """The average of ``table`` over each word's n-grams."""
         size = len(self.valid[0])
         total, count = np.zeros(size + 1), np.zeros(size + 1, np.int64)
         for b, ok in zip(self.buckets, self.valid, strict=True):
             total[1:] += table[b] * ok
             count[1:] += ok
         total, count = np.cumsum(total), np.cumsum(count)
-        first, last = np.minimum(self.passages, size).T
-        return (total[last] - total[first]) / np.maximum(count[last] - count[first], _LEAST_GRAMS)
+        ends = np.minimum(self.borders, size)
+        return np.diff(total[ends]) / np.maximum(np.diff(count[ends]), _LEAST_GRAMS)
 
-    def grams(self, passage: int | None = None) -> np.ndarray:
-        """The buckets in one passage, or in the whole text."""
-        part = slice(None) if passage is None else slice(*self.passages[passage])
+    def grams(self, word: int | None = None) -> np.ndarray:
+        """The buckets in one word, or in the whole text."""
+        part = slice(None) if word is None else slice(*self.borders[word : word + 2])
         return np.concatenate([b[part][ok[part]] for b, ok in zip(self.buckets, self.valid, strict=True)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What each n-gram bucket adds to the log-odds of its passage, and the log-odds at the cut.
+    """What each n-gram bucket adds to the log-odds of its word, and the log-odds at the cut.
 
     The softmax is linear in the average, so embeddings times softmax weights give one number for each bucket.
     """
@@ -103,8 +101,8 @@ class ToxicityModel:
     cut: float
 
     def worst(self, text: str | None) -> float:
-        """Log-odds of the most toxic passage."""
-        return float(Subwords.of(text).odds(self.table).max()) + self.bias
+        """Mean log-odds of the most toxic words; a word that a short text lacks says nothing."""
+        return float(np.sort(Subwords.of(text).odds(self.table))[-WORST_WORDS:].sum()) / WORST_WORDS + self.bias
 
     def score(self, worst: np.ndarray) -> np.ndarray:
         """Between 0 and 1, increasing in the log-odds, and ``CUT`` at the cut."""
@@ -162,8 +160,8 @@ def _train(bags: _Bags, toxic: np.ndarray, dims: int, steps: int, rate: float, d
 
 def fit_texts(texts: list[str | None], toxic: np.ndarray, dims: int = 4, steps: int = 30, rounds: int = 2,
               rate: float = 0.1, decay: float = 3e-5, seed: int = 7) -> ToxicityModel:
-    """Train on whole documents. The first guess at the worst passages comes from how often toxic and clean
-    documents hold an n-gram; each round trains on the worst passages so far and then picks anew.
+    """Train on whole documents. The first guess at the worst words comes from how often toxic and clean
+    documents hold an n-gram; each round trains on the worst words so far and then picks anew.
 
     Without both kinds of documents nothing is learned, and every score is low.
     """
@@ -181,8 +179,8 @@ def fit_texts(texts: list[str | None], toxic: np.ndarray, dims: int = 4, steps:
             subwords = Subwords.of(text)
             if t:
                 own.clear()
-            for passage in np.argsort(-subwords.odds(table), kind="stable")[: 1 if t else 2]:
-                own[int(passage)] = subwords.grams(int(passage))
+            for word in np.argsort(-subwords.odds(table), kind="stable")[:_PICKED_WORDS]:
+                own[int(word)] = subwords.grams(int(word))
         bags = [(bag, t) for own, t in zip(chosen, toxic, strict=True) for bag in own.values() if len(bag)]
         if len({t for _, t in bags}) < 2:
             break
@@ -193,12 +191,12 @@ def fit_texts(texts: list[str | None], toxic: np.ndarray, dims: int = 4, steps:
 
 
 def _cut(worst: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the gap that parts toxic from clean documents with the fewest errors, each label counting half."""
+    """The middle of the gap that parts toxic from clean documents with the least cost of errors."""
     order = np.argsort(worst, kind="stable")
     w, t = worst[order], toxic[order]
     missed = np.concatenate([[0], np.cumsum(t)]) / t.sum()
     false = np.concatenate([np.cumsum(~t[::-1])[::-1], [0]]) / (~t).sum()
-    k = int(np.argmin(missed + false))
+    k = int(np.argmin(missed + _FALSE_ALARM * false))
     edges = np.concatenate([[w[0] - 1], w, [w[-1] + 1]])
     return float((edges[k] + edges[k + 1]) / 2)
 
