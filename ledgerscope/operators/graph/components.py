@@ -69,27 +69,36 @@ def _propagate(edges: DataFrame, labels: DataFrame, max_rounds: int, rounds: lis
             return updated
 
 
-def _trim_once(edges: DataFrame) -> DataFrame:
-    """Drop edges that leave a vertex with no in-edge or enter a vertex with no out-edge."""
+def _vertex_sides(edges: DataFrame) -> DataFrame:
+    """Whether each vertex has in-edges and out-edges, as 0 or 1."""
     ends = F.explode(
         F.array(
             F.struct(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")),
             F.struct(F.col("dst").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o")),
         )
     )
-    flags = edges.select("period", ends.alias("e")).groupBy("period", F.col("e.id").alias("id")).agg(
+    return edges.select("period", ends.alias("e")).groupBy("period", F.col("e.id").alias("id")).agg(
         F.max("e.i").alias("has_in"), F.max("e.o").alias("has_out")
     )
+
+
+def _trim_once(edges: DataFrame, flags: DataFrame) -> DataFrame:
+    """Drop edges that leave a vertex with no in-edge or enter a vertex with no out-edge."""
     src_ok = flags.where(F.col("has_in") == 1).select("period", F.col("id").alias("src"))
     dst_ok = flags.where(F.col("has_out") == 1).select("period", F.col("id").alias("dst"))
     return edges.join(src_ok, ["period", "src"], "left_semi").join(dst_ok, ["period", "dst"], "left_semi")
 
 
 def _trim(edges: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """Up to ``TRIM_PASSES`` trimming passes, each written once; stops early when a pass removes nothing."""
+    """Up to ``TRIM_PASSES`` trimming passes, each written once; stops early when a pass removes nothing.
+
+    Vertices are written too: Spark splits a hub's edges in a join only if the other side is read from a table.
+    """
     made = None
     for _ in range(TRIM_PASSES):
-        trimmed, remaining = materialize_counting(_trim_once(edges), F.lit(True))
+        flags = materialize(_vertex_sides(edges))
+        trimmed, remaining = materialize_counting(_trim_once(edges, flags), F.lit(True))
+        remove_written(flags)
         remove_written(made)
         made = trimmed
         if remaining == size:
@@ -117,7 +126,9 @@ def strong_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) ->
         if size == 0:
             remove_written(live)
             break
-        start = graph_vertices(live).select("period", "id", F.col("id").alias("f"), F.col("id").alias("b"))
+        start = materialize(
+            graph_vertices(live).select("period", "id", F.col("id").alias("f"), F.col("id").alias("b"))
+        )
         both_ways = materialize(
             live.select("period", F.col("src").alias("sender"), F.col("dst").alias("receiver"), F.lit(True).alias("forward"))
             .unionByName(
@@ -142,7 +153,7 @@ def strong_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) ->
             .select("period", "src", "dst"),
             F.lit(True),
         )
-        for used in (final, both_ways, trimmed):
+        for used in (start, final, both_ways, trimmed):
             remove_written(used)
     if not found:
         return vertices.select("period", "id", F.col("id").alias("component"))

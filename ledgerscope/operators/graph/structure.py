@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.graph.build import graph_vertices, undirected_pairs
+from ledgerscope.operators.graph.iterate import materialize
 
 # Vertices of one week are ranked for the core in this many hash-salted slices before a final merge.
 CORE_RANK_SLICES = 64
@@ -54,11 +55,12 @@ def degree_assortativity(edges: DataFrame) -> DataFrame:
 
     A vertex with out-degree ``x`` is the source of ``x`` edges, so sums of ``x`` over edges are sums of ``x * x``
     over vertices, and likewise for ``y``. Only the mixed sum needs edges: out-degrees are added up per target,
-    with map-side partials, so no row of a much-used target is joined.
+    with map-side partials, so no row of a much-used target is joined. Degrees are read from a table there, which
+    lets Spark split the edges of a much-used source.
     """
     big = "decimal(20,0)"
     c = F.col
-    degs = degrees(edges)
+    degs = materialize(degrees(edges))
     x = degs.where("out_deg > 0").select("period", c("id").alias("src"), c("out_deg").alias("x"))
     heard = (
         edges.join(x, ["period", "src"]).groupBy("period", c("dst").alias("id")).agg(F.sum("x").alias("sources_out"))
@@ -82,8 +84,9 @@ def degree_assortativity(edges: DataFrame) -> DataFrame:
 
 def _oriented(pairs: DataFrame) -> DataFrame:
     """Orient each undirected pair from lower to higher ``(degree, id)`` so every vertex has at most about
-    sqrt(2E) out-neighbours, which bounds the wedge join even around hubs."""
-    deg = (
+    sqrt(2E) out-neighbours, which bounds the wedge join even around hubs. Degrees are read from a table, which
+    lets Spark split a hub's pairs where the two meet."""
+    deg = materialize(
         pairs.select("period", F.explode(F.array("a", "b")).alias("id"))
         .groupBy("period", "id")
         .agg(F.count(F.lit(1)).alias("k"))

@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_kept: set[str] = set()  # intermediate tables of this process that are still there
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raise when the session names none."""
@@ -51,15 +53,28 @@ def written(spark: SparkSession, path: str) -> DataFrame:
     delete it once it is superseded."""
     table = spark.read.parquet(path)
     table._written_path = path
+    _kept.add(path)
     return table
 
 
 def remove_written(table: DataFrame) -> None:
     """Delete a table made by :func:`materialize` in this run; anything else is left alone."""
     path = getattr(table, "_written_path", None)
-    if path is None:
-        return
-    spark = table.sparkSession
+    if path is not None:
+        _remove(table.sparkSession, path)
+
+
+def remove_intermediate(spark: SparkSession) -> None:
+    """Delete every intermediate table that jobs of this process wrote and still keep.
+
+    Lazy results read such tables, so call it once all results are written or collected.
+    """
+    for path in list(_kept):
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    _kept.discard(path)
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -71,8 +71,9 @@ def test_distance_wealth_and_bands(spark, sf0001):
         vals = sorted(x.norm_balance for x in rows if x.distance == d and x.norm_balance is not None)
         assert r.n == len(vals) and abs(r.mean - sum(vals) / len(vals)) < 1e-12
         assert approx[d].n == r.n and abs(approx[d].mean - r.mean) < 1e-12
-        lo_ok = vals[int(0.015 * (len(vals) - 1))] <= approx[d].p2_5 <= vals[-(1 + int(0.015 * (len(vals) - 1)))]
-        assert lo_ok
+        for got, share in ((approx[d].p2_5, 0.025), (approx[d].p97_5, 0.975)):
+            low, high = (int((share + slack) * (len(vals) - 1)) for slack in (-0.01, 0.01))
+            assert vals[max(low, 0)] <= got <= vals[min(high + 1, len(vals) - 1)]
 
 
 def test_wealth_by_distance_and_normalised_values(spark, sf0001):

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.operators import transactions as tx
-from ledgerscope.operators.graph.structure import degree_assortativity
+from ledgerscope.operators.accounts import account_vertices
+from ledgerscope.operators.graph.components import strong_components
+from ledgerscope.operators.graph.structure import average_clustering, degree_assortativity, triangle_weights
 from ledgerscope.plans import baking, etl, graphs, wealth
 from ledgerscope.plans.inputs import Ledger
+from ledgerscope.sources.storage import materialize, remove_intermediate
 from ledgerscope.sources.tables import write_csv, write_partitioned
 
 from .conftest import rows
@@ -67,3 +72,56 @@ def test_assortativity_around_a_hub(spark):
     spread = ((mean([a * a for a in x]) - mean(x) ** 2) * (mean([b * b for b in y]) - mean(y) ** 2)) ** 0.5
     got = degree_assortativity(spark.createDataFrame(sorted(edges), "period int, src long, dst long")).first()
     assert got.assortative_coeff == pytest.approx(cov / spread)
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Make Spark treat a few kilobytes as a large partition."""
+    settings = {"advisoryPartitionSizeInBytes": "4k", "skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "skewJoin.skewedPartitionFactor": "2", "coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(f"spark.sql.adaptive.{name}", value)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    for name in settings:
+        spark.conf.unset(f"spark.sql.adaptive.{name}")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_large_week_is_written_in_several_files(spark, tmp_path, small_partitions):
+    week = spark.range(50_000, numPartitions=8).select("id", F.lit(202101).alias("period"))
+    write_partitioned(week, str(tmp_path / "t"))
+    assert len([f for f in os.listdir(tmp_path / "t" / "period=202101") if f.endswith(".parquet")]) > 1
+
+
+def test_a_hub_is_split_where_pairs_meet_degrees(spark, capsys, small_partitions):
+    hub = spark.range(1, 60_000, numPartitions=8).select(F.lit(1).alias("period"), F.col("id").alias("src"), F.lit(0).cast("long").alias("dst"))
+    triangles = triangle_weights(hub.unionByName(spark.createDataFrame([(1, 1, 2)], "period int, src long, dst long")))
+    assert sorted(tuple(r) for r in triangles.collect()) == [(1, 0, 1), (1, 1, 1), (1, 2, 1)]
+    triangles.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
+def test_intermediate_tables_are_removed_on_request(spark, tmp_path):
+    remove_intermediate(spark)
+    kept = materialize(spark.range(3))
+    ring = spark.createDataFrame([(1, i, (i + 1) % 5) for i in range(5)], "period int, src long, dst long")
+    assert {r.component for r in strong_components(ring).collect()} == {0} and kept.count() == 3
+    folder = os.path.dirname(kept.inputFiles()[0].removeprefix("file:"))
+    others = set(os.listdir(os.path.dirname(folder))) - {os.path.basename(folder)}
+    remove_intermediate(spark)
+    assert not os.path.exists(folder) and set(os.listdir(os.path.dirname(os.path.dirname(folder)) + "/ledgerscope")) <= others
+
+
+def test_vertices_are_accounts_that_do_not_bake(spark, sf0001):
+    accounts = Ledger(spark, sf0001).accounts()
+    want = {(r.id, r.balance) for r in accounts.collect() if r.account_type is not None and r.account_type != 1}
+    assert want and {tuple(r) for r in account_vertices(accounts).collect()} == want
+
+
+def test_sampled_clustering(spark, sf0001):
+    everything = graphs.sampled_weekly_clustering(spark, sf0001, fraction=1.0)
+    assert rows(everything.select("period", "avg_cluster")) == rows(average_clustering(Ledger(spark, sf0001).fee_graph()))
+    sampled = rows(graphs.sampled_weekly_clustering(spark, sf0001))
+    assert sampled and sampled == rows(graphs.sampled_weekly_clustering(spark, sf0001))
+    assert all(0 <= value <= 1 for _, *values in sampled for value in values)
