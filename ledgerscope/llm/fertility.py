@@ -3,7 +3,7 @@
 A public vocabulary was made for ordinary text, so ordinary text costs few tokens. Three measures of a document's
 tokens tell when it isn't: characters per token fall with noise and broken encodings, the share of byte-fallback
 tokens rises with symbols outside the vocabulary, and the entropy of the token distribution falls with
-repetition. Rejection bands for each language, or else for the script, turn them into a verdict; plain counts of
+repetition. Rejection bands, blended from each language and its script, turn them into a verdict; plain counts of
 words, symbols and repetition are reported beside it.
 """
 
@@ -38,15 +38,17 @@ class Band:
     most_byte_share: float
 
 
-#: By script. A language or script with enough documents gets a narrower band from its own corpus.
+#: By script. The more documents a script and a language have, the more their own corpus narrows the band.
 BANDS = {
     "latin": Band(1.2, 0.10), "greek": Band(0.7, 0.30), "cyrillic": Band(1.0, 0.15), "semitic": Band(0.5, 0.40),
     "indic": Band(0.3, 0.85), "cjk": Band(0.3, 0.75), "other": Band(0.25, 1.0),
 }
 LEAST_ENTROPY = 0.5
-#: How many standard deviations below the median of its language a document's characters per token may lie, how
-#: narrow that may get as a part of the median, and how many different documents a language needs for it.
-DEVIATIONS, LEAST_WIDTH, LEAST_DOCUMENTS = 4.0, 0.06, 100
+#: How many standard deviations below the median of its language a document's characters per token may lie, and how
+#: narrow that may get as a part of the median.
+DEVIATIONS, LEAST_WIDTH = 4.0, 0.06
+#: As how many documents of a language its script counts, and as how many of a script its entry in ``BANDS``.
+PRIOR_DOCUMENTS = 10
 
 _SCRIPT_ENDS = {  # the code point after each run of one script, from U+0080 on
     0xC0: "other", 0x250: "latin", 0x370: "other", 0x400: "greek", 0x530: "cyrillic", 0x590: "other",
@@ -140,32 +142,60 @@ def measure(text: Column, model: bytes) -> Column:
     return F.pandas_udf(compute, fields)(text)
 
 
+def least_chars_per_token(measured: DataFrame) -> DataFrame:
+    """``group`` and ``least``: the fewest characters per token that each language allows.
+
+    ``measured`` has ``group`` (the language), ``script``, ``n_tokens``, ``word_chars`` and ``chars_per_token`` of
+    ordinary documents. A few documents say little about their language, so its limit is blended with that of all
+    languages in its script, and that one with the fixed limit of the script, each weighted by its documents. Copies
+    count once, so that a text that is copied often can't narrow the band.
+    """
+    def limit(median: Column, deviation: Column) -> Column:
+        return median - F.greatest(DEVIATIONS * deviation, LEAST_WIDTH * median)
+
+    def blend(own: Column, n: str, prior: Column) -> Column:
+        return (F.col(n) * own + PRIOR_DOCUMENTS * prior) / (F.col(n) + PRIOR_DOCUMENTS)
+
+    languages = settled(
+        measured.groupBy("group", "n_tokens", "word_chars", "chars_per_token").agg(F.min("script").alias("script"))
+        .groupBy("group").agg(F.percentile_approx("chars_per_token", [0.25, 0.5], 10_000).alias("q"), F.count("*").alias("n"),
+                              F.mode("script", deterministic=True).alias("script"))
+        # The deviation is that of a normal distribution, from its lower quartile.
+        .select("group", "script", "n", F.col("q")[1].alias("median"), ((F.col("q")[1] - F.col("q")[0]) / 0.6745).alias("deviation"))
+    )
+    # Languages of one script differ in their medians, which counts as deviation there.
+    variance = F.sum(F.col("n") * (F.col("deviation") ** 2 + F.col("median") ** 2)) / F.sum("n") - F.col("mean") ** 2
+    means = languages.groupBy("script").agg((F.sum(F.col("n") * F.col("median")) / F.sum("n")).alias("mean"))
+    scripts = (
+        languages.join(means, "script").groupBy("script", "mean")
+        .agg(F.sum("n").alias("n_script"), F.sqrt(F.greatest(variance, F.lit(0.0))).alias("spread"))
+        .select("script", blend(limit(F.col("mean"), F.col("spread")), "n_script", _by_script("least_chars_per_token")).alias("usual"))
+    )
+    return languages.join(scripts, "script").select(
+        "group", blend(limit(F.col("median"), F.col("deviation")), "n", F.col("usual")).alias("least"))
+
+
+def _by_script(name: str) -> Column:
+    """A field of the fixed band of ``script``."""
+    return F.create_map(*[x for script, band in BANDS.items() for x in (F.lit(script), F.lit(getattr(band, name)))])[F.col("script")]
+
+
 def judge(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, all counts and measures, ``base_failed`` and ``kept`` for every row of ``docs``.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``. A document fails the base rules with under ``LEAST_WORDS``
     words or with over ``MOST_REPEATED`` of its words in repeated 3-word windows; null and empty texts do. It is
-    kept if it also lies in the band of its script and, where the corpus has enough different documents, of its
-    language (of its script, if the language is null). Copies count once there, so that a text that is copied often
-    can't narrow the band.
+    kept if it also lies in the band of its script and of its language (see :func:`least_chars_per_token`). Documents
+    without a language count as one language for each script.
     """
     measured = settled(docs.select("doc_id", "lang", measure(F.col("text"), model).alias("m"))
                        .select("doc_id", "m.*", F.coalesce("lang", "m.script").alias("group")))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    middle = (
-        measured.where(~failed).select("group", "n_tokens", "word_chars", "chars_per_token").distinct()
-        .groupBy("group").agg(F.percentile_approx("chars_per_token", [0.25, 0.5], 10_000).alias("q"), F.count("*").alias("n"))
-        .where(F.col("n") >= LEAST_DOCUMENTS)
-    )
-    deviation = (F.col("q")[1] - F.col("q")[0]) / 0.6745  # of a normal distribution, from its lower quartile
-    least = F.col("q")[1] - F.greatest(DEVIATIONS * deviation, LEAST_WIDTH * F.col("q")[1])
-    by_script = {name: F.create_map(*[x for script, band in BANDS.items() for x in (F.lit(script), F.lit(getattr(band, name)))])
-                 for name in ("least_chars_per_token", "most_byte_share")}
     inside = (
-        (F.col("chars_per_token") >= F.greatest("least", by_script["least_chars_per_token"][F.col("script")]))
-        & (F.col("byte_share") <= by_script["most_byte_share"][F.col("script")]) & (F.col("entropy") >= LEAST_ENTROPY)
+        (F.col("chars_per_token") >= F.greatest("least", _by_script("least_chars_per_token")))
+        & (F.col("byte_share") <= _by_script("most_byte_share")) & (F.col("entropy") >= LEAST_ENTROPY)
     )
     return (
-        measured.join(settled(middle.select("group", least.alias("least"))), "group", "left")
+        measured.join(settled(least_chars_per_token(measured.where(~failed))), "group", "left")
         .withColumn("base_failed", failed).withColumn("kept", ~failed & inside).drop("group", "least")
     )
