@@ -3,8 +3,9 @@
 Every source has a target number of words. A document is taken as often as its source's target goes into the
 source's size; what remains of that ratio is the chance of taking it once more. The cube method settles these
 chances: it moves them along directions that keep the totals of documents and words, until all but a few are 0 or
-1. This *flight* runs in blocks of documents side by side, the unsettled few of all blocks fly again together, and
-only the last handful of each source lands by choosing the outcome nearest to its remaining words.
+1. This *flight* runs in blocks of documents side by side, and the unsettled few of all blocks fly again together. The
+last handful of each source lands by choosing the outcome nearest to its remaining words, in the company of one block
+of settled documents, which can make up for a long one.
 """
 
 from __future__ import annotations
@@ -103,6 +104,11 @@ def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
     return out
 
 
+def _block(block: int) -> Column:
+    """The block that a document is dealt to, of as many as its source's ``n`` rows need."""
+    return F.pmod(F.xxhash64("key"), F.greatest(F.lit(1), F.ceil(F.col("n") / block)))
+
+
 def _flight(rows: DataFrame, block: int, last: bool) -> DataFrame:
     """One flight of all rows, each source in blocks dealt by ``key``; the last one lands."""
 
@@ -113,7 +119,7 @@ def _flight(rows: DataFrame, block: int, last: bool) -> DataFrame:
         chance = land(chance, size) if last else chance
         return table.set_column(table.schema.get_field_index("chance"), "chance", pa.array(chance))
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.greatest(F.lit(1), F.ceil(F.col("n") / block))))
+    dealt = rows.withColumn("block", _block(block))
     return dealt.groupBy("source", "block").applyInArrow(settle, dealt.schema).drop("block")
 
 
@@ -133,15 +139,18 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_
         rows.alias("r").join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
         .select("r.*", "source_size", "target", "n", F.xxhash64("doc_id", "text_key").alias("key"),
                 F.floor(ratio).alias("whole"), (ratio - F.floor(ratio)).alias("chance"))
+        .withColumn("company", _block(block) == 0)
     )
     most_rows = sources.agg(F.max("n")).first()[0] or 0
     unsettled, landed = (F.col("chance") > _SETTLED) & (F.col("chance") < 1 - _SETTLED), []
+    waiting, flying = flying.where(F.col("n") <= block), flying.where(F.col("n") > block)
     while most_rows > block:  # a block leaves two documents at most
         flown = settled(_flight(flying, block, last=False))
-        landed.append(flown.where(~unsettled))
+        landed.append(flown.where(~unsettled & ~F.col("company")))
+        waiting = waiting.union(flown.where(~unsettled & F.col("company")))
         flying = flown.where(unsettled).withColumn("n", 2 * F.ceil(F.col("n") / block))
         most_rows = 2 * -(-most_rows // block)
-    landed.append(settled(_flight(flying, block, last=True)))
+    landed.append(settled(_flight(waiting.union(flying).withColumn("n", F.lit(1).cast("long")), block, last=True)))
     result = landed[0]
     for part in landed[1:]:
         result = result.union(part)

@@ -205,3 +205,14 @@ def test_mix_meets_its_targets(spark):
         assert abs(sum(r["size"] * r.repeats for r in own) - own[0].target) < 60
     assert sorted(map(str, taken)) == sorted(map(str, mixing.mix(docs.repartition(5), block=64).collect()))
     assert mixing.take(docs).columns == docs.columns
+
+
+def test_long_documents_are_made_up_for_at_every_size(spark):
+    rng = random.Random(6)
+    rows = [(i, "w " * (rng.randint(1, 40) if i % 50 else 3000 + i), None, "a" if i % 10 else "b", "") for i in range(1, 900)]
+    rows += [(i, "w " * (rng.randint(1, 40) if i % 50 else 3000 + i), None, "c", "") for i in range(1000, 1300)]
+    taken = mixing.mix(spark.createDataFrame(rows, DOC), block=100).collect()
+    assert len(taken) == len(rows)
+    for source in "abc":
+        own = [r for r in taken if r.source == source]
+        assert abs(sum(r["size"] * r.repeats for r in own) - own[0].target) < 10
