@@ -90,23 +90,29 @@ def _usable(embedding: Column) -> Column:
 
 
 def _compare(k: int):
-    """The best ``k`` pairs for each query of one block."""
+    """The best ``k`` pairs for each query of one block, each id once with its nearest vector."""
 
     def best(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         if len(vectors) and len(queries):
+            vectors = vectors.sort_by("vec_id")
             v, q = _matrix(vectors["embedding"]), _matrix(queries["vector"])
             ids, asked = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
+            starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
             v_norm, q_norm = np.linalg.norm(v, axis=1), np.linalg.norm(q, axis=1)
             parts = []
             for a in range(0, len(q), 256):
                 close = (q[a : a + 256] @ v.T) / v_norm / q_norm[a : a + 256, None]
                 close[asked[a : a + 256, None] == ids] = -np.inf
-                least = np.partition(close, -k, axis=1)[:, -k, None] if len(v) > k else np.full((len(close), 1), -2.0)
+                by_id = close if len(starts) == len(ids) else np.maximum.reduceat(close, starts, axis=1)
+                least = np.partition(by_id, -k, axis=1)[:, -k, None] if len(starts) > k else np.full((len(close), 1), -2.0)
                 # Matrix products round differently by place; all ties of the last place stay for exact scores.
                 row, col = np.nonzero((close >= least - 1e-9) & (close > -2))
                 score = (q[a + row] * v[col]).sum(axis=1) / (v_norm[col] * q_norm[a + row])
-                order = np.lexsort([ids[col], -score, row])
+                order = np.lexsort([-score, ids[col], row])
+                again = (np.diff(row[order], prepend=-1) == 0) & (np.diff(ids[col[order]], prepend=0) == 0)
+                order = order[~again]
+                order = order[np.lexsort([ids[col[order]], -score[order], row[order]])]
                 place = np.arange(len(order)) - np.searchsorted(row[order], row[order])
                 order = order[place < k]
                 parts.append((asked[a + row[order]], ids[col[order]], score[order]))
@@ -136,10 +142,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, **hashing) -> Data
 
     placed = settled(usable.where(F.size("embedding") == dimensions)
                      .withColumn("buckets", F.pandas_udf(place, "array<int>")("embedding")).withColumn("asks", is_query))
-    filled = placed.select(F.posexplode("buckets").alias("table", "bucket")).groupBy("table", "bucket").count().collect()
-    counts = np.zeros((hashes.tables, hashes.cells**hashes.functions), np.int64)
+    filled = placed.select("vec_id", F.posexplode("buckets").alias("table", "bucket")).groupBy("table", "bucket").agg(
+        F.count("*").alias("rows"), F.count_distinct("vec_id").alias("ids")).collect()
+    counts, ids = np.zeros((2, hashes.tables, hashes.cells**hashes.functions), np.int64)
     for row in filled:  # as many rows as there are buckets, at most
-        counts[row["table"], row["bucket"]] = row["count"]
+        counts[row["table"], row["bucket"]], ids[row["table"], row["bucket"]] = row["rows"], row["ids"]
     blocks = -(-counts // BLOCK_VECTORS)
     first_block = (np.cumsum(blocks) - blocks.ravel()).reshape(blocks.shape)
 
@@ -151,7 +158,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, **hashing) -> Data
                 for table, chance in enumerate(chances):
                     order = np.argsort(-chance, kind="stable")
                     order = order[counts[table, order] > 0]
-                    enough = (np.cumsum(chance[order]) >= hashes.success) & (np.cumsum(counts[table, order]) > k)
+                    enough = (np.cumsum(chance[order]) >= hashes.success) & (np.cumsum(ids[table, order]) > k)
                     for bucket in order[: int(np.argmax(enough)) + 1 if enough.any() else len(order)]:
                         visited.extend(range(first_block[table, bucket], first_block[table, bucket] + blocks[table, bucket]))
                 out.append(np.array(visited, np.int64))

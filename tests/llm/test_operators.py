@@ -216,3 +216,11 @@ def test_long_documents_are_made_up_for_at_every_size(spark):
     for source in "abc":
         own = [r for r in taken if r.source == source]
         assert abs(sum(r["size"] * r.repeats for r in own) - own[0].target) < 10
+
+
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(1).normal(size=(60, 8)))]
+    schema = "vec_id long, embedding array<double>"
+    once, often = (neighbours.nearest(spark.createDataFrame(r, schema), F.col("vec_id") % 20 == 0, success=1.0).collect()
+                   for r in (rows, rows * 6))
+    assert len(once) == 15 and {(r.query_id, r.rank, r.vec_id) for r in once} == {(r.query_id, r.rank, r.vec_id) for r in often}
