@@ -11,6 +11,7 @@ Buckets are cut into blocks of bounded size, and each block meets the queries th
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -122,26 +123,14 @@ def _compare(k: int):
     return best
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, **hashing) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``: the ``k`` nearest found for each query.
-
-    ``vectors`` has ``vec_id`` (long) and ``embedding``; ``is_query`` picks the queries among them, and all other rows
-    are candidates. Nearness is the cosine; ties go to the smaller id. Vectors that are null, zero or of another
-    length than the longest, or that hold null or non-finite parts, take no part. A query whose first buckets hold
-    fewer than ``k`` candidates visits more, so it gets all there are if there are fewer. Repeated ids count once.
-    """
-    usable = vectors.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).select("vec_id", "embedding")
-    dimensions = usable.agg(F.max(F.size("embedding"))).first()[0]
-    if not dimensions:
-        return usable.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    hashes = Hashing(dimensions, **hashing)
+def _pairs(usable: DataFrame, is_query: Column, k: int, hashes: Hashing) -> DataFrame:
+    """``query_id``, ``vec_id`` and ``score`` of the best ``k`` in each block a query visits, for vectors of one length."""
 
     def place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series(list(hashes.buckets(_units(_matrix(batch)))) if len(batch) else [], dtype=object)
 
-    placed = settled(usable.where(F.size("embedding") == dimensions)
-                     .withColumn("buckets", F.pandas_udf(place, "array<int>")("embedding")).withColumn("asks", is_query))
+    placed = settled(usable.withColumn("buckets", F.pandas_udf(place, "array<int>")("embedding")).withColumn("asks", is_query))
     filled = placed.select("vec_id", F.posexplode("buckets").alias("table", "bucket")).groupBy("table", "bucket").agg(
         F.count("*").alias("rows"), F.count_distinct("vec_id").alias("ids")).collect()
     counts, ids = np.zeros((2, hashes.tables, hashes.cells**hashes.functions), np.int64)
@@ -177,8 +166,25 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, **hashing) -> Data
         .select("vec_id", "embedding", (F.col("first") + F.pmod(F.xxhash64("vec_id"), "n")).alias("block"),
                 F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
     )
-    pairs = stored.groupBy("block", "slice").cogroup(asked.groupBy("block", "slice")).applyInArrow(
+    return stored.groupBy("block", "slice").cogroup(asked.groupBy("block", "slice")).applyInArrow(
         _compare(k), "query_id long, vec_id long, score double")
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, **hashing) -> DataFrame:
+    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``: the ``k`` nearest found for each query.
+
+    ``vectors`` has ``vec_id`` (long) and ``embedding``; ``is_query`` picks the queries among them, and all other rows
+    of its length are candidates. Nearness is the cosine; ties go to the smaller id. Vectors that are null or zero, or
+    that hold null or non-finite parts, take no part. A query whose first buckets hold fewer than ``k`` candidates
+    visits more, so it gets all there are if there are fewer. Repeated ids count once.
+    """
+    usable = vectors.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).select("vec_id", "embedding")
+    by_length = usable.groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("n"), F.count_if(is_query).alias("asks"))
+    lengths = [row["length"] for row in by_length.where("n > 1 AND asks > 0").orderBy("length").collect()]
+    if not lengths:
+        return usable.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    found = [_pairs(usable.where(F.size("embedding") == n), is_query, k, Hashing(n, **hashing)) for n in lengths]
+    pairs = functools.reduce(DataFrame.union, found)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)

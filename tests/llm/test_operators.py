@@ -224,3 +224,11 @@ def test_repeated_vectors_take_one_place(spark):
     once, often = (neighbours.nearest(spark.createDataFrame(r, schema), F.col("vec_id") % 20 == 0, success=1.0).collect()
                    for r in (rows, rows * 6))
     assert len(once) == 15 and {(r.query_id, r.rank, r.vec_id) for r in once} == {(r.query_id, r.rank, r.vec_id) for r in often}
+
+
+def test_vectors_of_every_length_find_their_own_kind(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=8 if i < 30 else 5 if i < 40 else 9).tolist()) for i in range(41)]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0).collect()
+    assert sorted({r.query_id for r in got}) == [0, 10, 20, 30] and len(got) == 20
+    assert all((r.query_id < 30) == (r.vec_id < 30) and r.vec_id < 40 for r in got)
