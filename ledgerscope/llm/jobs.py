@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.sources.storage import fresh_path
 
-from . import extraction, fertility, mixing, neighbours, pieces, quality, secrets, simhash, toxicity
+from . import extraction, fertility, filter_audit, mixing, neighbours, pieces, quality, secrets, simhash, toxicity, transducer
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -99,3 +99,20 @@ def main_texts(spark: SparkSession, root: str) -> DataFrame:
     text = extraction.main_text(F.col("html"), extraction.learn())
     return (_table(spark, root, "pages").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source, in every order: short texts (A), few different words (B), many capitals
+    (C), any symbol (D) and copies of another text (E)."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    seen = F.col("seen")
+    rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), filter_audit.text_key(F.col("text")).alias("text_key"),
+                       transducer.counts(F.col("text")).alias("seen")).select(
+        "doc_id", "part", "text_key", filter_audit.flags(
+            seen.n_words < 200, 100 * seen.n_distinct < 50 * seen.n_words, 100 * seen.n_capitals > 2 * seen.n_chars,
+            seen.n_symbols > 0).alias("fails"))
+    marks = labels.groupBy("doc_id").agg(*[F.coalesce(F.max(F.col(mark) == 1), F.lit(False)).alias(name)
+                                           for mark, name in (("quality", "good"), ("toxic", "toxic"))])
+    marked = rows.join(marks, "doc_id", "left").fillna(False, ["good", "toxic"])
+    counted = filter_audit.count_failures(marked, ["part", "good", "toxic"], copy_bit=4)
+    return filter_audit.interactions(counted, "ABCDE", watched=["good", "toxic"])

@@ -11,23 +11,26 @@ def words(text: str | None) -> list[bytes]:
 
 
 class WordCache:
-    """Packed results of ``compute`` (bytes per word), remembered for up to ``limit`` distinct words.
+    """Packed results of ``compute`` (bytes per word), remembered for up to ``limit`` bytes of words and results.
 
     Prose repeats most of its words, so per-word work runs once per distinct word of a task; when the cache is
     full it starts anew, which bounds memory and changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], limit: int = 150_000):
-        self.compute, self.limit, self.known = compute, limit, {}
+    _ENTRY = 150  # bytes that an entry takes besides its contents
+
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], limit: int = 32_000_000):
+        self.compute, self.limit, self.known, self.size = compute, limit, {}, 0
 
     def join_all(self, texts: list[list[bytes]]) -> list[bytes]:
         """For each text, given as words, the results of its words in order as one byte string."""
+        if self.size > self.limit:
+            self.known, self.size = {}, 0
         known = self.known
         fresh = list({w for tokens in texts for w in tokens if w not in known})
-        if known and len(known) + len(fresh) > self.limit:
-            known.clear()
-            fresh = list({w for tokens in texts for w in tokens})
-        known.update(zip(fresh, self.compute(fresh), strict=True))
+        results = self.compute(fresh)
+        known.update(zip(fresh, results, strict=True))
+        self.size += sum(map(len, fresh)) + sum(map(len, results)) + self._ENTRY * len(fresh)
         return [b"".join([known[w] for w in tokens]) for tokens in texts]
 
 
