@@ -21,7 +21,7 @@ from .text import WordCache, portions, words
 SHINGLE_WORDS = 5
 #: One hash in so many is kept.
 SCALE = 4
-_BITS = 48  # of a hash; 12 hexadecimal digits
+_BITS = 31  # of a hash, so that it fits in an int
 _LIMIT = (1 << _BITS) // SCALE
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so multiplying loses nothing
 _MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -51,19 +51,19 @@ def text_sketches(texts: list[str | None], cache: WordCache, shingle_words: int
             hashes = hashes[: max(1, int(np.searchsorted(hashes, np.uint64(_LIMIT))))]
         else:
             hashes = np.empty(0, np.uint64)
-        sketches.append(hashes.astype(np.int64))
+        sketches.append(hashes.astype(np.int32))
     return sketches
 
 
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The sketch of a text as a sorted array of longs; empty for null and for texts without words."""
+    """The sketch of a text as a sorted array of ints; empty for null and for texts without words."""
 
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         cache = WordCache(_hash_words)
         for batch in batches:
             yield pd.Series([s for run in portions(batch) for s in text_sketches(run, cache, shingle_words)], dtype=object)
 
-    return F.pandas_udf(compute, "array<long>")(text)
+    return F.pandas_udf(compute, "array<int>")(text)
 
 
 def merged(a: Column, b: Column) -> Column:
@@ -84,5 +84,5 @@ def containment(a: Column, b: Column) -> Column:
 
 
 def as_text(sketch_: Column) -> Column:
-    """A sketch as one string, 12 hexadecimal digits for each hash."""
-    return F.array_join(F.transform(sketch_, lambda h: F.lower(F.lpad(F.hex(h), _BITS // 4, "0"))), "")
+    """A sketch as one string, 8 hexadecimal digits for each hash."""
+    return F.array_join(F.transform(sketch_, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")

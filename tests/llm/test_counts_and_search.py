@@ -143,5 +143,5 @@ def test_sketches_estimate_containment_and_merge(spark):
     assert abs(found[1].near - plain_containment(a, b)) < 0.05 and found[2].near == found[1].near
     assert [found[i].near for i in (3, 4, 5, 6, 7, 8)] == [1, 1, 0, 1, 0, 0]
     assert found[1].across <= 4  # only shingles that span both texts are new in the whole
-    assert found[4].text == "" and len(found[6].text) == 12 and found[1].text == found[3].text
+    assert found[4].text == "" and len(found[6].text) == 8 and found[1].text == found[3].text
     assert sketches.text_sketches([a], WordCache(sketches._hash_words, limit=10))[0].tolist() == found[1].x
