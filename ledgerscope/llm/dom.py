@@ -1,7 +1,7 @@
 """A small tolerant reader of HTML into the block tree that text extraction works on.
 
 Only what decides about text is kept: block elements and runs of text, each a node with its measures. Inline
-elements are part of their run, and elements that are never read (scripts, styles, the head) leave nothing.
+elements are part of their run, and elements that are never read (scripts, styles, titles) leave nothing.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_SILENT = "script|style|head|template|noscript|textarea|select|iframe|object|svg|canvas|title|audio|video|math"
+#: Elements whose contents are never read. Without an end tag, the first two hide the rest of the page, as in browsers;
+#: the others then hide nothing.
+_HIDING = ("script", "style")
+_SILENT = frozenset((*_HIDING, *"template noscript textarea select iframe object svg canvas title audio video math".split()))
+_SELF_CLOSING = ("svg", "math")
+_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in _SILENT}
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({_SILENT})\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?:/>|>.*?(?:</\1\s*>|$))"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|$)|<[/!?a-z][^>]*+>?",
+    r"<!--.*?(?:-->|$)|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|$)|<[/!?a-z][^>]*+>?",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -25,7 +29,8 @@ _SPACES = re.compile(r"\s+")
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr br img nobr ruby rt rp input button html".split())
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without contents, and the head, whose contents are all silent or empty: any other element begins the body.
+_VOID = frozenset("head area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}
 
@@ -70,15 +75,25 @@ class Page:
             run.clear()
             linked = 0
 
-        for token in _TOKEN.finditer(source):
+        unclosed: set[str] = set()  # silent elements that have no end tag any more
+        while token := _TOKEN.search(source, at):
             if token.start() > at:
                 run.append(source[at : token.start()])
                 linked += (token.start() - at) * (links > 0)
             at = token.end()
-            name = token[3]
+            name = token[2]
             if not name:
                 continue
             name = name.lower()
+            if name in _SILENT:
+                if token[1] or name in unclosed or (name in _SELF_CLOSING and token[3].endswith("/")):
+                    continue
+                if end := _END[name].search(source, at):
+                    at = end.end()
+                else:
+                    unclosed.add(name)
+                    at = len(source) if name in _HIDING else at
+                continue
             if name in _VOID:
                 if name == "br":
                     run.append(" ")
@@ -86,8 +101,8 @@ class Page:
                     end_run()
                 continue
             if name == "a":
-                links = max(0, links + (-1 if token[2] else 1))
-            if token[2]:
+                links = max(0, links + (-1 if token[1] else 1))
+            if token[1]:
                 for i in range(len(stack) - 1, 0, -1):
                     if stack[i][0] == name:
                         if name not in INLINE:
@@ -111,8 +126,8 @@ class Page:
                     break
             links = 0
             flags = _TAG_BIT.get(name, 0)
-            if token[4]:
-                for value in _ATTRIBUTE.findall(token[4]):
+            if token[3]:
+                for value in _ATTRIBUTE.findall(token[3]):
                     for word in _WORD.findall(value.lower()):
                         flags |= _WORD_BIT.get(word, 0)
             stack.append((name, page._add(stack[-1][1], flags, "", 0)))

@@ -145,7 +145,7 @@ def measure(text: Column, model: bytes) -> Column:
 def least_chars_per_token(measured: DataFrame) -> DataFrame:
     """``group`` and ``least``: the fewest characters per token that each language allows.
 
-    ``measured`` has ``group`` (the language), ``script``, ``n_tokens``, ``word_chars`` and ``chars_per_token`` of
+    ``measured`` has ``group`` (the language), ``script``, ``text_key`` (a hash of the text) and ``chars_per_token`` of
     ordinary documents. A few documents say little about their language, so its limit is blended with that of all
     languages in its script, and that one with the fixed limit of the script, each weighted by its documents. Copies
     count once, so that a text that is copied often can't narrow the band.
@@ -157,7 +157,7 @@ def least_chars_per_token(measured: DataFrame) -> DataFrame:
         return (F.col(n) * own + PRIOR_DOCUMENTS * prior) / (F.col(n) + PRIOR_DOCUMENTS)
 
     languages = settled(
-        measured.groupBy("group", "n_tokens", "word_chars", "chars_per_token").agg(F.min("script").alias("script"))
+        measured.groupBy("group", "text_key").agg(F.min("script").alias("script"), F.min("chars_per_token").alias("chars_per_token"))
         .groupBy("group").agg(F.percentile_approx("chars_per_token", [0.25, 0.5], 10_000).alias("q"), F.count("*").alias("n"),
                               F.mode("script", deterministic=True).alias("script"))
         # The deviation is that of a normal distribution, from its lower quartile.
@@ -186,10 +186,10 @@ def judge(docs: DataFrame, model: bytes) -> DataFrame:
     ``docs`` has ``doc_id``, ``text`` and ``lang``. A document fails the base rules with under ``LEAST_WORDS``
     words or with over ``MOST_REPEATED`` of its words in repeated 3-word windows; null and empty texts do. It is
     kept if it also lies in the band of its script and of its language (see :func:`least_chars_per_token`). Documents
-    without a language count as one language for each script.
+    without a language count as one language for each script. Repeated rows are judged alike; no rows give no result.
     """
-    measured = settled(docs.select("doc_id", "lang", measure(F.col("text"), model).alias("m"))
-                       .select("doc_id", "m.*", F.coalesce("lang", "m.script").alias("group")))
+    measured = settled(docs.select("doc_id", "lang", F.xxhash64("text").alias("text_key"), measure(F.col("text"), model).alias("m"))
+                       .select("doc_id", "text_key", "m.*", F.coalesce("lang", "m.script").alias("group")))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     inside = (
         (F.col("chars_per_token") >= F.greatest("least", _by_script("least_chars_per_token")))
@@ -197,5 +197,5 @@ def judge(docs: DataFrame, model: bytes) -> DataFrame:
     )
     return (
         measured.join(settled(least_chars_per_token(measured.where(~failed))), "group", "left")
-        .withColumn("base_failed", failed).withColumn("kept", ~failed & inside).drop("group", "least")
+        .withColumn("base_failed", failed).withColumn("kept", ~failed & inside).drop("group", "least", "text_key")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -50,14 +50,14 @@ BASE_RULES = (
 
 #: Formats that services document for their own credentials.
 SERVICE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----",
-         ("private key-----",)),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----",
+         ("private key",)),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", ("eyj",)),
     Rule("code_host", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_-]{20,})",
          ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "glpat-")),
     Rule("chat", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", ("xox",)),
     Rule("payment", r"\b[rs]k_live_[A-Za-z0-9]{16,}", ("k_live_",)),
-    Rule("url_password", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,64}:[^\s:/@]{3,128}@[A-Za-z0-9.-]+", ("://",)),
+    Rule("url_password", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]+:[^\s:/@]{3,}@[A-Za-z0-9.-]+", ("://",)),
 )
 
 RULES = BASE_RULES + SERVICE_RULES
@@ -155,7 +155,7 @@ def _hits(docs: DataFrame, path: str, rules: tuple[Rule, ...]) -> DataFrame:
         .groupBy("b").agg(F.array_sort(F.collect_list(F.struct("start", "order", "end", "kind"))).alias("found"))
     )
     span = F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return small_side(settled(found.select("b", span.alias("spans"))))
+    return small_side(settled(found.select("b", span.alias("spans"))), 2 + F.size("spans"))
 
 
 def findings(docs: DataFrame, path: str, key: str = "doc_id", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -167,20 +167,30 @@ def findings(docs: DataFrame, path: str, key: str = "doc_id", rules: tuple[Rule,
         key, "blob", F.coalesce("spans", none).alias("spans"))
 
 
+def cut_spans(text: str, spans: Iterable[dict]) -> str:
+    """``text`` with ``[kind]`` in place of each span; ``spans`` are in order of their starts and may overlap."""
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += text[at : span["start"]], f"[{span['kind']}]"
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
+
+
+def _cut(text: Column, spans: Column) -> Column:
+    def compute(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, found in batches:
+            yield pd.Series([None if t is None else cut_spans(t, s) for t, s in zip(texts, found, strict=True)], dtype=object)
+
+    return F.pandas_udf(compute, "string")(text, spans)
+
+
 def redact(docs: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with ``[kind]`` in place of each secret that the ledger at ``path`` holds for its text.
 
     Overlapping secrets become one, named after the first. All columns stay, and so do texts without findings.
     """
-    def cut(done: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        apart = span["start"] >= done["at"]
-        return F.struct(F.when(apart, F.concat(done["text"], before, F.lit("["), span["kind"], F.lit("]")))
-                        .otherwise(done["text"]).alias("text"), F.greatest(done["at"], span["end"].cast("int")).alias("at"))
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    clean = F.aggregate("_spans", start, cut, lambda done: F.concat(
-        done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
     hits = _hits(docs, path, rules).withColumnsRenamed({"b": "_blob", "spans": "_spans"})
     joined = docs.join(hits, blob_id(docs["text"]) == hits["_blob"], "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    cut = _cut(F.when(F.col("_spans").isNotNull(), F.col("text")), F.col("_spans"))  # other texts stay where they are
+    return joined.withColumn("text", F.coalesce(cut, "text")).select(*docs.columns)

@@ -18,12 +18,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
-    """``df``, marked for broadcast if it is counted to have few rows; beyond that, Spark joins it as any other.
+def small_side(df: DataFrame, size: Column, most: int = 500_000) -> DataFrame:
+    """``df``, marked for broadcast if the ``size`` of its rows adds up to ``most`` at most; beyond that, Spark joins it
+    as any other.
 
-    For settled tables of short rows that meet a table with whole texts.
+    For settled tables that meet a table with whole texts. ``size`` counts short values, of up to some 50 bytes each.
     """
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= most else df
 
 
 def row_name(*columns: Column) -> Column:

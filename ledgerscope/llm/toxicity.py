@@ -25,9 +25,8 @@ from .text import words
 CUT = 0.7
 #: How many of its worst words, each counted once, a document is judged by.
 WORST_WORDS = 3
-#: Labelled documents used for fitting, at most, half of them toxic; longer ones are left to scoring alone.
+#: Labelled documents used for fitting, at most, half of them toxic.
 MAX_LABELLED = 3_000
-MAX_FIT_CHARS = 20_000
 
 BUCKETS = 1 << 18
 GRAM_BYTES = (4, 5, 6)
@@ -201,24 +200,25 @@ def _cut(worst: np.ndarray, toxic: np.ndarray) -> float:
     return float((edges[k] + edges[k + 1]) / 2)
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
-        max_chars: int = MAX_FIT_CHARS) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the texts of ``docs`` (``doc_id``, ``text``).
 
-    At most ``max_labelled`` ids take part, half of each label, the first by a hash of the id; texts over
-    ``max_chars`` are left out of the fit. Both bound what the driver receives at any volume. Null labels, ids
-    without a text row and ids with contradicting labels are left out as well.
+    At most ``max_labelled`` ids take part, half of each label, the first by a hash of the id, which bounds what the
+    driver receives at any volume. Only the different words of a text matter, so only they leave the executors. Null
+    labels, ids without a text row and ids with contradicting labels are left out. Repeated rows count once; without
+    labels nothing is learned, and every score is low.
     """
     known = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
         .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most")
         .select("doc_id", "toxic")
     )
+    different = F.array_join(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+")), " ")
     by_hash = known.orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = by_hash.where("toxic = 1").limit(max_labelled // 2).union(by_hash.where("toxic = 0").limit(max_labelled // 2))
     rows = (
-        docs.select("doc_id", "text").where(F.length("text") <= max_chars).join(F.broadcast(chosen), "doc_id")
-        .dropDuplicates(["doc_id", "text"]).toPandas().sort_values(["doc_id", "text"])
+        docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", different.alias("text"))
+        .distinct().toPandas().sort_values(["doc_id", "text"])
     )
     return fit_texts(rows["text"].tolist(), rows["toxic"].to_numpy() == 1)
 

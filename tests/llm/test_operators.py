@@ -130,8 +130,8 @@ def test_repetition_counts():
 def test_rare_languages_have_a_band_like_frequent_ones(spark):
     rng = random.Random(5)
     sizes = {"a": (2.2, 1000), "b": (1.95, 400), "c": (2.0, 101), "d": (2.0, 99), "e": (2.0, 5), "f": (1.3, 1)}
-    rows = [(lang, "latin", i, i, rng.gauss(middle, 0.03)) for lang, (middle, n) in sizes.items() for i in range(n)]
-    measured = spark.createDataFrame(rows, "group string, script string, n_tokens long, word_chars long, chars_per_token double")
+    rows = [(lang, "latin", i, rng.gauss(middle, 0.03)) for lang, (middle, n) in sizes.items() for i in range(n)]
+    measured = spark.createDataFrame(rows, "group string, script string, text_key long, chars_per_token double")
     least = {r.group: r.least for r in fertility.least_chars_per_token(measured).collect()}
     assert abs(least["c"] - least["d"]) < 0.03 and 1.75 < least["b"] < 1.9
     assert 1.5 < least["e"] < 1.9 and least["f"] > 1.4  # one poor document doesn't set its own band
