@@ -77,6 +77,14 @@ def period_week(period: Column | str) -> Column:
     return F.pmod(_col(period), F.lit(100)).cast("int")
 
 
+def week_number(period: Column | str) -> Column:
+    """Weeks from the one that holds 1 January 1970 to a period's, so that differences count calendar weeks, also over
+    the end of a year with 53 of them."""
+    # 4 January always lies in the first ISO week; 1970-01-01 was a Thursday, so days + 3 count from a Monday.
+    first = F.unix_date(F.make_date(period_year(period), F.lit(1), F.lit(4)))
+    return (F.floor((first + 3) / 7) + period_week(period) - 1).cast("int")
+
+
 def period_report_date(period: Column | str) -> Column:
     """1 January of the period's year plus 7 x week days (the report date; not the week's Monday)."""
     return F.date_add(F.make_date(period_year(period), F.lit(1), F.lit(1)), period_week(period) * 7)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.time import iso_week, iso_year, parse_timestamp
+from ledgerscope.functions.time import iso_week, iso_year, parse_timestamp, week_number
 from ledgerscope.operators.accounts import baker_ids, user_accounts
 
 STAMPED_COLUMNS = [
@@ -95,3 +95,24 @@ def active_bakers(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per week, bakers that *sent* at least one transfer; receiving alone does not count."""
     senders = transfers.select("period", F.col("src").alias("id")).distinct()
     return senders.join(baker_ids(accounts), "id", "left_semi").select("period", "id")
+
+
+def user_retention(user_txs: DataFrame) -> DataFrame:
+    """Per cohort (users by their first active week) and weeks since then: how many are active, and their share.
+
+    A user is active in every week in which it sent a transaction. Weeks without an active user of the cohort have no
+    row. Users are counted once per week with map-side partials, so a busy user costs one row per task.
+    """
+    active = user_txs.groupBy("period", "sender_id").agg(F.lit(1).alias("one"))
+    since_first = active.select(
+        "sender_id", "period", F.min("period").over(Window.partitionBy("sender_id")).alias("cohort")  # a row for each week
+    )
+    counts = since_first.groupBy("cohort", "period").agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = counts.where(F.col("period") == F.col("cohort")).select("cohort", F.col("active_users").alias("cohort_size"))
+    return counts.join(F.broadcast(sizes), "cohort").select(  # one row for each week of the calendar
+        "cohort",
+        (week_number("period") - week_number("cohort")).alias("weeks_since"),
+        "cohort_size",
+        "active_users",
+        (F.col("active_users") / F.col("cohort_size")).alias("retention"),
+    )

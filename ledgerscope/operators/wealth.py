@@ -93,6 +93,37 @@ def account_balances(transfers: DataFrame) -> DataFrame:
     return carried.withColumn("balance", (F.col("credit") - F.col("debit")).cast(MONEY))
 
 
+def fold_balances(stored: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The weeks of a stored :func:`account_balances` table that new ``transfers`` change or add, as they are afterwards.
+
+    Only the stored weeks from the first new transfer on are read, and the last one before it. The new transfers' own
+    running totals are stretched over those weeks and added to the rows stored there; a week that wasn't stored starts
+    from the last stored one before it. Besides the columns of the table, ``is_changed`` tells whether the account's row
+    is new or differs. ``transfers`` must not hold any that the stored table has counted.
+    """
+    weekly = weekly_net_flows(transfers)
+    first = F.broadcast(weekly.agg(F.min("period").alias("first")))
+    known = stored.select("period").distinct().withColumn("stored", F.col("period"))
+    # One row for each week of the calendar: the stored week it starts from, and whether that is itself.
+    weeks = known.join(weekly.select("period").distinct(), "period", "full").withColumn(
+        "start", F.last("stored", ignorenulls=True).over(Window.orderBy("period"))
+    )
+    touched = F.broadcast(weeks.join(first, F.col("period") >= F.col("first")).select("period", "start", F.col("stored").isNull().alias("is_new")))
+    running = Window.partitionBy("id").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = weekly.select(
+        "period", "id", F.sum("debit").over(running).alias("debit"), F.sum("credit").over(running).alias("credit")
+    )
+    added = carry_forward(cumulative, ["id"], touched.select("period")).join(touched, "period").withColumn("is_changed", F.lit(True))
+    carried = touched.withColumnRenamed("period", "week").join(
+        stored.withColumnRenamed("period", "start"), "start"
+    ).select(F.col("week").alias("period"), "id", "debit", "credit", F.col("is_new").alias("is_changed"))
+    return (
+        added.select(carried.columns).unionByName(carried).groupBy("period", "id")
+        .agg(F.sum("debit").cast(MONEY).alias("debit"), F.sum("credit").cast(MONEY).alias("credit"), F.max("is_changed").alias("is_changed"))
+        .withColumn("balance", (F.col("credit") - F.col("debit")).cast(MONEY))
+    )
+
+
 def node_wealth(balances: DataFrame) -> DataFrame:
     """Accounts with a positive cumulative balance, per week, from :func:`account_balances` rows."""
     return balances.where(F.col("balance") > 0).select("period", "id", "balance")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,14 @@ from ledgerscope.operators import transactions as tx
 from ledgerscope.operators.reports import split_legacy_key
 from ledgerscope.plans.inputs import FEE_EDGES_SQL, STAMPED_SQL, USER_TRANSACTIONS_SQL, Ledger
 from ledgerscope.sources import storage
+from ledgerscope.sources.schemas import SCHEMAS
 from ledgerscope.sources.tables import (
     find_table,
     overwrite_periods,
+    read_csv,
     read_periods,
     read_transaction_export,
+    table_path,
     write_partitioned,
     write_table,
 )
@@ -177,3 +182,37 @@ def transaction_time_extent(spark: SparkSession, root: str) -> DataFrame:
 def level_timestamps(spark: SparkSession, root: str) -> DataFrame:
     led = Ledger(spark, root)
     return tx.level_times(led.raw_transactions(), led.accounts())
+
+
+#: The exports of one ledger, as CSV files or folders ``<name>.csv``.
+CSV_EXPORTS = ("account_export", "transaction_ops", "baker_cycle_export", "cycle_export")
+
+
+def control_totals(df: DataFrame, name: str) -> DataFrame:
+    """One row for each column of a table: ``row_count``, ``filled`` rows, and the exact ``total`` of whole numbers. All
+    come from one pass."""
+    big = "decimal(38,0)"
+    whole = {f.name for f in df.schema.fields if f.dataType.simpleString() in ("int", "bigint")}
+    sums = df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled"),
+                   (F.sum(F.col(c).cast(big)) if c in whole else F.lit(None)).cast(big).alias("total")).alias(c) for c in df.columns],
+    )
+    return sums.select("row_count", F.explode(F.array(*df.columns)).alias("c")).select(
+        F.lit(name).alias("table_name"), "c.column_name", "row_count", "c.filled", "c.total"
+    )
+
+
+def land_csv_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Land the CSV exports in ``source`` as typed tables ``<output>/<name>.parquet``; return control totals.
+
+    Types are declared, values may hold commas, quotes and line breaks, and the transaction export has no header.
+    Running it again replaces the same tables.
+    """
+    totals = []
+    for name in CSV_EXPORTS:
+        export = read_csv(spark, f"{source}/{name}.csv", SCHEMAS[name], header=name != "transaction_ops")
+        if name == "transaction_ops":
+            export = tx.land_transactions(export)
+        totals.append(control_totals(_land(spark, export, name, table_path(output, name)), name))
+    return reduce(DataFrame.unionByName, totals)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.graph import build, communities, components, structure
+from ledgerscope.operators.graph import build, communities, components, rank, structure
 from ledgerscope.operators.reports import chronological, compare_chains, share
 from ledgerscope.operators.accounts import BAKER
 from ledgerscope.plans.inputs import FEE_EDGES_SQL, FEE_GRAPH_SQL, Ledger
@@ -271,7 +271,7 @@ def weekly_entities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_assortativity(spark: SparkSession, root: str, output: str) -> DataFrame:
-    edges = Ledger(spark, root).fee_graph()
+    edges = Ledger(spark, root).fee_graph_table()
     return resume_weekly(spark, output, edges, lambda todo: structure.degree_assortativity(for_periods(edges, todo)))
 
 
@@ -280,16 +280,16 @@ def weekly_degree_assortativity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_clustering(spark: SparkSession, root: str) -> DataFrame:
-    return structure.clustering_baseline(Ledger(spark, root).fee_graph(), p="observed")
+    return structure.clustering_baseline(Ledger(spark, root).fee_graph_table(), p="observed")
 
 
 def weekly_clustering_density_baseline(spark: SparkSession, root: str) -> DataFrame:
-    return structure.clustering_baseline(Ledger(spark, root).fee_graph(), p="density")
+    return structure.clustering_baseline(Ledger(spark, root).fee_graph_table(), p="density")
 
 
 def sampled_weekly_clustering(spark: SparkSession, root: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Mean clustering and its random baseline on a seeded sample of each week's collapsed edges."""
-    sample = build.sample_edges(Ledger(spark, root).fee_graph(), fraction, seed)
+    sample = build.sample_edges(Ledger(spark, root).fee_graph_table(), fraction, seed)
     return structure.clustering_baseline(sample, p="observed")
 
 
@@ -358,3 +358,8 @@ def compare_chains_clustering(spark: SparkSession, root: str) -> DataFrame:
     return compare_chains(
         {"ledger": structure.average_clustering(led.fee_graph()), "peer": structure.average_clustering(led.peer_graph())}
     )
+
+
+def weekly_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, the PageRank of every account of the fee graph."""
+    return rank.page_rank(Ledger(spark, root).fee_graph_table())

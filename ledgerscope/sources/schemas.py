@@ -83,6 +83,11 @@ PEER_TRANSFER_SCHEMA = _struct(
     "value_wei decimal(38,0), fee_wei decimal(38,0), status int"
 )
 
+# The table of live balances: ``part`` is its folder key.
+BALANCE_SCHEMA = _struct(
+    "address string, debit decimal(38,0), credit decimal(38,0), last_level bigint, part int"
+)
+
 SCHEMAS = {
     "account_export": ACCOUNT_SCHEMA,
     "transaction_ops": TRANSACTION_SCHEMA,

@@ -45,20 +45,30 @@ def trim_text(df: DataFrame) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True) -> DataFrame:
-    """Read a headed CSV file or folder, trimming white space around fields.
+def csv_options(header: bool, one_line_values: bool = False) -> dict[str, object]:
+    """Options for lossless CSV: quotes are doubled inside quoted values, which may hold commas and line breaks.
+
+    Files with line breaks in values can't be split, so a large export should come as a folder of files; with
+    ``one_line_values`` Spark splits files of any size.
+    """
+    return {
+        "header": header, "multiLine": not one_line_values, "quote": '"', "escape": '"', "lineSep": "\n",
+    }
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True, one_line_values: bool = False
+) -> DataFrame:
+    """Read a CSV file or folder, trimming white space around text; text left empty is null.
 
     With a schema the columns are typed as declared; without one the types are inferred (an extra pass over the
     data, so declare a schema for large exports).
     """
-    reader = spark.read.option("header", header).option("ignoreLeadingWhiteSpace", True).option(
-        "ignoreTrailingWhiteSpace", True
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    reader = spark.read.options(**csv_options(header, one_line_values), ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
+    reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
+    trimmed = trim_text(reader.csv(path))
+    texts = {f.name for f in trimmed.schema.fields if isinstance(f.dataType, StringType)}
+    return trimmed.select([F.nullif(c, F.lit("")).alias(c) if c in texts else c for c in trimmed.columns])
 
 
 def read_transaction_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -68,7 +78,7 @@ def read_transaction_export(spark: SparkSession, path: str, fmt: str = "parquet"
     never decide the meaning of a column.
     """
     if fmt == "csv":
-        return spark.read.schema(TRANSACTION_SCHEMA).option("header", False).csv(path)
+        return spark.read.schema(TRANSACTION_SCHEMA).options(**csv_options(header=False)).csv(path)
     raw = spark.read.parquet(path)
     if len(raw.columns) != len(TRANSACTION_SCHEMA.fields):
         raise ValueError(f"transaction export has {len(raw.columns)} columns, expected {len(TRANSACTION_SCHEMA)}")
@@ -92,16 +102,16 @@ def read_periods(spark: SparkSession, path: str, lo: int, hi: int, fmt: str = "p
     return df.where(F.col("period").between(F.lit(lo), F.lit(hi)))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite a whole table (headed for CSV)."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True) -> None:
+    """Overwrite a whole table; ``header`` matters for CSV alone."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**csv_options(header), ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     writer.save(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    write_table(df, path, fmt="csv")
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    write_table(df, path, fmt="csv", header=header)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "period", fmt: str = "parquet") -> None:

@@ -1,13 +1,13 @@
 """Feeds landed in two steps: a restart continues from the checkpoint and equals the batch answer."""
 
-import shutil
+import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.sources.schemas import HEAD_FEED_SCHEMA, OPERATION_FEED_SCHEMA
-from ledgerscope.streaming import feeds
+from ledgerscope.streaming import balances, feeds
 from tests.conftest import rows
 
 
@@ -100,3 +100,31 @@ def test_watch_with_bounded_state(spark, sf001, tmp_path):
         .distinct()
     )
     assert got.count() > 0 and rows(got) == rows(batch)
+
+
+def test_live_balances_survive_restarts_and_redeliveries(spark, tmp_path):
+    # Made-up operations; half of them arrive in each run, some again in a later file and some out of order.
+    rng = random.Random(3)
+    ops = [
+        (i, rng.choice(["transaction"] * 5 + ["reveal"]), rng.randrange(500), "2020-01-01 00:00:00", f"a{rng.randrange(9)}",
+         rng.choice([None, *(f"A{j}" if j == 3 else f"a{j}" for j in range(9))]), rng.choice([None, 0, 5, 2**62]),
+         rng.choice(["applied"] * 5 + ["failed"]), "2020-01-01 00:00:01")
+        for i in range(300)
+    ]
+    landing, out, checkpoint = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    names = OPERATION_FEED_SCHEMA.fieldNames()
+    typed = ", ".join(f"{f.name} {f.dataType.simpleString() if f.dataType.simpleString() != 'timestamp_ntz' else 'string'}" for f in OPERATION_FEED_SCHEMA)
+    for arrived in (ops[150:], ops[:170], ops[100:200], []):
+        frame = spark.createDataFrame(arrived, typed).withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("ts", "received_at")})
+        frame.select(names).coalesce(1).write.mode("append").parquet(str(landing))
+        feed = feeds.read_feed(spark, str(landing), OPERATION_FEED_SCHEMA)
+        balances.start_balances(feed, out, checkpoint).awaitTermination()
+        # A batch that is repeated after a stop leaves the same table: the whole sums are written again.
+    want = {}
+    for _, kind, level, _, src, dst, amount, status, _ in ops:
+        if kind == "transaction" and status == "applied" and dst and amount:
+            for address, debit, credit in ((src, amount, 0), (dst, 0, amount)):
+                d, c, last = want.get(address, (0, 0, 0))
+                want[address] = (d + debit, c + credit, max(last, level))
+    got = spark.read.parquet(out).collect()
+    assert {r.address: (int(r.debit), int(r.credit), r.last_level) for r in got} == want and len(got) == len(want)
