@@ -29,6 +29,8 @@ HEAD_TERMS = 200
 
 # A search settles in a few hundred steps; one that needs this many never will, and is an error.
 SEARCH_STEPS = 100_000
+# How often a search box may double, and the log-likelihood that a doubling must gain for the search to go on.
+WIDENINGS, LEAST_GAIN = 60, 1e-4
 
 ship_by_value(__name__)
 
@@ -229,6 +231,32 @@ def _refine(loglik, lo: np.ndarray, hi: np.ndarray, points: int = 11, levels: in
     return best, best_ll
 
 
+def _likeliest(loglik, lo: list[float], hi: list[float], limits: tuple[float, ...] = ()) -> tuple[np.ndarray, float]:
+    """:func:`_refine` in a box that widens for as long as the likeliest parameters lie at its edge.
+
+    ``limits`` are lower edges that mean something and stay. Some tails only approach their supremum as parameters grow
+    without end; there the search stops once a box twice as wide gains less than ``LEAST_GAIN``. Raises if neither
+    happens.
+    """
+    lo, hi = np.array(lo, "float64"), np.array(hi, "float64")
+    firm = np.array([edge in limits for edge in lo])
+    best, best_ll = _refine(loglik, lo, hi)
+    for _ in range(WIDENINGS):
+        width = hi - lo
+        low, high = (best - lo < 1e-3 * width) & ~firm, hi - best < 1e-3 * width
+        if not (low | high).any():
+            return best, best_ll
+        lo, hi = np.where(low, lo - width, lo), np.where(high, hi + width, hi)
+        # The old optimum leads along a narrow ridge that a coarse grid can miss.
+        found = max((_refine(loglik, lo, hi), _polish(loglik, best, lo, hi)), key=lambda f: f[1])
+        gain = found[1] - best_ll
+        if gain > 0:
+            best, best_ll = found
+        if gain < LEAST_GAIN:
+            return best, best_ll
+    raise ArithmeticError(f"the likeliest parameters still lie at the edge after {WIDENINGS} wider searches")
+
+
 def _truncated_loglik(x: np.ndarray, c: np.ndarray, xmin: float, params: np.ndarray) -> np.ndarray:
     """Log-likelihood of ``p(x) ~ x^-alpha e^(-lambda x)`` on ``x >= xmin`` for rows ``(alpha, log10 lambda)``.
 
@@ -274,8 +302,9 @@ def fit_truncated_tail(pdf: pd.DataFrame) -> pd.DataFrame:
     x, c = pdf["x"].to_numpy("float64"), pdf["c"].to_numpy("float64")
     alpha, xmin = float(pdf["alpha"].iloc[0]), float(pdf["xmin"].iloc[0])
     ll_pl = float((c * _power_law_logpmf(x, alpha, xmin)).sum())
-    params, ll_tr = _refine(
-        lambda g: _truncated_loglik(x, c, xmin, g), np.array([1.0001, -10.0]), np.array([8.0, 1.0])
+    # Without a cut-off the likeliest exponent is that of the power law, so the box holds it.
+    params, ll_tr = _likeliest(
+        lambda g: _truncated_loglik(x, c, xmin, g), [1.0001, -10.0], [max(8.0, 1.5 * alpha), 1.0], limits=(1.0001, -10.0)
     )
     r = ll_pl - ll_tr
     p = math.erfc(math.sqrt(abs(r)))
@@ -294,7 +323,7 @@ def fit_lognormal_tail(pdf: pd.DataFrame) -> pd.DataFrame:
     def loglik(g):
         return (c[None, :] * _lognormal_logpmf(x, xmin, g[:, 0], np.exp(g[:, 1]))).sum(axis=1)
 
-    params, _ = _refine(loglik, np.array([-10.0 - span, math.log(0.05)]), np.array([2.0 * span + 5.0, math.log(20.0)]))
+    params, _ = _likeliest(loglik, [-10.0 - span, math.log(0.05)], [2.0 * span + 5.0, math.log(20.0)])
     mu, sigma = params[0], math.exp(params[1])
     ratio = _power_law_logpmf(x, alpha, xmin) - _lognormal_logpmf(x, xmin, np.array([mu]), np.array([sigma]))[0]
     r = float((c * ratio).sum())

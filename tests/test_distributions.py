@@ -159,3 +159,14 @@ def test_steep_tail_does_not_underflow(spark):
     best = min(gap, key=gap.get)
     assert got[1].xmin == best and got[1].ks == pytest.approx(gap[best], abs=1e-6) and got[1].alpha == pytest.approx(alpha(best))
     assert got[2].alpha is not None and dist.compare_exponential(hist, fit).count() == 2
+
+
+def test_fits_of_steep_tails_lie_inside_their_search_box():
+    # Two neighbouring degrees: each family can meet their ratio exactly, so none is better than another.
+    for x, c in (((30_000.0, 30_001.0), (40.0, 1.0)), ((5.0, 6.0), (100_000.0, 1.0))):
+        alphas = np.geomspace(2, 1e6, 20_001)
+        likeliest = max(alphas, key=lambda a: float((np.array(c) * dist._power_law_logpmf(np.array(x), a, x[0])).sum()))
+        tail = pd.DataFrame({"period": 202001, "x": x, "c": c, "alpha": likeliest, "xmin": x[0]})
+        for fit in (dist.fit_truncated_tail, dist.fit_lognormal_tail):
+            found = fit(tail).iloc[0]
+            assert abs(found["r"]) < 1e-3 and found["p"] > 0.9
