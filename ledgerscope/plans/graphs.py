@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.graph import build, communities, components, rank, structure
+from ledgerscope.operators.graph import build, communities, components, rank, reach, structure
 from ledgerscope.operators.reports import chronological, compare_chains, share
 from ledgerscope.operators.accounts import BAKER
 from ledgerscope.plans.inputs import FEE_EDGES_SQL, FEE_GRAPH_SQL, Ledger
@@ -363,3 +363,8 @@ def compare_chains_clustering(spark: SparkSession, root: str) -> DataFrame:
 def weekly_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """Per week, the PageRank of every account of the fee graph."""
     return rank.page_rank(Ledger(spark, root).fee_graph_table())
+
+
+def weekly_path_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, about how many accounts of the fee graph can reach each other, and over how many hops."""
+    return reach.path_lengths(Ledger(spark, root).fee_graph_table())
