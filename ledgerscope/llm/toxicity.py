@@ -33,7 +33,7 @@ GRAM_BYTES = (4, 5, 6)
 _LEAST_DOCUMENTS = 4  # n-grams in fewer labelled documents say nothing
 _LEAST_GRAMS = 10  # what a very short word is averaged over
 _PICKED_WORDS = 8  # words of a document that a round trains on
-_FALSE_ALARM = 3.0  # what a clean document above the cut weighs against a toxic one below it
+_FALSE_ALARM = 10.0  # what the share of clean documents above the cut weighs against that of toxic ones below it
 _SPACE = 32
 _MARKS = bytes(33 if i < 48 or 58 <= i < 65 or 91 <= i < 97 or 123 <= i < 128 else i for i in range(256))
 _MARKS = _MARKS[:_SPACE] + b" " + _MARKS[_SPACE + 1 :]
