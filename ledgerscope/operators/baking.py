@@ -99,3 +99,32 @@ def weekly_nakamoto(timed_cycles: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(F.round(F.avg("nakamoto_index"), 3).alias("avg_nakamoto_index"))
     )
+
+
+def baker_performance(baker_cycles: DataFrame) -> DataFrame:
+    """Per baker: counted ``cycles``, ``blocks`` made, blocks ``expected``, their ratio, and the ``longest_idle`` run.
+
+    A cycle counts once some baker made a block in it. A run is a series of counted cycles in which the baker is listed
+    without any block. Rows without a finite expectation take no part in ``expected`` and ``performance``.
+    """
+    known = F.col("expected_blocks").isNotNull() & ~F.isnan("expected_blocks") & (F.abs("expected_blocks") != float("inf"))
+    per = baker_cycles.groupBy("cycle", "baker_id").agg(
+        F.coalesce(F.sum("blocks"), F.lit(0)).alias("blocks"),
+        F.sum(F.when(known, F.col("expected_blocks"))).cast("double").alias("expected"),
+        F.sum(F.when(known, F.col("blocks"))).alias("judged"),
+    )
+    counted = baker_cycles.where("blocks > 0").select("cycle").distinct().select(
+        "cycle", F.row_number().over(Window.orderBy("cycle")).alias("place"))
+    listed = per.join(F.broadcast(counted), "cycle")  # one row for each cycle
+    # Within an unbroken run, places grow as fast as the baker's idle cycles do.
+    idle = F.col("blocks") == 0
+    order = Window.partitionBy("baker_id", "idle").orderBy("place")
+    runs = listed.withColumn("idle", idle).withColumn("run", F.col("place") - F.row_number().over(order))
+    sums = runs.groupBy("baker_id", "idle", "run").agg(
+        F.count(F.lit(1)).alias("cycles"), *[F.sum(c).alias(c) for c in ("blocks", "expected", "judged")]
+    ).groupBy("baker_id").agg(
+        F.sum("cycles").alias("cycles"), F.sum("blocks").cast("bigint").alias("blocks"), F.sum("expected").alias("expected"),
+        F.sum("judged").alias("judged"), F.coalesce(F.max(F.when(F.col("idle"), F.col("cycles"))), F.lit(0)).alias("longest_idle"),
+    )
+    return sums.select("baker_id", "cycles", "blocks", "expected",
+                       F.when(F.col("expected") != 0, F.col("judged") / F.col("expected")).alias("performance"), "longest_idle")

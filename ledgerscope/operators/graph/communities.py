@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.graph.iterate import materialize
@@ -69,3 +69,30 @@ def entity_size_distribution(labels: DataFrame) -> DataFrame:
     map-side partials, so a giant entity costs one row per task, not one task."""
     sizes = labels.groupBy("period", "label").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
     return sizes.groupBy("period", "size").agg(F.count(F.lit(1)).cast("bigint").alias("entities"))
+
+
+def track_entities(labels: DataFrame) -> DataFrame:
+    """Per week and entity: its ``members``, the entity of the week before that it continues, and their overlap.
+
+    That is the one with the greatest share of common members among all members of the two, ties to the smaller label;
+    ``prev_label`` is null if there is none. The week before is the last one with a graph. Labels are only names.
+    """
+    weeks = labels.select("period").distinct()
+    following = weeks.select("period", F.lead("period").over(Window.orderBy("period")).alias("next"))  # a row for each week
+    sizes = labels.groupBy("period", "label").agg(F.count(F.lit(1)).alias("members"))
+    earlier = labels.withColumnRenamed("label", "prev_label").join(F.broadcast(following), "period").where("next IS NOT NULL")
+    shared = (
+        labels.join(earlier.select(F.col("next").alias("period"), "id", "prev_label"), ["period", "id"])
+        .groupBy("period", "label", "prev_label").agg(F.count(F.lit(1)).alias("shared"))
+    )
+    before = sizes.join(F.broadcast(following), "period").select(
+        F.col("next").alias("period"), F.col("label").alias("prev_label"), F.col("members").alias("prev_members"))
+    overlap = F.col("shared") / (F.col("members") + F.col("prev_members") - F.col("shared"))
+    best = (
+        shared.join(sizes, ["period", "label"]).join(before, ["period", "prev_label"])
+        .select("period", "label", F.struct(overlap.alias("overlap"), (-F.col("prev_label")).alias("low"), "prev_label", "shared").alias("p"))
+        .groupBy("period", "label").agg(F.max("p").alias("p"))
+    )
+    return sizes.join(best, ["period", "label"], "left").select(
+        "period", "label", "members", "p.prev_label", F.coalesce("p.shared", F.lit(0)).alias("shared"),
+        F.coalesce("p.overlap", F.lit(0.0)).alias("overlap"))

@@ -103,19 +103,24 @@ def _oriented(pairs: DataFrame) -> DataFrame:
     )
 
 
-def triangle_weights(edges: DataFrame) -> DataFrame:
-    """Per week and vertex on a triangle: ``t`` = sum over its triangles of ``w_ij * w_jk * w_ik``."""
+def triangles(edges: DataFrame) -> DataFrame:
+    """Every triangle ``period, u, v1, v2`` once, whatever the directions of its edges, with the product ``p`` of their
+    weights. ``edges`` must be collapsed."""
     pairs = undirected_pairs(edges)
     out = _oriented(pairs)
     e1 = out.select("period", "u", F.col("v").alias("v1"), F.col("w").alias("w1"))
     e2 = out.select("period", "u", F.col("v").alias("v2"), F.col("w").alias("w2"))
     wedges = e1.join(e2, ["period", "u"]).where(F.col("v1") < F.col("v2"))
     closing = pairs.select("period", F.col("a").alias("v1"), F.col("b").alias("v2"), F.col("w").alias("w3"))
-    triangles = wedges.join(closing, ["period", "v1", "v2"]).select(
+    return wedges.join(closing, ["period", "v1", "v2"]).select(
         "period", "u", "v1", "v2", (F.col("w1") * F.col("w2") * F.col("w3")).alias("p")
     )
+
+
+def triangle_weights(edges: DataFrame) -> DataFrame:
+    """Per week and vertex on a triangle: ``t`` = sum over its triangles of ``w_ij * w_jk * w_ik``."""
     return (
-        triangles.select("period", "p", F.explode(F.array("u", "v1", "v2")).alias("id"))
+        triangles(edges).select("period", "p", F.explode(F.array("u", "v1", "v2")).alias("id"))
         .groupBy("period", "id")
         .agg(F.sum("p").cast("bigint").alias("t"))
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.time import iso_week, iso_year, parse_timestamp, week_number
-from ledgerscope.operators.accounts import baker_ids, user_accounts
+from ledgerscope.functions.time import iso_week, iso_year, parse_timestamp, period_of, week_number
+from ledgerscope.operators.accounts import CONTRACT, baker_ids, user_accounts
 
 STAMPED_COLUMNS = [
     "tx_id", "sender_id", "target_id", "amount", "baker_fee", "level", "ts", "year_no", "week_no", "period",
@@ -42,11 +42,12 @@ def user_transactions(stamped: DataFrame, accounts: DataFrame) -> DataFrame:
     return stamped.join(users, "sender_id", "left_semi").select(*stamped.columns)
 
 
-def value_transfers(stamped: DataFrame) -> DataFrame:
-    """Transfers that move value: non-null target and non-null, non-zero amount; any sender and fee."""
+def value_transfers(stamped: DataFrame, *more: str) -> DataFrame:
+    """Transfers that move value: non-null target and non-null, non-zero amount; any sender and fee. ``more`` names
+    further columns to keep."""
     return stamped.where(
         F.col("target_id").isNotNull() & F.col("amount").isNotNull() & (F.col("amount") != 0)
-    ).select("period", "tx_id", F.col("sender_id").alias("src"), F.col("target_id").alias("dst"), "amount")
+    ).select("period", "tx_id", F.col("sender_id").alias("src"), F.col("target_id").alias("dst"), "amount", *more)
 
 
 def fee_edges(user_txs: DataFrame) -> DataFrame:
@@ -116,3 +117,27 @@ def user_retention(user_txs: DataFrame) -> DataFrame:
         "active_users",
         (F.col("active_users") / F.col("cohort_size")).alias("retention"),
     )
+
+
+def contract_usage(raw: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per week and contract: ``calls``, distinct ``callers``, ``new_callers`` that never called it before, and ``amount``.
+
+    The account that started a call made through other contracts is its caller. Calls are counted per caller first, so a
+    popular contract is a matter of its callers per week, and each pair of caller and contract looks back on its own.
+    """
+    contracts = accounts.where(F.col("account_type") == CONTRACT).select(F.col("id").alias("contract_id")).distinct()
+    calls = (
+        raw.select("tx_id", F.col("target_id").alias("contract_id"), F.coalesce("initiator_id", "sender_id").alias("caller"),
+                   "amount", period_of(parse_timestamp("ts")).alias("period"))
+        .where("period IS NOT NULL AND contract_id IS NOT NULL").join(contracts, "contract_id", "left_semi").distinct()
+    )
+    money = "decimal(38,0)"
+    by_caller = calls.groupBy("period", "contract_id", "caller").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum(F.col("amount").cast(money)).alias("amount"))
+    first = F.min("period").over(Window.partitionBy("contract_id", "caller"))  # a row for each week
+    return by_caller.withColumn("new", F.col("period") == first).groupBy("period", "contract_id").agg(
+        F.sum("calls").alias("calls"),
+        F.count("caller").alias("callers"),
+        F.count_if("new").alias("new_callers"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(money).alias("amount"),
+    )

@@ -1,4 +1,5 @@
-"""Jobs about what accounts do over time: traced funds, payouts to delegators, wealth mobility and user retention."""
+"""Jobs about what accounts do over time: traced funds, circular flows, payouts to delegators, contract usage, wealth
+mobility and user retention."""
 
 from __future__ import annotations
 
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerscope.operators import mobility, payouts
 from ledgerscope.operators import transactions as tx
-from ledgerscope.operators.graph import trails
-from ledgerscope.plans.inputs import NODE_WEALTH_SQL, USER_TRANSACTIONS_SQL, Ledger
+from ledgerscope.operators.graph import circles, trails
+from ledgerscope.plans.inputs import NODE_WEALTH_SQL, STAMPED_SQL, USER_TRANSACTIONS_SQL, Ledger
+from ledgerscope.sources.storage import materialize
 
 # The account whose funds are traced by default: the marketplace contract.
 TRACED_ACCOUNT = 5001
@@ -52,6 +54,33 @@ SELECT cohort, weeks_since, first(active_users) OVER w AS cohort_size, active_us
 FROM counts WINDOW w AS (PARTITION BY cohort ORDER BY weeks_since)
 """
 
+WEEKLY_CIRCULAR_FLOWS_SQL = f"""
+WITH t AS (SELECT period, tx_id, level, sender_id AS src, target_id AS dst, CAST(amount AS HUGEINT) AS amount
+           FROM ({STAMPED_SQL}) s WHERE target_id IS NOT NULL AND amount <> 0),
+pairs AS (SELECT a.tx_id AS first_id, b.tx_id AS next_id, a.src AS home, b.dst AS place, a.level AS since, b.level
+          FROM t a JOIN t b ON b.src = a.dst WHERE (b.level, b.tx_id) > (a.level, a.tx_id) AND b.level <= a.level + 1440
+          AND a.src <> a.dst AND b.src <> b.dst),
+triples AS (SELECT p.first_id, p.next_id, c.tx_id AS last_id FROM pairs p JOIN t c ON c.src = p.place AND c.dst = p.home
+            WHERE p.place <> p.home AND (c.level, c.tx_id) > (p.level, p.next_id) AND c.level <= p.since + 1440),
+circular AS (SELECT unnest([first_id, next_id]) AS tx_id FROM pairs WHERE home = place
+             UNION SELECT unnest([first_id, next_id, last_id]) FROM triples)
+SELECT period, count(*) AS transfers, sum(amount) AS amount, count(c.tx_id) AS circular_transfers,
+       coalesce(sum(CASE WHEN c.tx_id IS NOT NULL THEN amount END), 0) AS circular_amount,
+       coalesce(sum(CASE WHEN c.tx_id IS NOT NULL THEN amount END), 0)::DOUBLE / nullif(sum(amount), 0)::DOUBLE AS circular_share
+FROM t LEFT JOIN circular c USING (tx_id) GROUP BY period
+"""
+
+WEEKLY_CONTRACT_USAGE_SQL = f"""
+WITH calls AS (SELECT s.period, s.tx_id, s.target_id AS contract_id, coalesce(i.initiator_id, s.sender_id) AS caller, s.amount
+               FROM ({STAMPED_SQL}) s JOIN (SELECT DISTINCT tx_id, initiator_id FROM transaction_ops) i USING (tx_id)
+               WHERE s.target_id IN (SELECT id FROM account_export WHERE account_type = 2)),
+marked AS (SELECT *, min(period) OVER (PARTITION BY contract_id, caller) AS first_period FROM calls)
+SELECT period, contract_id, count(*) AS calls, count(DISTINCT caller) AS callers,
+       count(DISTINCT CASE WHEN first_period = period THEN caller END) AS new_callers,
+       coalesce(sum(CAST(amount AS HUGEINT)), 0) AS amount
+FROM marked GROUP BY period, contract_id
+"""
+
 
 def trace_funds(spark: SparkSession, root: str, source: int = TRACED_ACCOUNT) -> DataFrame:
     """Every account that value sent by ``source`` could have reached, and the transfer that first brought it there."""
@@ -75,6 +104,18 @@ def user_retention(spark: SparkSession, root: str) -> DataFrame:
     return tx.user_retention(Ledger(spark, root).user_transactions())
 
 
+def weekly_circular_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, how much of the value transferred is back at its sender within a day, by way of one or two others."""
+    transfers = tx.value_transfers(Ledger(spark, root).stamped(), "level")
+    return circles.weekly_circular_flows(materialize(transfers, "transfers"))
+
+
+def weekly_contract_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per week and contract, how many accounts call it and how many of them for the first time."""
+    led = Ledger(spark, root)
+    return tx.contract_usage(led.raw_transactions(), led.accounts())
+
+
 def _transfers_by_level(led: Ledger) -> DataFrame:
     """Value transfers ``tx_id, level, src, dst, amount`` whatever their time; repeated rows stay."""
     return led.raw_transactions().where(F.col("target_id").isNotNull() & (F.col("amount") != 0)).select(

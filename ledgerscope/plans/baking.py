@@ -84,6 +84,19 @@ FROM ({CYCLE_TIMESTAMPS_SQL}) t LEFT JOIN ({CYCLE_STAKE_NAKAMOTO_SQL}) k USING (
 GROUP BY 1
 """
 
+BAKER_PERFORMANCE_SQL = """
+WITH c AS (SELECT cycle, row_number() OVER (ORDER BY cycle) AS place FROM (SELECT DISTINCT cycle FROM baker_cycle_export WHERE blocks > 0) x),
+r AS (SELECT b.*, place, expected_blocks IS NOT NULL AND isfinite(expected_blocks) AS known FROM baker_cycle_export b JOIN c USING (cycle)),
+p AS (SELECT baker_id, place, sum(blocks) AS blocks FROM r GROUP BY ALL),
+idle AS (SELECT baker_id, place - row_number() OVER (PARTITION BY baker_id ORDER BY place) AS run FROM p WHERE blocks = 0),
+runs AS (SELECT baker_id, max(n) AS longest FROM (SELECT baker_id, run, count(*) AS n FROM idle GROUP BY ALL) i GROUP BY baker_id)
+SELECT baker_id, count(DISTINCT place) AS cycles, CAST(sum(blocks) AS BIGINT) AS blocks,
+       sum(CASE WHEN known THEN expected_blocks END)::DOUBLE AS expected,
+       sum(CASE WHEN known THEN blocks END) / nullif(sum(CASE WHEN known THEN expected_blocks END), 0)::DOUBLE AS performance,
+       coalesce(any_value(longest), 0) AS longest_idle
+FROM r LEFT JOIN runs USING (baker_id) GROUP BY baker_id
+"""
+
 TIMED_CYCLE_COLUMNS = ["cycle", "first_level", "last_level", "total_bakers", "nakamoto_index", "first_ts", "last_ts"]
 
 
@@ -161,3 +174,8 @@ def weekly_stake_nakamoto(spark: SparkSession, root: str) -> DataFrame:
             F.round(F.avg("nakamoto_index"), 3).alias("avg_nakamoto_index"),
         )
     )
+
+
+def baker_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per baker, blocks made beside blocks expected, and its longest run of cycles without any."""
+    return baking.baker_performance(Ledger(spark, root).table("baker_cycle_export"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.time import legacy_period_key, parse_timestamp, period_of
 from ledgerscope.operators import accounts as acc
-from ledgerscope.operators import baking
+from ledgerscope.operators import baking, references
 from ledgerscope.operators import transactions as tx
 from ledgerscope.operators.reports import split_legacy_key
 from ledgerscope.plans.inputs import FEE_EDGES_SQL, STAMPED_SQL, USER_TRANSACTIONS_SQL, Ledger
@@ -216,3 +216,49 @@ def land_csv_exports(spark: SparkSession, source: str, output: str) -> DataFrame
             export = tx.land_transactions(export)
         totals.append(control_totals(_land(spark, export, name, table_path(output, name)), name))
     return reduce(DataFrame.unionByName, totals)
+
+
+#: Columns that must name an account of the account export.
+ACCOUNT_REFERENCES = {
+    "account_export": ("delegate_id", "creator_id"),
+    "transaction_ops": ("sender_id", "target_id", "initiator_id"),
+    "baker_cycle_export": ("baker_id",),
+}
+
+_UNKNOWN_ACCOUNT = "{0} IS NOT NULL AND {0} NOT IN (SELECT id FROM account_export)"
+_UNKNOWN = {(t, c): _UNKNOWN_ACCOUNT.format(c) for t, columns in ACCOUNT_REFERENCES.items() for c in columns} | {
+    ("baker_cycle_export", "cycle"): "cycle NOT IN (SELECT cycle FROM cycle_export)",
+    ("transaction_ops", "level"): "NOT EXISTS (SELECT 1 FROM cycle_export c WHERE level BETWEEN c.first_level AND c.last_level)",
+}
+CHECK_EXPORT_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS filled, count(CASE WHEN {fault} THEN 1 END) AS unknown_rows, "
+    f"count(DISTINCT CASE WHEN {fault} THEN {c} END) AS unknown_values FROM {t}"
+    for (t, c), fault in _UNKNOWN.items())
+
+
+def check_export_references(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Per column that names accounts, cycles or levels: rows ``filled``, and rows and values that name unknown ones.
+
+    Faulty rows are written to ``<output>/<table>.parquet``, unchanged but for ``faulty_columns``. Values are counted first,
+    so an account named by many rows is looked up once; rows then meet only the unknown values, which are few as a rule.
+    """
+    led = Ledger(spark, root)
+    out = output or storage.fresh_path(spark, "quarantine")
+    ids, cycles = led.accounts().select("id"), led.table("cycle_export")
+    totals = []
+    for name, columns in ACCOUNT_REFERENCES.items():
+        table = led.table(name)
+        checked = {c: references.unlisted(references.value_counts(table, c), ids) for c in columns}
+        if name == "baker_cycle_export":
+            checked["cycle"] = references.unlisted(references.value_counts(table, "cycle"), cycles.select("cycle"))
+        if name == "transaction_ops":
+            checked["level"] = references.outside(references.value_counts(table, "level"), cycles)
+        checked = {c: storage.materialize(values, "references") for c, values in checked.items()}
+        write_table(references.quarantined(table, {c: v.where("unknown") for c, v in checked.items()}), table_path(out, name))
+        totals += [
+            values.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("filled"),
+                       F.coalesce(F.sum(F.when(F.col("unknown"), F.col("rows"))), F.lit(0)).alias("unknown_rows"),
+                       F.count_if("unknown").alias("unknown_values"))
+            .select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "filled", "unknown_rows", "unknown_values")
+            for c, values in checked.items()]
+    return reduce(DataFrame.unionByName, totals)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.graph import build, communities, components, rank, reach, structure
+from ledgerscope.operators.graph import build, communities, components, rank, reach, resilience, structure
 from ledgerscope.operators.reports import chronological, compare_chains, share
 from ledgerscope.operators.accounts import BAKER
 from ledgerscope.plans.inputs import FEE_EDGES_SQL, FEE_GRAPH_SQL, Ledger
@@ -196,6 +196,19 @@ SELECT 'ledger' AS chain, period, avg_cluster FROM ({WEEKLY_CLUSTERING_SQL}) a
 UNION ALL SELECT 'peer', period, avg_cluster FROM ({clustering_sql(PEER_GRAPH_SQL)}) b
 """
 
+TRACK_ENTITIES_SQL = f"""
+WITH l AS MATERIALIZED ({WEEKLY_ENTITY_LABELS_SQL}),
+w AS (SELECT period, lag(period) OVER (ORDER BY period) AS before FROM (SELECT DISTINCT period FROM l) p),
+n AS (SELECT period, label, count(*) AS members FROM l GROUP BY ALL),
+s AS (SELECT a.period, a.label, b.label AS prev_label, b.period AS before, count(*) AS shared
+      FROM l a JOIN w ON w.period = a.period JOIN l b ON b.period = w.before AND b.id = a.id GROUP BY ALL),
+o AS (SELECT s.*, s.shared / (n.members + m.members - s.shared) AS overlap
+      FROM s JOIN n ON n.period = s.period AND n.label = s.label JOIN n m ON m.period = s.before AND m.label = s.prev_label),
+best AS (SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY period, label ORDER BY overlap DESC, prev_label) = 1)
+SELECT n.period, n.label, n.members, b.prev_label, coalesce(b.shared, 0) AS shared, coalesce(b.overlap, 0) AS overlap
+FROM n LEFT JOIN best b ON b.period = n.period AND b.label = n.label
+"""
+
 
 def counted_accounts(led: Ledger) -> DataFrame:
     """Ids of accounts of a known type other than baker (the vertices entity summaries count)."""
@@ -368,3 +381,13 @@ def weekly_pagerank(spark: SparkSession, root: str) -> DataFrame:
 def weekly_path_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Per week, about how many accounts of the fee graph can reach each other, and over how many hops."""
     return reach.path_lengths(Ledger(spark, root).fee_graph_table())
+
+
+def weekly_hub_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, how far the largest connected part of the fee graph shrinks without its busiest 1 and 5 % of accounts."""
+    return resilience.hub_removal(Ledger(spark, root).fee_graph_table())
+
+
+def track_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Per week and entity, the entity of the week before that it continues."""
+    return communities.track_entities(weekly_entity_labels(spark, root))
