@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 import xxhash
@@ -22,31 +25,55 @@ _QUOTE = re.compile(r"[ \t]*((?:>[ \t]?)+)")
 _INTRODUCTION = re.compile(r"\b(wrote|writes|schrieb|a écrit|escribió)\b.*:\s*$", re.IGNORECASE)
 #: Messages in a stretch of time that one task searches for the writers of a common passage.
 SLICE_MESSAGES = 50_000
-PARSED = "own string, own_passages array<long>, quoted array<struct<level:int,passage:long>>"
+PARSED = "own_passages array<long>, quoted array<struct<level:int,passage:long>>, parts array<string>, belongs array<long>"
+#: Stands in ``belongs`` for a part that is no quotation.
+OWN = 0
 
 
-def parse(text: str | None) -> tuple[str, list[int], list[tuple[int, int]]]:
-    """A message's own text, the hashes of its own passages, and level and hash of each quoted one.
+@dataclass
+class Message:
+    """Hashes of a message's own passages, level and hash of each quoted one, and its text in parts.
 
-    A passage is a run of lines of one quote level without an empty line. A line that introduces a quotation
-    ("... wrote:") belongs to neither.
+    ``belongs`` names the quoted passage that each part goes with, or :data:`OWN`.
     """
+
+    own_passages: list[int]
+    quoted: list[tuple[int, int]]
+    parts: list[str]
+    belongs: list[int]
+
+
+def parse(text: str | None) -> Message:
+    """Split a message into passages: runs of lines of one quote level without an empty line.
+
+    A line that introduces a quotation ("... wrote:") is no passage; it goes with the quotation, as quoted empty lines do.
+    """
+    raw = (text or "").split("\n")
     lines = []
-    for line in (text or "").split("\n"):
+    for line in raw:
         marks = _QUOTE.match(line)
         lines.append((marks[1].count(">"), line[marks.end():]) if marks else (0, line))
-    kept = [(level, line) for i, (level, line) in enumerate(lines)
+    kept = [i for i, (level, line) in enumerate(lines)
             if level or not _INTRODUCTION.search(line) or not next((x for x, t in lines[i + 1 :] if t.strip()), 0)]
-    passages: list[tuple[int, list[str]]] = []
-    for before, (level, line) in zip([(-1, ""), *kept], kept, strict=False):
-        if not line.strip():
-            continue
-        if before[0] != level or not before[1].strip():
-            passages.append((level, []))
-        passages[-1][1].append(line)
-    hashed = [(level, _hash(" ".join(part))) for level, part in passages]
-    own = re.sub(r"\n{3,}", "\n\n", "\n".join(line for level, line in kept if not level)).strip()
-    return own, [h for level, h in hashed if not level], [(level, h) for level, h in hashed if level]
+    passages: list[tuple[int, list[int]]] = []
+    level_before, empty = -1, True
+    for i in kept:
+        level, line = lines[i]
+        if line.strip():
+            if level_before != level or empty:
+                passages.append((level, []))
+            passages[-1][1].append(i)
+        level_before, empty = level, not line.strip()
+    hashed = [(level, _hash(" ".join(lines[i][1] for i in at))) for level, at in passages]
+    quotation = {i: h for (level, at), (_, h) in zip(passages, hashed, strict=True) if level for i in at}
+    own = {i for i in kept if not lines[i][0]}
+    belongs, next_quotation = [OWN] * len(lines), quotation[max(quotation)] if quotation else OWN
+    for i in reversed(range(len(lines))):
+        if i not in own:
+            belongs[i] = next_quotation = quotation.get(i, next_quotation)
+    parts = [(b, "\n".join(line for _, line in group)) for b, group in groupby(zip(belongs, raw, strict=True), key=itemgetter(0))]
+    return Message([h for level, h in hashed if not level], [(level, h) for level, h in hashed if level],
+                   [part for _, part in parts], [b for b, _ in parts])
 
 
 def _hash(passage: str) -> int:
@@ -60,14 +87,28 @@ def _parsed(text: Column) -> Column:
         for batch in batches:
             rows = [parse(t) for t in batch]
             yield pd.DataFrame({
-                "own": [r[0] for r in rows], "own_passages": [r[1] for r in rows],
-                "quoted": [[{"level": level, "passage": h} for level, h in r[2]] for r in rows]})
+                "own_passages": [r.own_passages for r in rows],
+                "quoted": [[{"level": level, "passage": h} for level, h in r.quoted] for r in rows],
+                "parts": [r.parts for r in rows], "belongs": [r.belongs for r in rows]})
 
     return F.pandas_udf(compute, PARSED)(text)
 
 
+def _without(*columns: str) -> Column:
+    """The text left of ``parts``, which belong to passages, when those of ``linked`` quotations go."""
+    def compute(parts: pd.Series, belongs: pd.Series, linked: pd.Series) -> pd.Series:
+        out = []
+        for texts, passages, gone in zip(parts, belongs, linked, strict=True):
+            gone = frozenset(() if gone is None else gone)
+            left = "\n".join(text for text, passage in zip(texts, passages, strict=True) if passage not in gone)
+            out.append(re.sub(r"\n{3,}", "\n\n", left).strip())
+        return pd.Series(out, dtype=object)
+
+    return F.pandas_udf(compute, "string")(*columns)
+
+
 def _sources(known: DataFrame) -> DataFrame:
-    """``message_id``, ``level`` and ``writer`` of each quoted passage that an earlier message wrote.
+    """``message_id``, ``level``, ``passage`` and ``writer`` of each quoted passage that an earlier message wrote.
 
     ``writer`` is ``sent`` and ``message_id`` of the last one before. Messages are cut into slices of time, so that no
     passage, however common, is searched in one task: the writer is found in the message's own slice or else carried
@@ -88,7 +129,7 @@ def _sources(known: DataFrame) -> DataFrame:
     carried = (events.groupBy("passage", "slice").agg(F.max("writer").alias("last"))
                .select("passage", "slice", F.max("last").over(before).alias("carried")))
     return (near.join(carried, ["passage", "slice"])
-            .select(F.col("at.message_id").alias("message_id"), "level", F.coalesce("near", "carried").alias("writer"))
+            .select(F.col("at.message_id").alias("message_id"), "level", "passage", F.coalesce("near", "carried").alias("writer"))
             .where("writer IS NOT NULL"))
 
 
@@ -98,7 +139,7 @@ def conversations(messages: DataFrame) -> DataFrame:
     ``messages`` has ``message_id`` and ``sent`` (longs) and ``text``. ``conversation_id`` is the id of the first
     message of the chain and ``depth`` the number of answers from there, so ordering by both puts answers below what
     they answer, and a row stays small however long its conversation is.
-    ``text`` is free of quotations. A quoted passage belongs to the last earlier message that wrote it. Only earlier
+    ``text`` is free of quotations; marked lines that no earlier message wrote, such as code, stay. A quoted passage belongs to the last earlier message that wrote it. Only earlier
     messages are answered, so there are no circles. Messages that quote nothing known start a conversation; so do messages without
     ``sent``, and those without an id have a null one. Repeated rows stay repeated.
     """
@@ -106,9 +147,10 @@ def conversations(messages: DataFrame) -> DataFrame:
     known = parsed.where("message_id IS NOT NULL AND sent IS NOT NULL")
     links = (
         _sources(known)
-        .groupBy("message_id", "writer").agg(F.min("level").alias("level"), F.count("*").alias("n"))
-        .groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "n", "writer")).alias("best"))
-        .select("message_id", F.col("best.writer.message_id").alias("parent_id"))
+        .groupBy("message_id", "writer").agg(F.min("level").alias("level"), F.count("*").alias("n"), F.collect_set("passage").alias("linked"))
+        .groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "n", "writer")).alias("best"),
+                                   F.flatten(F.collect_list("linked")).alias("linked"))  # no more than the message quotes
+        .select("message_id", F.col("best.writer.message_id").alias("parent_id"), "linked")
     )
     links = settled(links)
     # Chains of answers: each round joins a chain to the one above it, which doubles its length. Whole ones rest.
@@ -125,5 +167,5 @@ def conversations(messages: DataFrame) -> DataFrame:
     return (
         parsed.join(links, "message_id", "left").join(chains, "message_id", "left")
         .select("message_id", "parent_id", F.coalesce("top", "message_id").alias("conversation_id"),
-                F.coalesce("depth", F.lit(0)).alias("depth"), F.col("own").alias("text"))
+                F.coalesce("depth", F.lit(0)).alias("depth"), _without("parts", "belongs", "linked").alias("text"))
     )

@@ -139,11 +139,13 @@ def test_rare_languages_have_a_band_like_frequent_ones(spark):
 
 def test_conversation_from_nested_quotes(spark):
     rows = [(1, 1, "First thought.\n\nSecond thought."), (2, 2, "I agree.\n\nAnn wrote:\n> second   THOUGHT."),
-            (3, 3, "Me too.\n> I agree.\n>> Second thought."), (4, 4, None), (5, 5, "> never written")]
+            (3, 3, "Me too.\n> I agree.\n>> Second thought."), (4, 4, None), (5, 5, "> never written"),
+            (6, 6, "Try this:\n>>> print(1)\n>>>\n>>> print(2)\n\nIt works.\nBo wrote:\n\n> Me too.\n>\n> Not quite this.\n>")]
     got = {r.message_id: r for r in quotes.conversations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()}
-    assert [(got[i].conversation_id, got[i].parent_id, got[i].depth) for i in range(1, 6)] == [
-        (1, None, 0), (1, 1, 1), (1, 2, 2), (4, None, 0), (5, None, 0)]
-    assert [got[i].text for i in (2, 3, 4, 5)] == ["I agree.", "Me too.", "", ""]
+    assert [(got[i].conversation_id, got[i].parent_id, got[i].depth) for i in range(1, 7)] == [
+        (1, None, 0), (1, 1, 1), (1, 2, 2), (4, None, 0), (5, None, 0), (1, 3, 3)]
+    assert [got[i].text for i in (2, 3, 4, 5)] == ["I agree.", "Me too.", "", "> never written"]
+    assert got[6].text == "Try this:\n>>> print(1)\n>>>\n>>> print(2)\n\nIt works.\n\n>\n> Not quite this.\n>"
 
 
 def test_common_passage_belongs_to_the_last_writer_before(spark, monkeypatch):
