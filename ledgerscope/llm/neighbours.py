@@ -6,7 +6,11 @@ finding, the place of the neighbour's projection is a normal distribution around
 estimated chance of holding it. Buckets are visited from the best chance down until the chances add up to the wanted
 success. The candidates of all tables are ranked by their exact cosine.
 
-Buckets are cut into blocks of bounded size, and each block meets the queries that visit it in one task.
+What is worth finding depends on the query: it first looks for half of its close neighbours, if there are any, and those
+found are to be beaten. In a dense region few other buckets can hold nearer ones.
+
+Buckets grow in number with the table and are cut into blocks of bounded size. Each block meets the queries that visit it
+in tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -27,13 +31,18 @@ from .storage import settled
 
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 2048
+#: Vectors that a bucket holds on average, as long as there are no more than ``4 ** MOST_FUNCTIONS`` buckets.
+BUCKET_VECTORS = 1024
+MOST_FUNCTIONS = 8
+#: Cosine of close neighbours, and the chance of visiting the bucket of one at first.
+CLOSE, FIRST_SUCCESS = 0.9, 0.5
 
 
 @dataclass(frozen=True)
 class Hashing:
     """Tables of hash functions, and what their probes aim at.
 
-    ``cosine``: of the neighbours to be found. ``success``: the chance of visiting such a neighbour's bucket, in
+    ``cosine``: of the farthest neighbours worth finding. ``success``: the chance of visiting such a neighbour's bucket, in
     each table. There are ``tables * cells ** functions`` buckets at most.
     """
 
@@ -58,10 +67,11 @@ class Hashing:
         cells = (np.einsum("nd,tfd->ntf", units, self.directions())[..., None] >= self.edges()).sum(axis=-1)
         return cells @ self.cells ** np.arange(self.functions)
 
-    def chances(self, units: np.ndarray) -> np.ndarray:
-        """By vector, table and bucket, the chance that a neighbour lies there."""
-        at = np.einsum("nd,tfd->ntf", units, self.directions())[..., None] * self.cosine
-        below = 0.5 + 0.5 * _erf((self.edges() - at) / math.sqrt(2 * (1 - self.cosine**2)))
+    def chances(self, units: np.ndarray, cosine: np.ndarray) -> np.ndarray:
+        """By vector, table and bucket, the chance that a neighbour of the vector's ``cosine`` lies there."""
+        cosine = cosine[:, None, None, None]
+        at = np.einsum("nd,tfd->ntf", units, self.directions())[..., None] * cosine
+        below = 0.5 + 0.5 * _erf((self.edges() - at) / np.sqrt(2 * (1 - cosine**2)))
         ends = np.concatenate([np.zeros_like(below[..., :1]), below, np.ones_like(below[..., :1])], axis=-1)
         cell = np.diff(ends, axis=-1)
         out = np.ones((*cell.shape[:2], 1))
@@ -139,35 +149,67 @@ def _pairs(usable: DataFrame, is_query: Column, k: int, hashes: Hashing) -> Data
     blocks = -(-counts // BLOCK_VECTORS)
     first_block = (np.cumsum(blocks) - blocks.ravel()).reshape(blocks.shape)
 
-    def visit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            out = []
-            for chances in hashes.chances(_units(_matrix(batch))) if len(batch) else []:
-                visited = []
+    def likeliest(units: np.ndarray, cosine: np.ndarray, success: float) -> Iterator[np.ndarray]:
+        for a in range(0, len(units), 64):  # all buckets' chances for a few queries at a time
+            for chances in hashes.chances(units[a : a + 64], cosine[a : a + 64]):
+                visited = [np.empty(0, np.int64)]
                 for table, chance in enumerate(chances):
                     order = np.argsort(-chance, kind="stable")
                     order = order[counts[table, order] > 0]
-                    enough = (np.cumsum(chance[order]) >= hashes.success) & (np.cumsum(ids[table, order]) > k)
+                    enough = (np.cumsum(chance[order]) >= success) & (np.cumsum(ids[table, order]) > k)
                     for bucket in order[: int(np.argmax(enough)) + 1 if enough.any() else len(order)]:
-                        visited.extend(range(first_block[table, bucket], first_block[table, bucket] + blocks[table, bucket]))
-                out.append(np.array(visited, np.int64))
-            yield pd.Series(out, dtype=object)
-
-    queries = placed.where("asks").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("vector"))
-    slices = max(1, -(-queries.count() // BLOCK_QUERIES))
-    asked = (queries.withColumn("block", F.explode(F.pandas_udf(visit, "array<long>")("vector")))
-             .withColumn("slice", F.pmod(F.xxhash64("query_id"), F.lit(slices)).cast("int")))
+                        visited.append(first_block[table, bucket] + np.arange(blocks[table, bucket]))
+                yield np.concatenate(visited)
+
+    def start(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            units = _units(_matrix(batch)) if len(batch) else np.empty((0, hashes.dimensions))
+            yield pd.Series(list(likeliest(units, np.full(len(units), CLOSE), FIRST_SUCCESS)), dtype=object)
+
+    def go_on(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for vectors, seen, to_beat in batches:
+            units = _units(_matrix(vectors)) if len(vectors) else np.empty((0, hashes.dimensions))
+            cosine = to_beat.fillna(hashes.cosine).clip(hashes.cosine, 0.99).to_numpy(float)
+            more = likeliest(units, cosine, hashes.success)
+            yield pd.Series([np.setdiff1d(new, old) for new, old in zip(more, seen, strict=True)], dtype=object)
+
     starts = usable.sparkSession.createDataFrame(
         [(t, b, int(first_block[t, b]), int(blocks[t, b])) for t, b in itertools.product(*map(range, counts.shape))],
         "table int, bucket int, first long, n long")
-    stored = (
-        placed.select("vec_id", "embedding", F.posexplode("buckets").alias("table", "bucket"))
-        .join(F.broadcast(starts), ["table", "bucket"])
-        .select("vec_id", "embedding", (F.col("first") + F.pmod(F.xxhash64("vec_id"), "n")).alias("block"),
-                F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
-    )
-    return stored.groupBy("block", "slice").cogroup(asked.groupBy("block", "slice")).applyInArrow(
-        _compare(k), "query_id long, vec_id long, score double")
+    stored = (placed.select("vec_id", "embedding", F.posexplode("buckets").alias("table", "bucket"))
+              .join(F.broadcast(starts), ["table", "bucket"])
+              .select("vec_id", "embedding", (F.col("first") + F.pmod(F.xxhash64("vec_id"), "n")).alias("block")))
+
+    def meet(queries: DataFrame) -> DataFrame:
+        """Each block's vectors, once for every so many queries that visit it, beside those queries."""
+        asked = queries.select("query_id", "vector", F.explode("blocks").alias("block"))
+        slices = asked.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("slices"))
+        asked = asked.join(slices, "block").withColumn("slice", F.pmod(F.xxhash64("query_id"), "slices").cast("int"))
+        copies = stored.join(slices, "block").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        return (copies.select("vec_id", "embedding", "block", "slice").groupBy("block", "slice")
+                .cogroup(asked.select("query_id", "vector", "block", "slice").groupBy("block", "slice"))
+                .applyInArrow(_compare(k), "query_id long, vec_id long, score double"))
+
+    queries = settled(placed.where("asks").select(
+        F.col("vec_id").alias("query_id"), F.col("embedding").alias("vector"), F.pandas_udf(start, "array<long>")("embedding").alias("blocks")))
+    near = settled(meet(queries))
+    to_beat = _ranked(near, k).where(F.col("rank") == k).select("query_id", F.col("score").alias("to_beat"))
+    further = queries.join(to_beat, "query_id", "left").select(
+        "query_id", "vector", F.pandas_udf(go_on, "array<long>")("vector", "blocks", "to_beat").alias("blocks"))
+    return near.union(meet(settled(further)))
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` pairs of each query, each id once, with their ``rank``."""
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def _functions(vectors: int) -> int:
+    """Hash functions in each table of so many vectors, of four cells each."""
+    return min(MOST_FUNCTIONS, max(3, round(math.log(max(1, vectors / BUCKET_VECTORS), 4))))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, **hashing) -> DataFrame:
@@ -180,12 +222,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, **hashing) -> Data
     """
     usable = vectors.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).select("vec_id", "embedding")
     by_length = usable.groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("n"), F.count_if(is_query).alias("asks"))
-    lengths = [row["length"] for row in by_length.where("n > 1 AND asks > 0").orderBy("length").collect()]
+    lengths = {row["length"]: row["n"] for row in by_length.where("n > 1 AND asks > 0").orderBy("length").collect()}
     if not lengths:
         return usable.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    found = [_pairs(usable.where(F.size("embedding") == n), is_query, k, Hashing(n, **hashing)) for n in lengths]
-    pairs = functools.reduce(DataFrame.union, found)
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    found = [_pairs(usable.where(F.size("embedding") == length), is_query, k, Hashing(length, **{"functions": _functions(n)} | hashing))
+             for length, n in lengths.items()]
+    return _ranked(functools.reduce(DataFrame.union, found), k)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import filter_audit, jobs, negatives, sketches, transducer
+from ledgerscope.llm import filter_audit, jobs, negatives, neighbours, sketches, transducer
 from ledgerscope.llm.text import WordCache
 
 VECTORS = "vec_id long, label int, vector array<long>, score string"  # the last name clashes on purpose
@@ -145,3 +145,28 @@ def test_sketches_estimate_containment_and_merge(spark):
     assert found[1].across <= 4  # only shingles that span both texts are new in the whole
     assert found[4].text == "" and len(found[6].text) == 8 and found[1].text == found[3].text
     assert sketches.text_sketches([a], WordCache(sketches._hash_words, limit=10))[0].tolist() == found[1].x
+
+
+def test_dense_regions_need_few_comparisons(spark, monkeypatch):
+    """Made-up vectors in tight groups: nearest ones are found though most buckets are left alone."""
+    rng = np.random.default_rng(8)
+    groups = rng.normal(size=(60, 32))
+    vectors = groups[np.arange(3000) % 60] + 0.3 * rng.normal(size=(3000, 32))
+    compared, compare = spark.sparkContext.accumulator(0), neighbours._compare
+
+    def counting(k):
+        best = compare(k)
+
+        def count(stored, queries):
+            compared.add(len(stored) * len(queries))
+            return best(stored, queries)
+
+        return count
+
+    monkeypatch.setattr(neighbours, "_compare", counting)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 100 == 0, functions=4).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = {(q, int(i)) for q in range(0, 3000, 100) for i in np.argsort(-(units @ units[q]))[1:6]}
+    assert len(found) == 150 and len(found & best) >= 0.9 * 150
+    assert compared.value < 0.4 * 30 * 3000
