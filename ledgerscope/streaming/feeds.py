@@ -15,11 +15,9 @@ from pyspark.sql.types import StructType
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files landed in ``folder`` (optionally matching ``pattern``)."""
-    reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+    """A streaming DataFrame over the Parquet files landed in ``folder``. With ``pattern``, only over the files of that
+    name and those inside folders of that name, as a large feed comes as a folder of part files."""
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{pattern}" if pattern else folder)
 
 
 def watch_operations(

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerscope.plans import streams
 from ledgerscope.sources.schemas import HEAD_FEED_SCHEMA, OPERATION_FEED_SCHEMA
 from ledgerscope.streaming import balances, feeds
 from tests.conftest import rows
@@ -67,6 +68,17 @@ def test_chain_head_restart(spark, sf001, tmp_path):
     assert len(head) == 1 and tuple(head[0]) == tuple(want)
 
 
+def test_feeds_exported_as_folders_are_read(spark, sf001, tmp_path):
+    for name in ("head_feed", "operation_feed"):
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        land_in_two(f"{sf001}/{name}.parquet", folder, "part")()
+    (tmp_path / "account_export.parquet").symlink_to(f"{sf001}/account_export.parquet")
+    for job in (streams.chain_head, streams.watch_contract_operations, streams.live_account_balances):
+        found = rows(job(spark, str(tmp_path)))
+        assert found and found == rows(job(spark, sf001))
+
+
 def test_reorganised_level_takes_latest_arrival(spark):
     # Made-up announcements: level 10 announced twice with different hashes; the later arrival wins.
     data = [
