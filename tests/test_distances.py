@@ -8,6 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from ledgerscope.operators.graph import paths
 from ledgerscope.plans import distances
 from ledgerscope.plans.inputs import Ledger
 from ledgerscope.operators import transactions as tx
@@ -56,6 +57,16 @@ def test_distances_match_breadth_first_search(spark, sf001):
     assert any(v is None for v in nearest.values()) and any(v and v > 1 for v in nearest.values())
 
 
+def test_more_landmarks_than_a_block_of_bits_holds(spark):
+    n = 150
+    chain = spark.range(n).select(F.lit(1).alias("period"), F.col("id").alias("src"), (F.pmod(F.col("id") + 1, F.lit(n))).alias("dst"))
+    chain = chain.where("src % 5 <> 4")  # thirty chains of 5 accounts, all of them landmarks
+    found = paths.landmark_distances(chain, chain.select("period", F.explode(F.array("src", "dst")).alias("id")))
+    want = {(v, to): to - v for v in range(n) for to in range(v, v - v % 5 + 5)}
+    rows = found.collect()
+    assert {(r.id, r.landmark): r.distance for r in rows} == want and len(rows) == len(want)
+
+
 def test_distance_wealth_and_bands(spark, sf0001):
     dw = distances.compute_distance_wealth(spark, sf0001)
     _, nearest = brute_force(spark, sf0001)
