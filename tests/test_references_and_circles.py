@@ -14,7 +14,7 @@ from ledgerscope.operators import references
 from ledgerscope.operators.baking import baker_performance
 from ledgerscope.operators.graph.circles import circular_transfers
 from ledgerscope.operators.graph.communities import track_entities
-from ledgerscope.operators.graph.resilience import hub_removal
+from ledgerscope.operators.graph.resilience import hub_removal, largest_parts
 from ledgerscope.plans import baking, etl
 from tests.conftest import duck, duck_rows, rows
 
@@ -70,6 +70,11 @@ def test_parts_left_without_hubs(spark):
     assert hub_removal(table.limit(0)).count() == 0
 
 
+def test_long_chains_are_merged_in_few_rounds(spark):
+    chain = spark.range(500).select(F.lit(1).alias("period"), F.col("id").alias("a"), (F.col("id") + 1).alias("b")).where("a <> 199")
+    assert [tuple(r) for r in largest_parts(chain, ["period"], max_rounds=15).collect()] == [(1, 301)]
+
+
 def test_entities_continue_the_most_similar_one(spark):
     labels = [(202001, i, 1 if i < 4 else 5) for i in range(8)]
     labels += [(202005, i, 5 if i < 4 else 9) for i in range(3, 9)] + [(202006, 50, 5)]
