@@ -10,13 +10,14 @@ instead of losing one component per phase.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.graph.build import graph_vertices
-from ledgerscope.operators.graph.iterate import DEFAULT_MAX_ROUNDS, check_round, materialize, materialize_counting
+from ledgerscope.operators.graph.iterate import DEFAULT_MAX_ROUNDS, check_round, few_or_all, materialize, materialize_counting
 from ledgerscope.sources.storage import remove_written
 
 # Trimming passes per phase: each drops edges from vertices without in-edges and into vertices without
@@ -34,12 +35,13 @@ def _propagate(edges: DataFrame, labels: DataFrame, max_rounds: int, rounds: lis
     jumps pointers: a vertex's label is the id of a vertex that reaches it (or that it reaches), whose own
     label is then valid for it too, so chains converge in about log(length) rounds instead of length.
     """
-    frontier = labels
+    frontier, changed = labels, math.inf
     previous = None
     while True:
         rounds[0] += 1
         check_round(rounds[0], max_rounds, "strongly connected components")
-        sent = edges.join(frontier.select("period", F.col("id").alias("sender"), "f", "b"), ["period", "sender"])
+        news = few_or_all(frontier.select("period", F.col("id").alias("sender"), "f", "b"), changed)
+        sent = edges.join(news, ["period", "sender"])
         best = (
             sent.select(
                 "period",
