@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.graph.iterate import DEFAULT_MAX_ROUNDS, check_round, materialize, materialize_counting
+from ledgerscope.operators.graph.iterate import DEFAULT_MAX_ROUNDS, check_round, few_or_all, materialize, materialize_counting
 from ledgerscope.sources.storage import remove_written
 
 
@@ -41,7 +41,7 @@ def earliest_arrivals(transfers: DataFrame, source: int, max_rounds: int = DEFAU
         rounds += 1
         check_round(rounds, max_rounds, "earliest arrivals")
         moved = arrivals.where("changed").select(F.col("id").alias("src"), F.col("first.at").alias("after"), "before")
-        opened = live.join(moved, "src").where(
+        opened = live.join(few_or_all(moved, changed), "src").where(
             (F.col("at") > F.col("after")) & (F.col("before").isNull() | (F.col("at") <= F.col("before")))
         )
         offers = opened.groupBy(F.col("dst").alias("id")).agg(F.min(F.struct("at", F.col("src").alias("via"))).alias("offer"))
