@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ledgerscope.operators import wealth
 from ledgerscope.operators.inequality import gini
 from ledgerscope.plans import wealth as plans
+from ledgerscope.plans.inputs import Ledger
 from tests.conftest import duck, duck_rows, rows
 
 
@@ -59,3 +60,23 @@ def test_resumed_gini_equals_full_run(spark, sf0001, tmp_path):
     first.write.parquet(out)
     resumed = rows(plans.refresh_weekly_wealth_gini(spark, sf0001, out))
     assert resumed == full
+
+
+def test_weeks_of_balances_come_clustered(spark, sf0001):
+    """Tables with a folder for each week are written without another shuffle of all accounts' weeks."""
+    transfers = Ledger(spark, sf0001).transfers()
+    is_late = F.col("tx_id") % 7 == 0
+    earlier, late = [wealth.weekly_net_flows(transfers.where(c)) for c in (~is_late, is_late)]
+    full = rows(wealth.account_balances(transfers))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for found in (
+            wealth.carried_balances(wealth.weekly_net_flows(transfers), slices=3),
+            wealth.fold_balances(wealth.carried_balances(earlier), late, slices=3),
+        ):
+            first = found.agg(F.min("period")).first()[0]
+            assert rows(found) == [r for r in full if r[0] >= first]
+            tasks = found.groupBy("period", F.spark_partition_id()).count().groupBy("period").count()
+            assert 1 < tasks.agg(F.max("count")).first()[0] <= 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
