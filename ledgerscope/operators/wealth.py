@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.inequality import gini
+from ledgerscope.sources.storage import materialize
 
 MONEY = "decimal(38,0)"
 
@@ -59,17 +60,27 @@ def carry_forward(
     """
     keys = list(keys)
     index = F.broadcast(period_index(periods, done))
-    following = Window.partitionBy(*keys).orderBy("period")
-    values = [c for c in active.columns if c not in keys and c != "period"]
-    spans = active.join(index, "period").withColumn(
-        "last_idx", F.coalesce(F.lead("idx").over(following), F.col("n_periods")) - 1
-    ).where("last_idx >= idx")
+    spans = _spans(active, keys, index)
     if keep is not None:
         spans = spans.where(keep)
     if slices is not None:
         spans = _cluster_blocks(spans, keys, slices)
-    stretched = spans.select(*keys, *values, F.explode(F.sequence("idx", "last_idx")).alias("idx"))
-    return stretched.join(index.where("wanted = 1"), "idx").select("period", *keys, *values)
+    return _stretch(spans, index)
+
+
+def _spans(active: DataFrame, keys: Sequence[str], index: DataFrame) -> DataFrame:
+    """States with ``idx`` and ``last_idx``, the first and last wanted week in which they hold."""
+    following = Window.partitionBy(*keys).orderBy("period")
+    return active.join(index, "period").withColumn(
+        "last_idx", F.coalesce(F.lead("idx").over(following), F.col("n_periods")) - 1
+    ).where("last_idx >= idx").select(*active.columns, "idx", "last_idx")
+
+
+def _stretch(spans: DataFrame, index: DataFrame) -> DataFrame:
+    """A row for each wanted week of a span."""
+    state = [c for c in spans.columns if c not in ("period", "idx", "last_idx", "block")]
+    stretched = spans.select(*state, F.explode(F.sequence("idx", "last_idx")).alias("idx"))
+    return stretched.join(index.where("wanted = 1"), "idx").select("period", *state)
 
 
 def key_slice(keys: Sequence[str], slices: int) -> Column:
@@ -202,10 +213,13 @@ def cumulative_pair_flows(transfers: DataFrame, done: DataFrame | None = None) -
 def active_normalized_balances(transfers: DataFrame) -> DataFrame:
     """Those rows of ``normalize_balances(positive_balances(transfers))`` whose account sent or received in their week.
 
-    Idle accounts count for a week's extremes, but their rows are never shuffled.
+    Idle accounts count for a week's extremes, but their rows are never shuffled. Balances are summed up once and written
+    with the weeks in which they hold; both the rows and the extremes are read from there.
     """
     cumulative, _ = _changing_balances(transfers)
-    return normalize_balances(cumulative.where("balance > 0"), among=positive_balances(transfers))
+    index = F.broadcast(period_index(transfers))
+    spans = materialize(_spans(cumulative, ["id"], index).where("balance > 0"), "positive_balances")
+    return normalize_balances(spans.select("period", "id", "balance"), among=_stretch(spans, index))
 
 
 def normalize_balances(wealth: DataFrame, value: str = "balance", among: DataFrame | None = None) -> DataFrame:

@@ -80,3 +80,12 @@ def test_weeks_of_balances_come_clustered(spark, sf0001):
             assert 1 < tasks.agg(F.max("count")).first()[0] <= 3
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_active_balances_are_summed_up_once(spark):
+    t = _transfers(spark, [(201901, 1, 1, 2, 100), (201902, 2, 2, 3, 30), (201903, 3, 4, 5, 10), (201910, 4, 3, 2, 5)])
+    found = wealth.active_normalized_balances(t)
+    every = {r[:2]: r for r in rows(wealth.normalize_balances(wealth.positive_balances(t)))}
+    assert rows(found) == [every[k] for k in ((201901, 2), (201902, 2), (201902, 3), (201903, 5), (201910, 2), (201910, 3))]
+    # Neither the rows nor the weeks' extremes add up transfers again.
+    assert "delta" not in found._jdf.queryExecution().optimizedPlan().toString()
