@@ -21,19 +21,11 @@ def _col(c: Column | str) -> Column:
 def parse_timestamp(text: Column | str) -> Column:
     """Parse export text into ``timestamp_ntz``; anything but a real date and time in the exact layout is null.
 
-    Surrounding spaces are trimmed. The fields are assembled with ``try_make_timestamp_ntz`` so impossible dates
-    give null, and the result never depends on the session time zone.
+    Surrounding spaces are trimmed. Impossible dates and times give null, and the result never depends on the session
+    time zone.
     """
     t = F.trim(_col(text))
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(t, start, length).cast("int")
-
-    ok = t.rlike(TIMESTAMP_LAYOUT) & (part(18, 2) < 60)
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
-    ).cast("timestamp_ntz")
+    return F.when(t.rlike(TIMESTAMP_LAYOUT), t.try_cast("timestamp_ntz"))
 
 
 def iso_year(ts: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.graph.iterate import materialize
-from ledgerscope.operators.graph.structure import triangles
+from ledgerscope.operators.graph.structure import neighbours, triangles
 
 DAY_LEVELS = 1440
 
@@ -49,7 +49,7 @@ def circular_transfers(transfers: DataFrame, within: int = DAY_LEVELS) -> DataFr
     pairs = spans.select(
         "period", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "tx_id", "level",
         F.when(F.col("src") < F.col("dst"), 0).otherwise(1).alias("leg"))
-    found = triangles(spans.select("period", "src", "dst").distinct())
+    found = triangles(neighbours(spans.select("period", "src", "dst").distinct()))
     x, y, z = F.col("u"), F.col("v1"), F.col("v2")
 
     def turn(clockwise: bool, *accounts: Column) -> list[Column]:

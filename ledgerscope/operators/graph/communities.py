@@ -2,44 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.graph.iterate import materialize
+from ledgerscope.operators.graph.structure import Neighbours, neighbours
 from ledgerscope.sources.storage import remove_written
 
 
-def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
+def most_voted(votes: DataFrame, *more: Column) -> DataFrame:
+    """``period, id, label`` from ``period, id, label, n``: each vertex's label with the most votes, ties to the smallest.
+    ``more`` are further aggregates of a vertex's votes to add.
+
+    Votes and label are put into one number, greatest for the most votes and then for the smallest label. Spark finds its
+    maximum by hashing, where that of a pair would have all votes sorted twice.
+    """
+    span, last = F.lit(Decimal(2**64)), F.lit(Decimal(2**63 - 1))
+    preference = (F.col("n") * span + (last - F.col("label"))).cast("decimal(38,0)")
+    best = votes.groupBy("period", "id").agg(F.max(preference).alias("best"), *more)
+    return best.withColumn("best", (last - F.col("best") % span).cast("bigint")).withColumnRenamed("best", "label")
+
+
+def _links(edges: DataFrame, near: Neighbours) -> tuple[DataFrame, DataFrame]:
+    """Edges as votes ``period, voter, id, n``, and apart from them ``period, hub, id, n`` of leaves: vertices with one
+    neighbour and no self-loop. Of two leaves linked with each other the smaller one is the hub."""
+    loops = edges.where("src = dst").select("period", F.col("src").alias("id"))
+    single = near.ends.where("k = 1").select("period", "id").join(loops, ["period", "id"], "left_anti")
+    single = materialize(single.withColumn("single", F.lit(True)))
+    linked = near.pairs
+    for end in ("a", "b"):
+        linked = linked.join(single.select("period", F.col("id").alias(end), F.col("single").alias(f"{end}_single")), ["period", end], "left")
+    leaf = F.when(F.col("b_single"), F.col("b")).when(F.col("a_single"), F.col("a"))
+    linked = materialize(linked.select("period", "a", "b", F.col("w").cast("bigint").alias("n"), leaf.alias("leaf")))
+    remove_written(single)
+    hub = F.when(F.col("leaf") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    leaves = linked.where("leaf IS NOT NULL").select("period", hub.alias("hub"), F.col("leaf").alias("id"), "n")
+    inner = linked.where("leaf IS NULL")
+    votes = (
+        inner.select("period", F.col("a").alias("voter"), F.col("b").alias("id"), "n")
+        .unionByName(inner.select("period", F.col("b").alias("voter"), F.col("a").alias("id"), "n"))
+        .unionByName(loops.select("period", F.col("id").alias("voter"), "id", F.lit(2).cast("bigint").alias("n")))
+    )
+    return materialize(votes), leaves
+
+
+def label_propagation(edges: DataFrame, rounds: int = 5, near: Neighbours | None = None) -> DataFrame:
     """Synchronous label propagation for exactly ``rounds`` rounds (at least one); ``period, id, label``.
 
     Labels start as vertex ids. Each collapsed edge ``u -> v`` gives ``v`` a vote for ``u``'s label and ``u``
     a vote for ``v``'s label, so a reciprocal pair votes twice and a self-loop gives two votes for the own
     label. A vertex takes its most voted label, ties to the smallest. Vote counts and the choice are
     aggregates with map-side partials, so a hub's votes never gather in one task before they are combined.
+
+    A leaf takes the label that its only neighbour had a round before, and so gives it back the one of two rounds before.
+    Most accounts of a week are leaves, so rounds run without them: a vertex keeps its last two labels and the number of
+    its leaves' votes. ``near`` has the :func:`neighbours` of ``edges``, if these are a table of collapsed edges.
     """
-    collapsed = edges.select("period", "src", "dst").distinct()
-    # Each edge once per direction: a vote travels from ``voter`` to ``id``.
-    both_ways = materialize(
-        collapsed.select("period", F.col("src").alias("voter"), F.col("dst").alias("id")).unionByName(
-            collapsed.select("period", F.col("dst").alias("voter"), F.col("src").alias("id"))
-        )
-    )
-    previous = None
-    for _ in range(rounds):
-        if previous is None:  # every voter's label is still its own id
-            heard = both_ways.withColumnRenamed("voter", "label")
-        else:
-            heard = both_ways.join(labels.select("period", F.col("id").alias("voter"), "label"), ["period", "voter"])
-        votes = heard.groupBy("period", "id", "label").agg(F.count(F.lit(1)).alias("n"))
-        labels = materialize(
-            votes.groupBy("period", "id").agg(
-                F.min_by("label", F.struct((-F.col("n")).alias("neg_votes"), F.col("label"))).alias("label")
-            )
-        )
+    if near is None:
+        edges = materialize(edges.select("period", "src", "dst").distinct())
+        near = neighbours(edges)
+    inner, leaves = _links(edges, near)
+    of_leaves = F.coalesce(F.sum(F.when(F.col("leaf"), F.col("n"))), F.lit(0)).alias("leaf_votes")
+    heard = inner.select("period", "id", F.col("voter").alias("label"), "n", F.lit(False).alias("leaf")).unionByName(
+        leaves.select("period", F.col("hub").alias("id"), F.col("id").alias("label"), "n", F.lit(True).alias("leaf")))
+    labels = materialize(most_voted(heard, of_leaves).withColumn("before", F.col("id")))
+    for _ in range(rounds - 1):
+        none = F.lit(None).cast("bigint")
+        own = labels.select("period", "id", F.col("before").alias("label"), F.col("leaf_votes").alias("n"), "leaf_votes", F.col("label").alias("before"))
+        heard = inner.join(labels.select("period", F.col("id").alias("voter"), "label"), ["period", "voter"]).select(
+            "period", "id", "label", "n", none.alias("leaf_votes"), none.alias("before"))
+        kept = [F.max(c).alias(c) for c in ("leaf_votes", "before")]
+        votes = heard.unionByName(own).groupBy("period", "id", "label").agg(F.sum("n").alias("n"), *kept)
+        previous, labels = labels, materialize(most_voted(votes, *kept))
         remove_written(previous)
-        previous = labels
-    remove_written(both_ways)
-    return labels
+    everyone = materialize(labels.select("period", "id", "label").unionByName(
+        leaves.join(labels.select("period", F.col("id").alias("hub"), F.col("before").alias("label")), ["period", "hub"])
+        .select("period", "id", "label")))
+    for used in (labels, inner):
+        remove_written(used)
+    return everyone
 
 
 def entity_summary(labels: DataFrame, vertices: DataFrame | None = None) -> DataFrame:

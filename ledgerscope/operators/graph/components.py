@@ -109,16 +109,21 @@ def _trim(edges: DataFrame, size: int) -> tuple[DataFrame, int]:
     return edges, size
 
 
-def strong_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def strong_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS, collapsed: bool = False) -> DataFrame:
     """Per week and vertex, ``component`` = smallest id of its strongly connected component.
 
     Vertices are all endpoints of ``edges``; a vertex on no cycle is its own component and a self-loop joins
     nothing. Raises :class:`RoundCapReached` if propagation needs more than ``max_rounds`` rounds in total.
+    ``collapsed`` says that ``edges`` are a table already, in which no edge is repeated.
     """
     not_loop = F.col("src") != F.col("dst")
-    collapsed, size = materialize_counting(edges.select("period", "src", "dst").distinct(), not_loop)
-    vertices = graph_vertices(collapsed)
-    live = collapsed.where(not_loop)
+    graph = edges.select("period", "src", "dst")
+    if collapsed:
+        size = graph.where(not_loop).count()
+    else:
+        graph, size = materialize_counting(graph.distinct(), not_loop)
+    vertices = graph_vertices(graph)
+    live = graph.where(not_loop)
     found: list[DataFrame] = []
     rounds = [0]
     while True:

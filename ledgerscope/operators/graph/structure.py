@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +35,10 @@ def degree_histogram(degs: DataFrame, column: str = "degree") -> DataFrame:
     return degs.groupBy("period", F.col(column).alias("degree")).agg(F.count(F.lit(1)).alias("vertices"))
 
 
-def graph_size(edges: DataFrame) -> DataFrame:
-    """Per week: vertices, collapsed edges (self-loops included) and mean total degree."""
-    return degrees(edges).groupBy("period").agg(
+def graph_size(edges: DataFrame, degs: DataFrame | None = None) -> DataFrame:
+    """Per week: vertices, collapsed edges (self-loops included) and mean total degree. ``degs`` are the edges'
+    :func:`degrees`, if there is a table of them."""
+    return (degrees(edges) if degs is None else degs).groupBy("period").agg(
         F.count(F.lit(1)).alias("vertices"),
         F.sum("out_deg").cast("bigint").alias("edges"),
         F.avg("degree").alias("avg_degree"),
@@ -50,17 +53,17 @@ def _pearson(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: C
     return F.when((vx > 0) & (vy > 0), cov.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double")))
 
 
-def degree_assortativity(edges: DataFrame) -> DataFrame:
+def degree_assortativity(edges: DataFrame, degs: DataFrame | None = None) -> DataFrame:
     """Per week, Pearson correlation over collapsed edges of out-degree(src) with in-degree(dst).
 
     A vertex with out-degree ``x`` is the source of ``x`` edges, so sums of ``x`` over edges are sums of ``x * x``
     over vertices, and likewise for ``y``. Only the mixed sum needs edges: out-degrees are added up per target,
     with map-side partials, so no row of a much-used target is joined. Degrees are read from a table there, which
-    lets Spark split the edges of a much-used source.
+    lets Spark split the edges of a much-used source; ``degs`` is that table, if there is one.
     """
     big = "decimal(20,0)"
     c = F.col
-    degs = materialize(degrees(edges))
+    degs = materialize(degrees(edges)) if degs is None else degs
     x = degs.where("out_deg > 0").select("period", c("id").alias("src"), c("out_deg").alias("x"))
     heard = (
         edges.join(x, ["period", "src"]).groupBy("period", c("dst").alias("id")).agg(F.sum("x").alias("sources_out"))
@@ -82,15 +85,28 @@ def degree_assortativity(edges: DataFrame) -> DataFrame:
     return sums.select("period", _pearson(c("n"), c("sx"), c("sy"), c("sxx"), c("syy"), c("sxy")).alias("assortative_coeff"))
 
 
-def _oriented(pairs: DataFrame) -> DataFrame:
+class Neighbours(NamedTuple):
+    """Tables of who is linked with whom, whatever the direction: ``pairs`` as :func:`undirected_pairs` gives them, and
+    per week and vertex in ``ends`` the number of neighbours ``k``, of reciprocal ones ``r``, and of edges ``d``."""
+
+    pairs: DataFrame
+    ends: DataFrame
+
+
+def neighbours(edges: DataFrame) -> Neighbours:
+    """The two tables, written once for all metrics that use them. ``edges`` must be collapsed."""
+    pairs = materialize(undirected_pairs(edges))
+    ends = pairs.select("period", "w", F.explode(F.array("a", "b")).alias("id")).groupBy("period", "id").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("w").cast("bigint").alias("d"), F.count_if(F.col("w") == 2).alias("r")
+    )
+    return Neighbours(pairs, materialize(ends))
+
+
+def _oriented(near: Neighbours) -> DataFrame:
     """Orient each undirected pair from lower to higher ``(degree, id)`` so every vertex has at most about
     sqrt(2E) out-neighbours, which bounds the wedge join even around hubs. Degrees are read from a table, which
     lets Spark split a hub's pairs where the two meet."""
-    deg = materialize(
-        pairs.select("period", F.explode(F.array("a", "b")).alias("id"))
-        .groupBy("period", "id")
-        .agg(F.count(F.lit(1)).alias("k"))
-    )
+    pairs, deg = near
     ka = deg.select("period", F.col("id").alias("a"), F.col("k").alias("ka"))
     kb = deg.select("period", F.col("id").alias("b"), F.col("k").alias("kb"))
     ranked = pairs.join(ka, ["period", "a"]).join(kb, ["period", "b"])
@@ -103,58 +119,57 @@ def _oriented(pairs: DataFrame) -> DataFrame:
     )
 
 
-def triangles(edges: DataFrame) -> DataFrame:
+def triangles(near: Neighbours) -> DataFrame:
     """Every triangle ``period, u, v1, v2`` once, whatever the directions of its edges, with the product ``p`` of their
-    weights. ``edges`` must be collapsed."""
-    pairs = undirected_pairs(edges)
-    out = _oriented(pairs)
+    weights."""
+    out = _oriented(near)
     e1 = out.select("period", "u", F.col("v").alias("v1"), F.col("w").alias("w1"))
     e2 = out.select("period", "u", F.col("v").alias("v2"), F.col("w").alias("w2"))
     wedges = e1.join(e2, ["period", "u"]).where(F.col("v1") < F.col("v2"))
-    closing = pairs.select("period", F.col("a").alias("v1"), F.col("b").alias("v2"), F.col("w").alias("w3"))
+    closing = near.pairs.select("period", F.col("a").alias("v1"), F.col("b").alias("v2"), F.col("w").alias("w3"))
     return wedges.join(closing, ["period", "v1", "v2"]).select(
         "period", "u", "v1", "v2", (F.col("w1") * F.col("w2") * F.col("w3")).alias("p")
     )
 
 
-def triangle_weights(edges: DataFrame) -> DataFrame:
+def triangle_weights(edges: DataFrame, near: Neighbours | None = None) -> DataFrame:
     """Per week and vertex on a triangle: ``t`` = sum over its triangles of ``w_ij * w_jk * w_ik``."""
     return (
-        triangles(edges).select("period", "p", F.explode(F.array("u", "v1", "v2")).alias("id"))
+        triangles(near or neighbours(edges)).select("period", "p", F.explode(F.array("u", "v1", "v2")).alias("id"))
         .groupBy("period", "id")
         .agg(F.sum("p").cast("bigint").alias("t"))
     )
 
 
+def _clustered(edges: DataFrame, near: Neighbours | None = None) -> DataFrame:
+    """:func:`local_clustering` of the vertices on a triangle."""
+    near = near or neighbours(edges)
+    denom = F.col("d") * (F.col("d") - 1) - 2 * F.col("r")
+    return triangle_weights(edges, near).join(near.ends, ["period", "id"]).select(
+        "period", "id", (F.col("t").cast("double") / denom.cast("double")).alias("clustering")
+    )
+
+
 def local_clustering(edges: DataFrame) -> DataFrame:
     """Directed local clustering per week and vertex (all endpoints, self-loops ignored).
 
     ``c = T / (d(d - 1) - 2r)`` with ``T`` the weighted triangle sum, ``d`` in- plus out-degree and ``r`` the
     reciprocal neighbours; 0 without triangles.
     """
-    pairs = undirected_pairs(edges)
-    stats = (
-        pairs.select("period", "w", F.explode(F.array("a", "b")).alias("id"))
-        .groupBy("period", "id")
-        .agg(F.sum("w").cast("bigint").alias("d"), F.sum(F.when(F.col("w") == 2, 1).otherwise(0)).cast("bigint").alias("r"))
-    )
-    t = triangle_weights(edges)
-    denom = F.col("d") * (F.col("d") - 1) - 2 * F.col("r")
-    return (
-        graph_vertices(edges)
-        .join(stats, ["period", "id"], "left")
-        .join(t, ["period", "id"], "left")
-        .select(
-            "period",
-            "id",
-            F.when(F.col("t") > 0, F.col("t").cast("double") / denom.cast("double")).otherwise(F.lit(0.0)).alias("clustering"),
-        )
+    return graph_vertices(edges).join(_clustered(edges), ["period", "id"], "left").select(
+        "period", "id", F.coalesce("clustering", F.lit(0.0)).alias("clustering")
     )
 
 
-def average_clustering(edges: DataFrame) -> DataFrame:
-    """Per week, mean directed clustering over all vertices."""
-    return local_clustering(edges).groupBy("period").agg(F.avg("clustering").alias("avg_cluster"))
+def average_clustering(edges: DataFrame, near: Neighbours | None = None, vertices: DataFrame | None = None) -> DataFrame:
+    """Per week, mean directed clustering over all vertices. ``near`` has the edges' :func:`neighbours` and ``vertices``
+    their endpoints, if there are tables of them."""
+    vertices = graph_vertices(edges) if vertices is None else vertices
+    counts = vertices.groupBy("period").agg(F.count(F.lit(1)).alias("n"))
+    sums = _clustered(edges, near).groupBy("period").agg(F.sum("clustering").alias("total"))
+    return counts.join(sums, "period", "left").select(
+        "period", (F.coalesce("total", F.lit(0.0)) / F.col("n")).alias("avg_cluster")
+    )
 
 
 def random_clustering(p: Column, n: Column) -> Column:
@@ -184,15 +199,19 @@ def clustering_baseline(edges: DataFrame, p: str = "observed") -> DataFrame:
     raise ValueError(f"unknown baseline {p!r}")
 
 
-def undirected_degrees(edges: DataFrame) -> DataFrame:
-    """Distinct neighbours other than itself, per week and vertex; 0 for vertices with only a self-loop."""
-    pairs = undirected_pairs(edges)
-    deg = (
-        pairs.select("period", F.explode(F.array("a", "b")).alias("id"))
-        .groupBy("period", "id")
-        .agg(F.count(F.lit(1)).alias("degree"))
-    )
-    return graph_vertices(edges).join(deg, ["period", "id"], "left").select(
+def undirected_degrees(edges: DataFrame, near: Neighbours | None = None, vertices: DataFrame | None = None) -> DataFrame:
+    """Distinct neighbours other than itself, per week and vertex; 0 for vertices with only a self-loop. ``near`` and
+    ``vertices`` are those of :func:`average_clustering`."""
+    if near is None:
+        deg = (
+            undirected_pairs(edges).select("period", F.explode(F.array("a", "b")).alias("id"))
+            .groupBy("period", "id")
+            .agg(F.count(F.lit(1)).alias("degree"))
+        )
+    else:
+        deg = near.ends.select("period", "id", F.col("k").alias("degree"))
+    vertices = graph_vertices(edges) if vertices is None else vertices
+    return vertices.join(deg, ["period", "id"], "left").select(
         "period", "id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")
     )
 
@@ -218,10 +237,10 @@ def _core_thresholds(udeg: DataFrame) -> DataFrame:
     return per.join(star, "period").withColumn("need", F.col("core_count") - F.col("above"))
 
 
-def core_size(edges: DataFrame) -> DataFrame:
+def core_size(edges: DataFrame, near: Neighbours | None = None, vertices: DataFrame | None = None) -> DataFrame:
     """Per week: core size by the first minimum of the core-periphery cost (the h-index of undirected
-    degrees, at least 1) and the network size."""
-    return _core_thresholds(undirected_degrees(edges)).select("period", "core_count", "network_size")
+    degrees, at least 1) and the network size. ``near`` and ``vertices`` are those of :func:`average_clustering`."""
+    return _core_thresholds(undirected_degrees(edges, near, vertices)).select("period", "core_count", "network_size")
 
 
 def core_membership(edges: DataFrame) -> DataFrame:

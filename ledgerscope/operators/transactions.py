@@ -11,6 +11,8 @@ from ledgerscope.operators.accounts import CONTRACT, baker_ids, user_accounts
 STAMPED_COLUMNS = [
     "tx_id", "sender_id", "target_id", "amount", "baker_fee", "level", "ts", "year_no", "week_no", "period",
 ]
+# Those that value transfers are made from.
+TRANSFER_COLUMNS = ["period", "tx_id", "sender_id", "target_id", "amount"]
 
 
 def land_transactions(raw: DataFrame) -> DataFrame:
@@ -18,22 +20,28 @@ def land_transactions(raw: DataFrame) -> DataFrame:
     return raw.withColumn("entrypoint", F.trim("entrypoint")).withColumn("ts", parse_timestamp("ts"))
 
 
-def stamp_weeks(raw: DataFrame) -> DataFrame:
-    """One row per distinct ``tx_id`` with a readable time, stamped with ISO year, ISO week and period.
-
-    Only the stamped columns are projected before the de-duplicating shuffle, and rows without a period are
-    dropped before it (copies share their timestamp, so this cannot split a copy pair).
-    """
+def stamp_rows(raw: DataFrame) -> DataFrame:
+    """Rows with a readable time, copies included, stamped with ISO year, ISO week and period."""
     ts = parse_timestamp("ts")
-    stamped = (
+    return (
         raw.select("tx_id", "sender_id", "target_id", "amount", "baker_fee", "level", ts.alias("ts"))
         .where(F.col("ts").isNotNull())
         .withColumn("year_no", iso_year("ts"))
         .withColumn("week_no", iso_week("ts"))
         .withColumn("period", (F.col("year_no") * 100 + F.col("week_no")).cast("int"))
+        .select(*STAMPED_COLUMNS)
     )
+
+
+def stamp_weeks(raw: DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct ``tx_id`` with a readable time, stamped with ISO year, ISO week and period.
+
+    Only the stamped columns are projected before the de-duplicating shuffle, and rows without a period are
+    dropped before it (copies share their timestamp, so this cannot split a copy pair). With ``columns``, of which
+    ``tx_id`` must be one, only those are shuffled and returned.
+    """
     # Copies are identical, so whole rows are compared: filters on any column then move below the shuffle.
-    return stamped.select(*STAMPED_COLUMNS).distinct()
+    return stamp_rows(raw).select(*(columns or STAMPED_COLUMNS)).distinct()
 
 
 def user_transactions(stamped: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -235,8 +235,8 @@ def weekly_scc_membership(spark: SparkSession, root: str) -> DataFrame:
     return components.strong_components(Ledger(spark, root).fee_graph())
 
 
-def compute_largest_scc(edges: DataFrame) -> DataFrame:
-    return components.largest_component(components.strong_components(edges))
+def compute_largest_scc(edges: DataFrame, collapsed: bool = False) -> DataFrame:
+    return components.largest_component(components.strong_components(edges, collapsed=collapsed))
 
 
 def refresh_largest_scc(spark: SparkSession, root: str, output: str) -> DataFrame:
@@ -264,8 +264,8 @@ def entity_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return communities.entity_size_distribution(weekly_entity_labels(spark, root))
 
 
-def compute_entities(led: Ledger, edges: DataFrame) -> DataFrame:
-    labels = communities.label_propagation(edges, rounds=5)
+def compute_entities(led: Ledger, edges: DataFrame, near: structure.Neighbours | None = None) -> DataFrame:
+    labels = communities.label_propagation(edges, rounds=5, near=near)
     counted = labels.join(counted_accounts(led), "id", "left_semi").select("period", "id")
     return communities.entity_summary(labels, counted)
 
@@ -325,15 +325,18 @@ def weekly_network_summary(spark: SparkSession, root: str) -> DataFrame:
     """Size and structure metrics of each week's fee graph side by side."""
     led = Ledger(spark, root)
     edges = led.fee_graph_table()
-    scc = compute_largest_scc(edges)
-    size = structure.graph_size(edges).select("period", "edges")
-    entities = compute_entities(led, edges).select("period", "total_labels")
+    scc = compute_largest_scc(edges, collapsed=True)
+    near = structure.neighbours(edges)
+    entities = compute_entities(led, edges, near).select("period", "total_labels")
+    degs = storage.materialize(structure.degrees(edges), "degrees")
+    vertices = degs.select("period", "id")
+    size = structure.graph_size(edges, degs).select("period", "edges")
     return (
         scc.join(size, "period")
         .join(entities, "period", "left")
-        .join(structure.degree_assortativity(edges), "period")
-        .join(structure.average_clustering(edges), "period")
-        .join(structure.core_size(edges).select("period", "core_count"), "period")
+        .join(structure.degree_assortativity(edges, degs), "period")
+        .join(structure.average_clustering(edges, near, vertices), "period")
+        .join(structure.core_size(edges, near, vertices).select("period", "core_count"), "period")
         .select("period", "total_vertices", "edges", "max_count", "total_labels", "assortative_coeff", "avg_cluster", "core_count")
     )
 
@@ -342,8 +345,8 @@ def scc_share_series(spark: SparkSession, root: str) -> DataFrame:
     """Largest component and largest entity as percentages of their tables' vertex counts, per week."""
     led = Ledger(spark, root)
     edges = led.fee_graph_table()
-    scc = compute_largest_scc(edges)
-    ent = compute_entities(led, edges)
+    scc = compute_largest_scc(edges, collapsed=True)
+    ent = compute_entities(led, edges, structure.neighbours(edges))
     joined = scc.join(ent.select("period", "max_count_entity", F.col("total_vertices").alias("entity_vertices")), "period")
     return chronological(
         joined.select(

@@ -33,7 +33,7 @@ class Ledger:
 
     def transfers(self) -> DataFrame:
         """Value transfers ``period, tx_id, src, dst, amount``."""
-        return tx.value_transfers(self.stamped())
+        return tx.value_transfers(tx.stamp_weeks(self.raw_transactions(), *tx.TRANSFER_COLUMNS))
 
     def user_transactions(self) -> DataFrame:
         return tx.user_transactions(self.stamped(), self.accounts())
@@ -43,8 +43,9 @@ class Ledger:
         return tx.fee_edges(self.user_transactions())
 
     def fee_graph(self) -> DataFrame:
-        """Collapsed fee graph: distinct ``period, src, dst``."""
-        return self.fee_edges().distinct()
+        """Collapsed fee graph: distinct ``period, src, dst``. Copies of a transaction collapse with its edge."""
+        rows = tx.stamp_rows(self.raw_transactions())
+        return tx.fee_edges(tx.user_transactions(rows, self.accounts())).distinct()
 
     def fee_graph_table(self) -> DataFrame:
         """The collapsed fee graph written once as a table, for jobs that feed it to several metrics."""
@@ -56,7 +57,7 @@ class Ledger:
 
     def value_graph(self) -> DataFrame:
         """Collapsed value graph: distinct ``period, src, dst`` of value transfers."""
-        return self.transfers().select("period", "src", "dst").distinct()
+        return tx.value_transfers(tx.stamp_rows(self.raw_transactions())).select("period", "src", "dst").distinct()
 
     def peer_transfers(self) -> DataFrame:
         """Successful value transfers of the peer chain ``period, tx_id, src, dst, amount`` (wei), a repeated

@@ -1,8 +1,12 @@
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.graph import build, communities, components, paths, structure
 from ledgerscope.operators.graph.iterate import RoundCapReached
+from ledgerscope.plans.inputs import Ledger
 from tests.conftest import rows
 
 WORKED = [(1, 2), (1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (4, 5), (6, 6)]
@@ -93,6 +97,37 @@ def test_label_propagation_votes(spark, worked):
     assert got[6] == 6 and got[5] == 4
 
 
+def test_labels_follow_the_votes_of_every_round(spark):
+    draw = random.Random(5)
+    edges = {(1, 1, 2), (1, 3, 4), (1, 4, 3), (1, 5, 5), (1, 6, 7), (1, 7, 7), (1, 9, 8), (1, 8, 10)}
+    edges |= {(2, draw.randrange(60), draw.randrange(12)) for _ in range(70)} | {(3, draw.randrange(40), draw.randrange(40)) for _ in range(30)}
+    labels = {(p, v): v for p, *ends in edges for v in ends}
+    graph = spark.createDataFrame(sorted(edges), "period int, src bigint, dst bigint")
+    for rounds in range(1, 5):
+        votes = {v: Counter() for v in labels}
+        for p, u, v in edges:
+            votes[p, v][labels[p, u]] += 1
+            votes[p, u][labels[p, v]] += 1
+        labels = {v: min(heard, key=lambda label: (-heard[label], label)) for v, heard in votes.items()}
+        if rounds in (1, 4):
+            got = [((r.period, r.id), r.label) for r in communities.label_propagation(graph, rounds).collect()]
+            assert sorted(got) == sorted(labels.items())
+
+
+def test_votes_are_counted_without_sorting(spark, capsys):
+    big = 2**63 - 1
+    votes = [(7, 1, 5, 2), (7, 1, 9, 3), (7, 1, 8, 3), (7, 2, big, 1), (7, 3, 0, 1), (7, 3, -4, 1), (8, 1, big - 1, 1), (8, 1, big, 1)]
+    chosen = communities.most_voted(spark.createDataFrame(votes, "period int, id bigint, label bigint, n bigint"))
+    assert {tuple(r) for r in chosen.collect()} == {(7, 1, 8), (7, 2, big), (7, 3, -4), (8, 1, big - 1)}
+    chosen.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
+def test_fee_graph_shuffles_transactions_once(spark, sf0001, capsys):
+    Ledger(spark, sf0001).fee_graph().explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_sample_is_deterministic(spark, worked):
     big = spark.createDataFrame([(1, i, i + 1) for i in range(2000)], "period int, src bigint, dst bigint")
     a = rows(build.sample_edges(big))
