@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerscope.operators.graph.build import undirected_pairs
 from ledgerscope.operators.graph.iterate import materialize
-from ledgerscope.operators.graph.structure import neighbours, triangles
+from ledgerscope.operators.graph.structure import Neighbours, triangles
 
 DAY_LEVELS = 1440
 
@@ -39,17 +40,18 @@ def _in_time(legs: DataFrame, keys: list[str], length: int, within: int) -> Data
 def circular_transfers(transfers: DataFrame, within: int = DAY_LEVELS) -> DataFrame:
     """Distinct ``tx_id`` of transfers on a circle of two or three different accounts, closed within so many levels.
 
-    ``transfers`` has ``tx_id, level, src, dst``, one row each. Time is cut into overlapping spans of twice the length,
+    ``transfers`` is a table of ``tx_id, level, src, dst``, one row each, and is read several times. Time is cut into overlapping spans of twice the length,
     so that each circle lies whole in one of them, and a busy pair of accounts never gathers more than a span's transfers.
     Circles of three are sought only on triangles of the span's graph, found from their least connected account.
     """
     part = F.floor(F.col("level") / (within + 1))
-    spans = materialize(
-        transfers.where("src <> dst").select("tx_id", "level", "src", "dst", F.explode(F.array(part - 1, part)).alias("period")))
+    spans = transfers.where("src <> dst").select("tx_id", "level", "src", "dst", F.explode(F.array(part - 1, part)).alias("period"))
     pairs = spans.select(
         "period", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "tx_id", "level",
         F.when(F.col("src") < F.col("dst"), 0).otherwise(1).alias("leg"))
-    found = triangles(neighbours(spans.select("period", "src", "dst").distinct()))
+    linked = undirected_pairs(spans.select("period", "src", "dst").distinct())
+    ends = linked.select("period", F.explode(F.array("a", "b")).alias("id")).groupBy("period", "id").agg(F.count(F.lit(1)).alias("k"))
+    found = triangles(Neighbours(linked, materialize(ends)))
     x, y, z = F.col("u"), F.col("v1"), F.col("v2")
 
     def turn(clockwise: bool, *accounts: Column) -> list[Column]:

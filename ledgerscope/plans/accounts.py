@@ -106,7 +106,8 @@ def user_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_circular_flows(spark: SparkSession, root: str) -> DataFrame:
     """Per week, how much of the value transferred is back at its sender within a day, by way of one or two others."""
-    transfers = tx.value_transfers(Ledger(spark, root).stamped(), "level")
+    raw = Ledger(spark, root).raw_transactions()
+    transfers = tx.value_transfers(tx.stamp_weeks(raw, *tx.TRANSFER_COLUMNS, "level"), "level")
     return circles.weekly_circular_flows(materialize(transfers, "transfers"))
 
 

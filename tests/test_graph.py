@@ -128,6 +128,12 @@ def test_fee_graph_shuffles_transactions_once(spark, sf0001, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def test_transfers_shuffle_only_their_own_columns(spark, sf0001, capsys):
+    Ledger(spark, sf0001).transfers().explain()
+    shuffled = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffled) == 1 and "tx_id" in shuffled[0] and "year_no" not in shuffled[0]
+
+
 def test_sample_is_deterministic(spark, worked):
     big = spark.createDataFrame([(1, i, i + 1) for i in range(2000)], "period int, src bigint, dst bigint")
     a = rows(build.sample_edges(big))
