@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,13 @@ def test_restart_adds_only_missing_weeks(spark, sf0001, tmp_path, job):
     assert rows(job(spark, sf0001, resumed), full.columns) == want
 
 
+def test_pair_amounts_are_written_without_extremes_or_dictionary(spark, sf0001, tmp_path):
+    wealth.refresh_cumulative_pair_flows(spark, sf0001, str(tmp_path / "flows"))
+    kept = duckdb.sql(f"""SELECT DISTINCT path_in_schema, stats_min_value IS NOT NULL, encodings LIKE '%DICTIONARY%'
+                          FROM parquet_metadata('{tmp_path}/flows/*.parquet') WHERE num_values > 0""").fetchall()
+    assert sorted(kept) == [("amount", False, False), ("dst", True, True), ("period", True, True), ("src", True, True)]
+
+
 def test_landing_twice_replaces_the_table(spark, sf0001, tmp_path):
     for job in (etl.export_baker_accounts, etl.weekly_fee_edges, baking.weekly_nakamoto):
         out = str(tmp_path / job.__name__)
