weekly_circular_flows: look for circles only where value can be passed on

Symptom: The query shuffled 762 MB and read 891 MB of shuffled data for 0.07 GB of transactions (2.4 million).
Evidence: Every transfer was shuffled for each search step, though only a quarter run between accounts that both send and receive within the same two days. Each triangle of accounts was joined with its transfers in six directions, though few have edges that lead round.
Fix: Two semi-joins first leave out transfers whose sender doesn't receive or whose target doesn't send in the same span. Pairs of accounts keep the directions of their edges, so only triangles that lead round are joined with transfers. The tables that grow with the ledger are joined by shuffling, not by broadcasting.
Effect: at 1 GB of input CPU 1839 -> 1117 s, shuffle 9.71 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 1.78 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 839 -> 688 MB; at 6 GB of input CPU 9785 -> 5075 s, shuffle 66.00 -> 33.60 GB, spill 4.96 -> 0.00 GB, read 13.14 -> 11.27 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 1007 -> 872 MB; with hot keys, at 1 GB of input CPU 2382 -> 921 s, shuffle 13.67 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.77 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 738 -> 621 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,15 +16,22 @@ def graph_vertices(edges: DataFrame) -> DataFrame:
     return edges.select("period", F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
-def undirected_pairs(edges: DataFrame) -> DataFrame:
+def undirected_pairs(edges: DataFrame, directed: bool = False) -> DataFrame:
     """Undirected simple graph: ``period, a, b, w`` with ``a < b``, self-loops dropped, ``w`` = 2 when both
-    directions exist, else 1. Input must be collapsed (one row per ordered pair)."""
-    return (
+    directions exist, else 1. Input must be collapsed (one row per ordered pair). ``directed`` adds ``ways``, the sum of
+    1 when ``a`` to ``b`` exists and 2 when ``b`` to ``a`` does."""
+    pairs = (
         edges.where(F.col("src") != F.col("dst"))
-        .select("period", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .select("period", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), way("src", "dst").alias("way"))
         .groupBy("period", "a", "b")
-        .agg(F.count(F.lit(1)).cast("int").alias("w"))
+        .agg(F.count(F.lit(1)).cast("int").alias("w"), F.bit_or("way").alias("ways"))
     )
+    return pairs if directed else pairs.drop("ways")
+
+
+def way(src: str, dst: str) -> Column:
+    """What an edge adds to the ``ways`` of its pair."""
+    return F.when(F.col(src) < F.col(dst), 1).otherwise(2)
 
 
 def sample_edges(edges: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.graph.build import undirected_pairs
+from ledgerscope.operators.graph.build import undirected_pairs, way
 from ledgerscope.operators.graph.iterate import materialize
 from ledgerscope.operators.graph.structure import Neighbours, triangles
 
@@ -37,31 +37,46 @@ def _in_time(legs: DataFrame, keys: list[str], length: int, within: int) -> Data
     return out.where(F.coalesce(*[F.when(s, True) for s in spans], F.lit(False))).select("tx_id")
 
 
+def _passed_on(spans: DataFrame) -> DataFrame:
+    """Transfers whose sender also receives in their ``period`` and whose target also sends. No other can be on a circle."""
+    receivers = spans.select("period", F.col("dst").alias("src")).distinct()
+    senders = spans.select("period", F.col("src").alias("dst")).distinct()
+    return spans.join(receivers, ["period", "src"], "left_semi").join(senders, ["period", "dst"], "left_semi")
+
+
+def _sides(found: DataFrame) -> DataFrame:
+    """The three sides ``leg, src, dst`` of each way round a triangle ``u, v, z`` that has edges in all its directions."""
+    def turn(v: str, z: str, uv: str, vz: str, zu: str) -> Column:
+        return F.struct(*[F.col(c).alias(name) for name, c in {"v": v, "z": z, "uv": uv, "vz": vz, "zu": zu}.items()])
+
+    turns = found.select("period", "u", F.inline(F.array(turn("v1", "v2", "x1", "x3", "x2"), turn("v2", "v1", "x2", "x3", "x1"))))
+    steps = [("u", "v"), ("v", "z"), ("z", "u")]
+    for src, dst in steps:
+        turns = turns.where(F.col(src + dst).bitwiseAND(way(src, dst)) != 0)
+    sides = [F.struct(F.lit(i).alias("leg"), F.col(src).alias("src"), F.col(dst).alias("dst")) for i, (src, dst) in enumerate(steps)]
+    return turns.select("period", "u", "v", "z", F.inline(F.array(*sides)))
+
+
 def circular_transfers(transfers: DataFrame, within: int = DAY_LEVELS) -> DataFrame:
     """Distinct ``tx_id`` of transfers on a circle of two or three different accounts, closed within so many levels.
 
     ``transfers`` is a table of ``tx_id, level, src, dst``, one row each, and is read several times. Time is cut into overlapping spans of twice the length,
     so that each circle lies whole in one of them, and a busy pair of accounts never gathers more than a span's transfers.
-    Circles of three are sought only on triangles of the span's graph, found from their least connected account.
+    Only transfers between accounts that both send and receive in a span are kept. Circles of three are sought only on
+    triangles of the span's graph, found from their least connected account, whose edges lead round.
     """
     part = F.floor(F.col("level") / (within + 1))
     spans = transfers.where("src <> dst").select("tx_id", "level", "src", "dst", F.explode(F.array(part - 1, part)).alias("period"))
+    # Files are much smaller than their rows in memory, so Spark would broadcast more than it means to.
+    spans = materialize(_passed_on(spans)).hint("merge")
     pairs = spans.select(
         "period", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "tx_id", "level",
         F.when(F.col("src") < F.col("dst"), 0).otherwise(1).alias("leg"))
-    linked = undirected_pairs(spans.select("period", "src", "dst").distinct())
+    linked = undirected_pairs(spans.select("period", "src", "dst").distinct(), directed=True)
     ends = linked.select("period", F.explode(F.array("a", "b")).alias("id")).groupBy("period", "id").agg(F.count(F.lit(1)).alias("k"))
-    found = triangles(Neighbours(linked, materialize(ends)))
-    x, y, z = F.col("u"), F.col("v1"), F.col("v2")
-
-    def turn(clockwise: bool, *accounts: Column) -> list[Column]:
-        return [F.struct(F.lit(clockwise).alias("clockwise"), F.lit(i).alias("leg"), accounts[i].alias("src"),
-                         accounts[(i + 1) % 3].alias("dst")) for i in range(3)]
-
-    sides = found.select("period", "u", "v1", "v2", F.explode(F.array(*turn(True, x, y, z), *turn(False, x, z, y))).alias("s"))
-    legs = sides.select("period", "u", "v1", "v2", "s.*").join(spans, ["period", "src", "dst"])
+    legs = _sides(triangles(Neighbours(linked, materialize(ends)), "ways")).join(spans, ["period", "src", "dst"])
     return (_in_time(pairs, ["period", "a", "b"], 2, within)
-            .unionByName(_in_time(legs, ["period", "u", "v1", "v2", "clockwise"], 3, within)).distinct())
+            .unionByName(_in_time(legs, ["period", "u", "v", "z"], 3, within)).distinct())
 
 
 def weekly_circular_flows(transfers: DataFrame, within: int = DAY_LEVELS) -> DataFrame:

@@ -102,7 +102,7 @@ def neighbours(edges: DataFrame) -> Neighbours:
     return Neighbours(pairs, materialize(ends))
 
 
-def _oriented(near: Neighbours) -> DataFrame:
+def _oriented(near: Neighbours, value: str) -> DataFrame:
     """Orient each undirected pair from lower to higher ``(degree, id)`` so every vertex has at most about
     sqrt(2E) out-neighbours, which bounds the wedge join even around hubs. Degrees are read from a table, which
     lets Spark split a hub's pairs where the two meet."""
@@ -115,27 +115,26 @@ def _oriented(near: Neighbours) -> DataFrame:
         "period",
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
-        "w",
+        value,
     )
 
 
-def triangles(near: Neighbours) -> DataFrame:
-    """Every triangle ``period, u, v1, v2`` once, whatever the directions of its edges, with the product ``p`` of their
-    weights."""
-    out = _oriented(near)
-    e1 = out.select("period", "u", F.col("v").alias("v1"), F.col("w").alias("w1"))
-    e2 = out.select("period", "u", F.col("v").alias("v2"), F.col("w").alias("w2"))
+def triangles(near: Neighbours, value: str = "w") -> DataFrame:
+    """Every triangle ``period, u, v1, v2`` once, whatever the directions of its edges, with a ``value`` of its pairs: ``x1``
+    of ``u`` and ``v1``, ``x2`` of ``u`` and ``v2``, ``x3`` of ``v1`` and ``v2``."""
+    out = _oriented(near, value)
+    e1 = out.select("period", "u", F.col("v").alias("v1"), F.col(value).alias("x1"))
+    e2 = out.select("period", "u", F.col("v").alias("v2"), F.col(value).alias("x2"))
     wedges = e1.join(e2, ["period", "u"]).where(F.col("v1") < F.col("v2"))
-    closing = near.pairs.select("period", F.col("a").alias("v1"), F.col("b").alias("v2"), F.col("w").alias("w3"))
-    return wedges.join(closing, ["period", "v1", "v2"]).select(
-        "period", "u", "v1", "v2", (F.col("w1") * F.col("w2") * F.col("w3")).alias("p")
-    )
+    closing = near.pairs.select("period", F.col("a").alias("v1"), F.col("b").alias("v2"), F.col(value).alias("x3"))
+    return wedges.join(closing, ["period", "v1", "v2"]).select("period", "u", "v1", "v2", "x1", "x2", "x3")
 
 
 def triangle_weights(edges: DataFrame, near: Neighbours | None = None) -> DataFrame:
     """Per week and vertex on a triangle: ``t`` = sum over its triangles of ``w_ij * w_jk * w_ik``."""
     return (
-        triangles(near or neighbours(edges)).select("period", "p", F.explode(F.array("u", "v1", "v2")).alias("id"))
+        triangles(near or neighbours(edges))
+        .select("period", (F.col("x1") * F.col("x2") * F.col("x3")).alias("p"), F.explode(F.array("u", "v1", "v2")).alias("id"))
         .groupBy("period", "id")
         .agg(F.sum("p").cast("bigint").alias("t"))
     )

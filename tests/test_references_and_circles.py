@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from ledgerscope.operators import references
 from ledgerscope.operators.baking import baker_performance
-from ledgerscope.operators.graph.circles import circular_transfers
+from ledgerscope.operators.graph.build import undirected_pairs
+from ledgerscope.operators.graph.circles import _passed_on, _sides, circular_transfers
 from ledgerscope.operators.graph.communities import track_entities
 from ledgerscope.operators.graph.resilience import hub_removal, largest_parts
+from ledgerscope.operators.graph.structure import Neighbours, triangles
 from ledgerscope.plans import baking, etl
 from tests.conftest import duck, duck_rows, rows
 
@@ -40,6 +42,33 @@ def test_circles_equal_a_search_of_all_series(spark, seed):
     assert {r.tx_id for r in circular_transfers(table, 5).collect()} == want
 
 
+def test_circles_among_accounts_that_only_send_or_receive(spark):
+    rng = random.Random(9)
+    transfers = [(i, rng.randrange(40), rng.randrange(12), rng.randrange(6, 18)) for i in range(100)]
+    transfers += [(100, 3, 7, 7), (101, 4, 30, 31), (102, 5, 31, 30)]
+    odd = [(110, None, 7, 8), (111, None, 8, 7), (112, 5, None, 7), (113, 6, 7, None)]
+    table = spark.createDataFrame(transfers + odd, "tx_id long, level long, src long, dst long")
+    want = plain_circles(transfers, 5)
+    assert len(want) > 2 and {r.tx_id for r in circular_transfers(table, 5).collect()} == want
+    assert circular_transfers(table.limit(0), 5).count() == 0
+
+
+def test_only_transfers_that_can_be_on_a_circle_are_kept(spark):
+    spans = [(1, 1, 1, 2), (1, 2, 2, 3), (1, 3, 3, 1), (1, 4, 9, 1), (1, 5, 1, 8), (2, 6, 1, 2), (2, 7, 2, 3)]
+    table = spark.createDataFrame(spans, "period int, tx_id long, src long, dst long")
+    assert sorted(r.tx_id for r in _passed_on(table).collect()) == [1, 2, 3]
+
+
+def test_triangles_are_followed_only_where_their_edges_lead_round(spark):
+    round_trip = [(1, 3, 1), (1, 1, 2), (1, 2, 3)]
+    both_ways = [(3, a, b) for a, b in itertools.permutations((1, 2, 3), 2)]
+    table = spark.createDataFrame([*round_trip, (2, 1, 2), (2, 2, 3), (2, 1, 3), *both_ways], "period int, src long, dst long")
+    pairs = undirected_pairs(table, directed=True)
+    ends = pairs.select("period", F.explode(F.array("a", "b")).alias("id")).groupBy("period", "id").agg(F.count(F.lit(1)).alias("k"))
+    sides = _sides(triangles(Neighbours(pairs, ends), "ways"))
+    assert sorted(tuple(r) for r in sides.select("period", "src", "dst").collect()) == sorted([*round_trip, *both_ways])
+
+
 def plain_parts(edges, percent):
     near = defaultdict(set)
     for a, b in edges:
