weekly_concentration_summary: count equal balances before carrying them through weeks

Symptom: With little memory the query spilled 1779 MB to disk for 9.6 million transactions (0.36 GB).
Evidence: Spark's event log showed most of it in the wealth Gini: every account's balance was repeated for each week, and these rows were grouped by value in memory twice, though hardly any were equal.
Fix: Accounts with the same balance over the same weeks are counted first, and only then repeated for each week. The Gini takes these counts as they are, without grouping the weekly rows again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1335 -> 992 s, shuffle 4.10 -> 2.87 GB, spill 0.78 -> 0.00 GB, read 1.20 -> 1.09 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 906 -> 437 MB; at 6 GB of input CPU 7228 -> 4555 s, shuffle 24.32 -> 17.94 GB, spill 5.81 -> 0.00 GB, read 7.21 -> 6.57 GB, longest task 91 -> 36 s, peak JVM execution memory of a task 2550 -> 805 MB; with hot keys, at 1 GB of input CPU 1374 -> 861 s, shuffle 3.82 -> 2.63 GB, spill 0.71 -> 0.00 GB, read 1.16 -> 1.06 GB, longest task 39 -> 14 s, peak JVM execution memory of a task 872 -> 438 MB.

@@ -47,6 +47,7 @@ def carry_forward(
     keep: Column | None = None,
     done: DataFrame | None = None,
     slices: int | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Stretch per-key state over every observed period from the key's first active period on.
 
@@ -56,7 +57,9 @@ def carry_forward(
     that ``active`` was built from, so the plan reuses its shuffle instead of re-reading the input. ``keep``
     drops states before they are stretched (for example non-positive balances), which saves the expansion.
     Weeks in ``done`` get no rows, and states are stretched over the other weeks alone; their changes still count.
-    With ``slices`` the rows come clustered by week, each week in so many slices of keys.
+    With ``slices`` the rows come clustered by week, each week in so many slices of keys. With ``count`` there are no keys,
+    but a column of that name: how many of them are in the same state over the same weeks. They are counted before they are
+    stretched.
     """
     keys = list(keys)
     index = F.broadcast(period_index(periods, done))
@@ -65,6 +68,9 @@ def carry_forward(
         spans = spans.where(keep)
     if slices is not None:
         spans = _cluster_blocks(spans, keys, slices)
+    if count is not None:
+        state = [c for c in active.columns if c not in ("period", *keys)]
+        spans = spans.groupBy(*state, "idx", "last_idx").agg(F.count(F.lit(1)).alias(count))
     return _stretch(spans, index)
 
 
@@ -180,19 +186,22 @@ def _changing_balances(transfers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return weekly.select("period", "id", F.sum("delta").over(running).cast(MONEY).alias("balance")), weekly
 
 
-def positive_balances(transfers: DataFrame, done: DataFrame | None = None) -> DataFrame:
+def positive_balances(transfers: DataFrame, done: DataFrame | None = None, count: str | None = None) -> DataFrame:
     """Per week, accounts whose cumulative net balance is positive, with that balance.
 
     Equals ``node_wealth(account_balances(transfers))`` but carries one signed sum instead of debit and
-    credit, and stretches only positive spans over idle weeks. Weeks in ``done`` are left out.
+    credit, and stretches only positive spans over idle weeks. Weeks in ``done`` are left out. With ``count`` accounts
+    are counted in a column of that name instead of named, and balances are doubles; a balance may have several rows.
     """
     cumulative, weekly = _changing_balances(transfers)
-    return carry_forward(cumulative, ["id"], weekly, keep=F.col("balance") > 0, done=done)
+    if count is not None:
+        cumulative = cumulative.withColumn("balance", F.col("balance").cast("double"))
+    return carry_forward(cumulative, ["id"], weekly, keep=F.col("balance") > 0, done=done, count=count)
 
 
 def wealth_gini(transfers: DataFrame, done: DataFrame | None = None) -> DataFrame:
     """Per week that isn't in ``done``, Gini of accounts' positive cumulative balances."""
-    return gini(positive_balances(transfers, done), "balance")
+    return gini(positive_balances(transfers, done, count="accounts"), "balance", times="accounts")
 
 
 def active_wallet_gini(transfers: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -40,6 +41,24 @@ def test_gini_scale_free(spark):
     assert abs(a - b) < 1e-12 and 0 <= a < 1
 
 
+def test_equal_balances_are_stretched_together(spark):
+    # Accounts 2 to 21 get 5 each in one week; in the last one account 2 passes all of it on.
+    t = _transfers(spark, [(201901, i, 1, i, 5) for i in range(2, 22)] + [(201903, 30, 40, 41, 9), (201904, 31, 2, 41, 5)])
+    counted = wealth.positive_balances(t, count="accounts")
+    assert sorted(tuple(r) for r in counted.select("period", "balance", "accounts").collect()) == [
+        (201901, 5.0, 1), (201901, 5.0, 19), (201903, 5.0, 1), (201903, 5.0, 19), (201903, 9.0, 1), (201904, 5.0, 19), (201904, 14.0, 1)]
+    assert rows(gini(counted, "balance", times="accounts")) == rows(gini(wealth.positive_balances(t), "balance"))
+
+
+def test_counted_balances_give_the_same_gini(spark):
+    rng = random.Random(2)
+    data = [(rng.choice([201850, 201901, 201902, 201910]), i, rng.randrange(12), rng.randrange(40), rng.choice([1, 1, 7, 2**60])) for i in range(300)]
+    t = _transfers(spark, [*data, (201901, 300, None, 3, 4), (201902, 301, 3, None, 9), (201910, 302, 5, 5, 8)])
+    for done in (None, spark.createDataFrame([(201902,)], "period int")):
+        assert rows(wealth.wealth_gini(t, done)) == rows(gini(wealth.positive_balances(t, done), "balance"))
+    assert wealth.wealth_gini(t.limit(0)).count() == 0
+
+
 def test_balances_sum_to_zero(spark, sf001):
     bal = plans.weekly_account_balances(spark, sf001)
     bad = bal.groupBy("period").agg(F.sum("balance").alias("s"), F.sum("debit").alias("d"), F.sum("credit").alias("c"))
