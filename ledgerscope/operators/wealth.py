gini_report_series: find the observed weeks without a second shuffle of all transfers

Symptom: With little memory the query spilled 1031 MB to disk for 9.6 million transactions (0.36 GB); 1582 MB before balances were counted first.
Evidence: Spark's event log showed all transfers shuffled and freed of repeats twice, the second time only to list the weeks that have any.
Fix: The weeks are read straight from the transfers, so each task passes on a few weeks instead of all its rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1162 -> 721 s, shuffle 4.06 -> 2.84 GB, spill 0.76 -> 0.00 GB, read 0.63 -> 0.52 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 906 -> 437 MB; at 6 GB of input CPU 5636 -> 3436 s, shuffle 23.59 -> 17.35 GB, spill 5.82 -> 0.00 GB, read 3.76 -> 3.11 GB, longest task 85 -> 38 s, peak JVM execution memory of a task 1812 -> 805 MB; with hot keys, at 1 GB of input CPU 1022 -> 782 s, shuffle 3.79 -> 2.60 GB, spill 0.70 -> 0.00 GB, read 0.61 -> 0.50 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 872 -> 437 MB.

@@ -53,8 +53,8 @@ def carry_forward(
 
     ``active`` holds one row per key and period in which the key changed, with its state as of that period.
     The result holds one row per key and observed period ``P`` at or after its first change, with the state of
-    the latest change at or before ``P``. ``periods`` supplies the observed weeks; pass the weekly aggregate
-    that ``active`` was built from, so the plan reuses its shuffle instead of re-reading the input. ``keep``
+    the latest change at or before ``P``. ``periods`` supplies the observed weeks; pass a table that has them
+    without a large shuffle, such as the transfers that ``active`` was built from or a written one. ``keep``
     drops states before they are stretched (for example non-positive balances), which saves the expansion.
     Weeks in ``done`` get no rows, and states are stretched over the other weeks alone; their changes still count.
     With ``slices`` the rows come clustered by week, each week in so many slices of keys. With ``count`` there are no keys,
@@ -193,10 +193,11 @@ def positive_balances(transfers: DataFrame, done: DataFrame | None = None, count
     credit, and stretches only positive spans over idle weeks. Weeks in ``done`` are left out. With ``count`` accounts
     are counted in a column of that name instead of named, and balances are doubles; a balance may have several rows.
     """
-    cumulative, weekly = _changing_balances(transfers)
+    cumulative, _ = _changing_balances(transfers)
     if count is not None:
         cumulative = cumulative.withColumn("balance", F.col("balance").cast("double"))
-    return carry_forward(cumulative, ["id"], weekly, keep=F.col("balance") > 0, done=done, count=count)
+    # Weeks come from the transfers: those of the weekly sums would take a second shuffle of all transfers to find.
+    return carry_forward(cumulative, ["id"], transfers, keep=F.col("balance") > 0, done=done, count=count)
 
 
 def wealth_gini(transfers: DataFrame, done: DataFrame | None = None) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -59,6 +60,14 @@ def test_counted_balances_give_the_same_gini(spark):
     assert wealth.wealth_gini(t.limit(0)).count() == 0
 
 
+def test_transfers_are_shuffled_once_for_balances(spark):
+    t = _transfers(spark, [(201901, 1, 1, 2, 100), (201901, 1, 1, 2, 100), (201903, 2, 2, 3, 30)]).distinct()
+    balances = wealth.positive_balances(t)
+    plan = balances._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\([^)]*tx_id", plan)) == 1
+    assert rows(balances) == [(201901, 2, Decimal(100)), (201903, 2, Decimal(70)), (201903, 3, Decimal(30))]
+
+
 def test_balances_sum_to_zero(spark, sf001):
     bal = plans.weekly_account_balances(spark, sf001)
     bad = bal.groupBy("period").agg(F.sum("balance").alias("s"), F.sum("debit").alias("d"), F.sum("credit").alias("c"))
